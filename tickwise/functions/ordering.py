@@ -14,8 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _D = "decimal(38,0)"
-_SHIFT = F.lit(Decimal(10) ** 20).cast(_D)
-_BIAS = F.lit(Decimal(2) ** 63).cast(_D)
+
+
+def _shift() -> Column:
+    return F.lit(Decimal(10) ** 20).cast(_D)
+
+
+def _bias() -> Column:
+    return F.lit(Decimal(2) ** 63).cast(_D)
 
 
 def time_id_key(time_ms, trade_id) -> Column:
@@ -26,7 +32,7 @@ def time_id_key(time_ms, trade_id) -> Column:
     """
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
     i = F.col(trade_id) if isinstance(trade_id, str) else trade_id
-    return t.cast(_D) * _SHIFT + (i.cast(_D) + _BIAS)
+    return t.cast(_D) * _shift() + (i.cast(_D) + _bias())
 
 
 def micros_hash_key(ts, *tiebreak) -> Column:
@@ -37,4 +43,4 @@ def micros_hash_key(ts, *tiebreak) -> Column:
     """
     t = F.col(ts) if isinstance(ts, str) else ts
     h = F.xxhash64(*tiebreak) if tiebreak else F.lit(0)
-    return F.unix_micros(t).cast(_D) * _SHIFT + (h.cast(_D) + _BIAS)
+    return F.unix_micros(t).cast(_D) * _shift() + (h.cast(_D) + _bias())

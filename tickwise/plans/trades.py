@@ -17,8 +17,10 @@ from tickwise.sinks import tables as TB
 from tickwise.sources import tables as src
 from tickwise.sources.topic import from_offsets
 
-# The ledger is ordered by symbol, then newest first, inside each date.
-LEDGER_SORT = ["symbol", F.desc("time")]
+
+def ledger_sort() -> list:
+    """The ledger is ordered by symbol, then newest first, inside each date."""
+    return ["symbol", F.desc("time")]
 
 
 def decode_trade_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +84,7 @@ def build_ledger(spark: SparkSession, root: str, path: str, now=None) -> str:
     messages = src.trade_messages(spark, root)
     stamp = D.latest_arrival(messages) if now is None else ts_lit(now)
     rows = T.ledger_rows(valid_trades(messages, keep=[]), stamp)
-    return TB.create_table(rows, path, "time", LEDGER_SORT)
+    return TB.create_table(rows, path, "time", ledger_sort())
 
 
 def trade_ledger_write(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -96,7 +98,7 @@ def trade_ledger_retention(spark: SparkSession, root: str, now=None, keep_days:
     messages = src.trade_messages(spark, root)
     now = D.latest_arrival_value(messages) if now is None else as_utc(now)
     path = build_ledger(spark, root, f"{run_dir(spark, 'trade_ledger')}/raw_trades", now)
-    TB.apply_retention(spark, path, "time", now, dt.timedelta(days=keep_days), LEDGER_SORT)
+    TB.apply_retention(spark, path, "time", now, dt.timedelta(days=keep_days), ledger_sort())
     return TB.read_table(spark, path).select(*LEDGER_COLUMNS)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck
-from tickwise.plans import candles, candles_sql, trades, trades_sql
+from tickwise.plans import (candles, candles_sql, indicators, indicators_sql, ingest, ingest_sql, serving,
+                            serving_sql, trades, trades_sql)
 
 CASES = [
     (trades.decode_trade_messages, trades_sql.DECODE_TRADE_MESSAGES_SQL, False),
@@ -37,3 +38,49 @@ def test_job_matches_reference_sql(spark, data, job, sql, ordered):
     root = data_root(data)
     expected = duck(root).execute(sql).fetchdf()
     assert_same_rows(job(spark, root), expected, ordered=ordered, rel=1e-6)
+
+
+INGEST_CASES = [
+    (ingest.exchange_frame_rejects, ingest_sql.FRAME_REJECTS_SQL),
+    (ingest.frame_to_candle_flow, ingest_sql.FRAME_CANDLES_SQL),
+    (ingest.market_metadata_ingest, ingest_sql.SNAPSHOTS_SQL),
+    (ingest.market_response_rejects, ingest_sql.RESPONSE_REJECTS_SQL),
+    (ingest.forum_post_ingest, ingest_sql.POST_RECORDS_SQL),
+    (ingest.tag_post_symbols_whole_word, ingest_sql.WHOLE_WORD_TAGS_SQL),
+    (ingest.post_latest_version, ingest_sql.LATEST_POSTS_SQL),
+    (ingest.symbol_mentions_hourly, ingest_sql.MENTIONS_HOURLY_SQL),
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", INGEST_CASES, ids=[c[0].__name__ for c in INGEST_CASES])
+def test_ingest_job_matches_reference_sql(spark, data, job, sql):
+    root = data_root(data)
+    expected = duck(root).execute(sql).fetchdf()
+    assert_same_rows(job(spark, root), expected, rel=1e-6)
+
+
+SERVING_CASES = [
+    (indicators.volume_zscore_series, indicators_sql.ZSCORE_SQL, False),
+    (indicators.anomaly_detector_job, indicators_sql.ANOMALIES_SQL, False),
+    (indicators.rsi_14, indicators_sql.RSI_SQL, False),
+    (indicators.rsi_incremental_carry, indicators_sql.RSI_AFTER_CUT_SQL, False),
+    (serving.dash_candles_5m, serving_sql.CANDLES_PANEL_SQL, True),
+    (serving.dash_volume_5m, serving_sql.VOLUME_PANEL_SQL, True),
+    (serving.dash_vwap_1m, serving_sql.VWAP_PANEL_SQL, True),
+    (serving.dash_latest_market, serving_sql.LATEST_MARKET_SQL, False),
+    (serving.dash_recent_anomalies, serving_sql.RECENT_ANOMALIES_SQL, True),
+    (serving.api_ohlcv_history, serving_sql.OHLCV_HISTORY_SQL, True),
+    (serving.api_anomaly_search, serving_sql.ANOMALY_SEARCH_SQL, True),
+    (serving.indicator_api_get, serving_sql.INDICATOR_GET_SQL, False),
+    (serving.indicator_api_list, serving_sql.INDICATOR_LIST_SQL, False),
+    (serving.snapshot_trade_divergence, serving_sql.DIVERGENCE_SQL, False),
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,ordered", SERVING_CASES, ids=[c[0].__name__ for c in SERVING_CASES])
+def test_serving_job_matches_reference_sql(spark, data, job, sql, ordered):
+    root = data_root(data)
+    expected = duck(root).execute(sql).fetchdf()
+    assert_same_rows(job(spark, root), expected, ordered=ordered, rel=1e-6)

@@ -5,18 +5,19 @@ history to one task: rows are partitioned by (symbol, UTC day).  The volume
 baseline copies the last ``lookback`` of each day into the next day's
 partition as context; RSI treats Wilder smoothing as a linear recurrence,
 evaluates it inside each day block with cumulative sums, and chains the
-blocks through a small per-(symbol, day) table.
+blocks through a small per-(symbol, day) summary.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.session import checkpoint_root
+
 DAY_US = 86_400_000_000
 
 
@@ -82,28 +83,29 @@ RSI_STATE_SCHEMA = T.StructType([
     T.StructField("last_window_start", T.TimestampType()),
 ])
 
-_CARRY_SCHEMA = "symbol string, _day long, c_g double, c_l double"
-
+def _chain_blocks(ends: DataFrame, ln_a) -> DataFrame:
+    """Per symbol, walk its day blocks in day order and give the smoothed
+    averages entering each block: c_next = a^k * c + p_end.
 
-def _chain_blocks(decay: float):
-    """Per symbol: walk its day blocks in order and emit the smoothed
-    averages entering each block (the tiny sequential part of the scan)."""
+    This is the only sequential step; it runs on one small summary row per
+    (symbol, day) -- bounded by the days of history, not by candles -- with
+    a JVM-side ``aggregate`` over the symbol's sorted block list.
+    """
+    per_symbol = ends.groupBy("symbol").agg(
+        F.first("base_g").alias("base_g"), F.first("base_l").alias("base_l"),
+        F.array_sort(F.collect_list(F.struct("_day", "_k", "_pend_g", "_pend_l"))).alias("blocks"))
+    init = F.struct(F.col("base_g").alias("g"), F.col("base_l").alias("l"),
+                    F.array().cast("array<struct<_day:bigint,c_g:double,c_l:double>>").alias("out"))
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_day")
-        c_g = float(pdf["base_g"].iloc[0])
-        c_l = float(pdf["base_l"].iloc[0])
-        out_g, out_l = [], []
-        for k, pg, pl in zip(pdf["_k"], pdf["_pend_g"], pdf["_pend_l"]):
-            out_g.append(c_g)
-            out_l.append(c_l)
-            f = decay ** int(k)
-            c_g = f * c_g + pg
-            c_l = f * c_l + pl
-        return pd.DataFrame({"symbol": pdf["symbol"].values, "_day": pdf["_day"].values,
-                             "c_g": out_g, "c_l": out_l})
+    def step(acc, x):
+        f = F.exp(ln_a * x["_k"])
+        entry = F.struct(x["_day"].alias("_day"), acc["g"].alias("c_g"), acc["l"].alias("c_l"))
+        return F.struct((f * acc["g"] + x["_pend_g"]).alias("g"), (f * acc["l"] + x["_pend_l"]).alias("l"),
+                        F.concat(acc["out"], F.array(entry)).alias("out"))
 
-    return chain
+    chained = per_symbol.select("symbol", F.explode(F.aggregate("blocks", init, step)["out"]).alias("c"))
+    return chained.select("symbol", F.col("c._day").alias("_day"), F.col("c.c_g").alias("c_g"),
+                          F.col("c.c_l").alias("c_l"))
 
 
 def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 14):
@@ -149,6 +151,10 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
         F.coalesce(F.lag("close_price").over(iw), F.col("_prev_last")).alias("_prev"))
     x = F.col("close_price") - F.col("_prev")
     rows = rows.withColumn("g", F.greatest(x, F.lit(0.0))).withColumn("l", F.greatest(-x, F.lit(0.0)))
+    # Every later step reads these indexed rows; materialize them once in the
+    # checkpoint folder instead of recomputing the windows for each reader.
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
 
     # Warm-up: running means of the first `period` changes (the seed is the last).
     n0 = F.coalesce(F.col("n0"), F.lit(0))
@@ -184,7 +190,7 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
         "symbol", "_day", "_k", "base_g", "base_l",
         (F.exp(ln_a * F.col("_k")) * F.col("_sg")).alias("_pend_g"),
         (F.exp(ln_a * F.col("_k")) * F.col("_sl")).alias("_pend_l"))
-    carries = ends.groupBy("symbol").applyInPandas(_chain_blocks(a), _CARRY_SCHEMA)
+    carries = _chain_blocks(ends, ln_a)
 
     decay = F.exp(ln_a * F.col("_k"))
     rec = rec.join(carries, ["symbol", "_day"]).select(
@@ -203,11 +209,9 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
     result = out.select("symbol", "window_start", "close_price", rsi.alias("rsi"),
                         "r", "ag", "al")
 
-    last = result.groupBy("symbol").agg(F.max_by(F.struct("r", "ag", "al", "close_price", "window_start"),
-                                                 "r").alias("s"))
-    fresh = last.select("symbol", F.col("s.r").alias("changes"), F.col("s.ag").alias("avg_gain"),
-                        F.col("s.al").alias("avg_loss"), F.col("s.close_price").alias("last_close"),
-                        F.col("s.window_start").alias("last_window_start"))
+    fresh = result.groupBy("symbol").agg(
+        F.max("r").alias("changes"), F.max_by("ag", "r").alias("avg_gain"), F.max_by("al", "r").alias("avg_loss"),
+        F.max_by("close_price", "r").alias("last_close"), F.max_by("window_start", "r").alias("last_window_start"))
     kept = state.join(fresh.select("symbol"), "symbol", "left_anti")
     new_state = fresh.unionByName(kept)
     return result.select("symbol", "window_start", "close_price", "rsi"), new_state

@@ -103,11 +103,9 @@ def late_drop_counts(spark: SparkSession, source: str, checkpoint: str, max_file
     """Run the 1-minute candle stream over a topic folder, one file per
     micro-batch, and report per batch the input rows and the rows the
     watermark dropped because their window had closed."""
-    sink = f"{checkpoint}/revisions"
     # progress of every batch is read back from the query, so keep all of it
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
-    q = J.run_candle_revisions(spark, source, sink, f"{checkpoint}/state",
-                               max_files_per_trigger=max_files_per_trigger)
+    q = J.run_candle_metrics(spark, source, f"{checkpoint}/state", max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     rows = J.watermark_drops(q)
     return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_by_watermark long")

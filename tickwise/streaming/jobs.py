@@ -187,6 +187,16 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
         *[F.max_by(c, "batch").alias(c) for c in cols]).select(*CANDLE_COLUMNS)
 
 
+def run_candle_metrics(spark: SparkSession, source, checkpoint: str, trigger="availableNow",
+                       max_files_per_trigger: int | None = None):
+    """The 1-minute candle aggregate with a no-op sink: only its progress
+    metrics (input rows, rows dropped by the watermark) are of interest."""
+    trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger)
+    w = (candle_stream(trades).writeStream.outputMode("update").format("noop")
+         .option("checkpointLocation", checkpoint))
+    return _trigger(w, trigger).start()
+
+
 def watermark_drops(query) -> list[tuple]:
     """(batch_id, input rows, rows dropped by the watermark) of every recorded batch."""
     out = []

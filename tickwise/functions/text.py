@@ -66,7 +66,12 @@ def tag_symbols(text: Column, dictionary: list[tuple[str, list[str]]], whole_wor
     hits = []
     for symbol, keywords in dictionary:
         if whole_word:
-            cond = text.rlike(_whole_word_pattern(keywords))
+            # the regex only runs on texts that contain a keyword at all
+            seen = None
+            for k in keywords:
+                c = text.contains(k)
+                seen = c if seen is None else (seen | c)
+            cond = seen & text.rlike(_whole_word_pattern(keywords))
         else:
             cond = None
             for k in keywords:

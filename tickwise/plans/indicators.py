@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timecols import as_utc
 from tickwise.operators import indicators as I
+from tickwise.operators import volume_model as VM
 from tickwise.schemas import ANOMALY_COLUMNS
 from tickwise.session import run_dir
 from tickwise.sinks import tables as TB
@@ -92,3 +93,14 @@ def rsi_incremental_carry(spark: SparkSession, root: str, cut=None, period: int
     state_path = f"{run_dir(spark, 'rsi_carry')}/state"
     rsi_incremental(spark, candles.where(F.col("window_start") < cut_lit), state_path, period)
     return rsi_incremental(spark, candles.where(F.col("window_start") >= cut_lit), state_path, period)
+
+
+def volume_anomaly_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Retrain the volume-anomaly model on all stored candles and write it as
+    a new model version (earlier versions are kept); returns the model."""
+    path = path or f"{run_dir(spark, 'volume_model')}/model"
+    model = VM.train_volume_model(src.minute_candles(spark, root))
+    version = _current(spark, path)
+    nxt = f"v{(int(version[1:]) + 1) if version else 1:08d}"
+    model.withColumn("trained_at", F.current_timestamp()).write.mode("errorifexists").parquet(f"{path}/{nxt}")
+    return spark.read.parquet(f"{path}/{nxt}")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.session import checkpoint_root
+from tickwise.sinks.tables import materialize
 
 DAY_US = 86_400_000_000
 
@@ -153,8 +153,7 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
     rows = rows.withColumn("g", F.greatest(x, F.lit(0.0))).withColumn("l", F.greatest(-x, F.lit(0.0)))
     # Every later step reads these indexed rows; materialize them once in the
     # checkpoint folder instead of recomputing the windows for each reader.
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows, "rsi_rows")
 
     # Warm-up: running means of the first `period` changes (the seed is the last).
     n0 = F.coalesce(F.col("n0"), F.lit(0))

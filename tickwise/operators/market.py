@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.ordering import time_id_key
+from tickwise.sinks.tables import materialize
 from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSHOT_COLUMNS
 
 
@@ -96,36 +98,49 @@ def price_divergence(snaps: DataFrame, trades: DataFrame) -> DataFrame:
     """Each snapshot's price against the last trade of its symbol at poll time.
 
     The last valid trade with trade_time <= polled_at (ties: greatest
-    trade_id, then price) is found without pairing snapshots with all
-    earlier trades: trades in a snapshot's own minute are joined on
-    (symbol, minute) and combined map-side; earlier minutes come from a
-    per-(symbol, minute) "last trade" table scanned in minute order.
+    trade_id, then price) is found with hash aggregates only, never
+    pairing a snapshot with all earlier trades:
+
+    1. per (symbol, minute) the greatest packed (trade_time, trade_id) key;
+    2. per snapshot, the greatest key among trades of its own minute at or
+       before polled_at (trades meet the snapshot keys of their minute);
+    3. otherwise the key of the latest earlier minute, from a scan of the
+       per-minute table in minute order;
+    4. the winning trades' prices, fetched by joining back on
+       (symbol, trade_time, trade_id) and taking the greatest.
     """
-    t = trades.select("symbol", "trade_time", "trade_id", "price",
+    key = time_id_key("trade_time", "trade_id")
+    # Both inputs are read several times below: decode them once into narrow
+    # materialized copies instead of re-parsing messages for every reader.
+    t = trades.select("symbol", "trade_time", "trade_id", "price", key.alias("_k"),
                       (F.col("trade_time") - F.pmod("trade_time", F.lit(60_000))).alias("_min"))
-    last_trade = F.struct("trade_time", "trade_id", "price")
+    t = materialize(t, "divergence_trades")
+    snaps = materialize(snaps, "divergence_snapshots")
     keys = snaps.select("symbol", "polled_at").distinct().withColumn(
         "_min", F.col("polled_at") - F.pmod("polled_at", F.lit(60_000)))
 
     same_minute = (t.join(keys, ["symbol", "_min"])
                    .where(F.col("trade_time") <= F.col("polled_at"))
-                   .groupBy("symbol", "polled_at").agg(F.max(last_trade).alias("_same")))
+                   .groupBy("symbol", "polled_at").agg(F.max("_k").alias("_same")))
 
-    per_minute = t.groupBy("symbol", "_min").agg(F.max(last_trade).alias("_last"))
+    per_minute = t.groupBy("symbol", "_min").agg(F.max("_k").alias("_last"))
     probes = keys.select("symbol", "_min", F.lit(None).cast(per_minute.schema["_last"].dataType).alias("_last"),
                          "polled_at")
     timeline = per_minute.withColumn("polled_at", F.lit(None).cast("long")).unionByName(probes)
     # probes sort before their own minute's row, so they only see earlier minutes
     w = Window.partitionBy("symbol").orderBy("_min", F.col("polled_at").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (timeline.withColumn("_prev", F.last("_last", ignorenulls=True).over(w))
+    earlier = (timeline.withColumn("_prev", F.max("_last").over(w))
                .where(F.col("polled_at").isNotNull())
                .select("symbol", "polled_at", "_prev"))
 
     best = keys.join(same_minute, ["symbol", "polled_at"], "left").join(earlier, ["symbol", "polled_at"], "left") \
-        .select("symbol", "polled_at", F.coalesce(F.col("_same"), F.col("_prev")).alias("_t"))
-    out = snaps.join(best, ["symbol", "polled_at"], "left")
-    tp = F.col("_t.price")
+        .select("symbol", "polled_at", F.coalesce(F.col("_same"), F.col("_prev")).alias("_k"))
+    winners = best.where(F.col("_k").isNotNull()).select("symbol", "_k").distinct()
+    prices = (t.join(winners, ["symbol", "_k"], "left_semi")
+              .groupBy("symbol", "_k").agg(F.max("trade_time").alias("trade_time"), F.max("price").alias("trade_price")))
+    out = snaps.join(best, ["symbol", "polled_at"], "left").join(prices, ["symbol", "_k"], "left")
+    tp = F.col("trade_price")
     div = F.when(tp != 0, (F.col("current_price") / tp - 1) * 100)
-    return out.select("symbol", "polled_at", "current_price", F.col("_t.trade_time").alias("trade_time"),
-                      tp.alias("trade_price"), div.alias("divergence_pct"))
+    return out.select("symbol", "polled_at", "current_price", "trade_time", "trade_price",
+                      div.alias("divergence_pct"))

@@ -51,7 +51,7 @@ def rsi_incremental(spark: SparkSession, candles: DataFrame, state_path: str, pe
     folder, which the next run reads."""
     state = _read_state(spark, state_path)
     rows, new_state = I.rsi_scan(candles, state, period)
-    rows = rows.checkpoint(eager=True)
+    rows = TB.materialize(rows, "rsi_increment")
     _write_state(spark, new_state, state_path)
     return rows
 

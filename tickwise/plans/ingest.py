@@ -11,7 +11,7 @@ from tickwise.operators import frames as FR
 from tickwise.operators import market as M
 from tickwise.operators import posts as P
 from tickwise.schemas import SNAPSHOT_COLUMNS
-from tickwise.session import checkpoint_root, run_dir
+from tickwise.session import run_dir
 from tickwise.sinks import tables as TB
 from tickwise.sinks.topic import publish
 from tickwise.sources import tables as src
@@ -29,11 +29,10 @@ def exchange_frame_ingest(spark: SparkSession, root: str, now_ms=None, topic_tar
     frames = src.exchange_frames(spark, root)
     now = _latest_ms(frames, "received_at") if now_ms is None else now_ms
     out = run_dir(spark, "frame_ingest")
-    checkpoint_root(spark)
     TB.write_quarantine(FR.frame_rejects(frames).join(frames.select("conn_id", "seq", "received_at"),
                                                       ["conn_id", "seq"]),
                         quarantine or f"{out}/rejected_frames", "received_at")
-    messages = FR.trade_messages_from_frames(frames, now).checkpoint(eager=True)
+    messages = TB.materialize(FR.trade_messages_from_frames(frames, now), "frame_messages")
     publish(messages, topic_target or f"{out}/raw_trades", "raw_trades")
     return messages
 
@@ -61,7 +60,7 @@ def market_metadata_ingest(spark: SparkSession, root: str, topic_target=None,
     out = run_dir(spark, "market_ingest")
     rejects = M.response_rejects(responses).withColumn("polled_ts", F.timestamp_millis("polled_at"))
     TB.write_quarantine(rejects, quarantine or f"{out}/rejected_responses", "polled_ts")
-    snaps = M.snapshots(responses, src.asset_catalog(spark, root)).checkpoint(eager=True)
+    snaps = TB.materialize(M.snapshots(responses, src.asset_catalog(spark, root)), "snapshots")
     publish(encode_json(snaps, SNAPSHOT_COLUMNS, "symbol"), topic_target or f"{out}/market_metadata",
             "market_metadata")
     return snaps
@@ -79,7 +78,7 @@ def forum_post_ingest(spark: SparkSession, root: str, since: float = 0, now_ms=N
     posts = src.forum_posts(spark, root)
     now = _latest_ms(posts, "fetched_at") if now_ms is None else now_ms
     records = P.post_records(P.tagged_posts(posts, src.asset_catalog(spark, root), since), now)
-    records = records.checkpoint(eager=True)
+    records = TB.materialize(records, "post_records")
     cols = [c for c in records.columns if c != "symbol"]
     publish(encode_json(records, ["symbol", *cols], "symbol"),
             topic_target or f"{run_dir(spark, 'post_ingest')}/reddit_posts", "reddit_posts")

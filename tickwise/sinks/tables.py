@@ -2,8 +2,8 @@
 
 A table is a Parquet dataset partitioned by ``date`` (UTC day of its time
 column).  Changes rewrite only the partitions they touch, with Spark's
-dynamic partition overwrite.  Rows are first materialized with
-``checkpoint()`` into the session's checkpoint folder, so a partition is
+dynamic partition overwrite.  Rows are first materialized as Parquet under
+the session's checkpoint folder (see ``materialize``), so a partition is
 never overwritten while the plan that rewrites it still reads it, and a
 lost executor recomputes from the checkpoint rather than from a
 half-rewritten table.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.timecols import as_utc, utc_date
-from tickwise.session import checkpoint_root
+from tickwise.session import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +58,22 @@ def list_partitions(spark: SparkSession, path: str) -> list[dt.date]:
     return sorted(out)
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read
+    it back, cutting its lineage.
+
+    Readers of the result scan a columnar copy (with pushdown) instead of
+    recomputing the plan, and a lost executor re-reads the files rather than
+    recomputing from sources that may since have been rewritten.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "table_change")
 
 
 def with_partition(df: DataFrame, time_col: str) -> DataFrame:

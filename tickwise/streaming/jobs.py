@@ -229,7 +229,7 @@ def anomalies_batch(spark: SparkSession, table_path: str, anomalies_path: str,
             if TB.table_exists(spark, anomalies_path):
                 found = found.join(TB.read_table(spark, anomalies_path).select("detected_at", "symbol"),
                                    ["detected_at", "symbol"], "left_anti")
-            found = TB.with_partition(found, "detected_at").checkpoint(eager=True)
+            found = TB.materialize(TB.with_partition(found, "detected_at"), "new_anomalies")
             found.write.mode("append").partitionBy(TB.PARTITION).parquet(anomalies_path)
         finally:
             batch.unpersist()

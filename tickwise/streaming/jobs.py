@@ -20,6 +20,7 @@ from tickwise.operators import snapshot as S
 from tickwise.operators.indicators import volume_anomalies
 from tickwise.schemas import CANDLE_COLUMNS, CANDLE_KEY, TRADE_COLUMNS
 from tickwise.sinks import tables as TB
+from tickwise.sinks.jdbc import upsert_jdbc
 from tickwise.sinks.topic import publish
 from tickwise.streaming.trades import WATERMARK_DELAY, candle_stream, decoded_stream, trade_stream
 
@@ -70,10 +71,12 @@ def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     return spark.read.parquet(latest)
 
 
-def enrich_batch(spark: SparkSession, table_path: str, topic_target, snapshot_path: str | None,
-                 topic: str = "enriched_trades") -> Callable[[DataFrame, int], None]:
+def enrich_batch(spark: SparkSession, table_path: str | None, topic_target, snapshot_path: str | None,
+                 topic: str = "enriched_trades", jdbc: dict | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: upsert candles, publish revisions, update the snapshot.
 
+    The candle table is a Parquet table at ``table_path``, or a database
+    table when ``jdbc`` gives url, table and properties (staged merge).
     Empty micro-batches are skipped.  Any sink error propagates, so Spark
     fails the batch and replays it on restart.
     """
@@ -83,7 +86,11 @@ def enrich_batch(spark: SparkSession, table_path: str, topic_target, snapshot_pa
             return
         batch = batch.select(*CANDLE_COLUMNS).persist()
         try:
-            TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT)
+            if jdbc is not None:
+                upsert_jdbc(spark, batch, jdbc["url"], jdbc["table"], CANDLE_KEY, batch_id,
+                            properties=jdbc.get("properties"), dialect=jdbc.get("dialect", "standard"))
+            if table_path is not None:
+                TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT)
             if topic_target is not None:
                 publish(encode_json(batch, CANDLE_COLUMNS, "symbol"), topic_target, topic, batch_id)
             if snapshot_path is not None:
@@ -105,9 +112,9 @@ def quarantine_batch(path: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def run_trade_enricher(spark: SparkSession, source, table_path: str, checkpoint: str,
+def run_trade_enricher(spark: SparkSession, source, table_path: str | None, checkpoint: str,
                        topic_target=None, snapshot_path: str | None = None, quarantine_path: str | None = None,
-                       trigger="30 seconds", max_files_per_trigger: int | None = None):
+                       trigger="30 seconds", max_files_per_trigger: int | None = None, jdbc: dict | None = None):
     """Start the enricher: invalid trades to a quarantine, and 1-minute candles
     (update mode, 10 s watermark) upserted into the candle table, published
     as revisions and folded into the latest snapshot.  Returns the queries."""
@@ -119,7 +126,7 @@ def run_trade_enricher(spark: SparkSession, source, table_path: str, checkpoint:
         queries.append(q.start())
     candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger))
     w = (candles.writeStream.outputMode("update")
-         .foreachBatch(enrich_batch(spark, table_path, topic_target, snapshot_path))
+         .foreachBatch(enrich_batch(spark, table_path, topic_target, snapshot_path, jdbc=jdbc))
          .option("checkpointLocation", f"{checkpoint}/candles"))
     queries.append(_trigger(w, trigger).start())
     return queries

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.functions.ordering import time_id_key
 from tickwise.sinks.tables import materialize
@@ -13,15 +14,13 @@ from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSH
 
 def _elements(responses: DataFrame) -> DataFrame:
     """One row per array element of usable responses, with its 0-based index,
-    its key list and its typed fields.  A response row keeps an id
-    (``_rid``) so per-response limits work without relying on poll_id,
-    which repeats for re-delivered rows."""
+    its key list and its typed fields."""
     arr = F.when(F.col("http_status") == 200, F.from_json(F.col("body"), "array<string>"))
-    rows = responses.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_arr", arr)
+    rows = responses.withColumn("_arr", arr)
     el = rows.where(F.col("_arr").isNotNull()).select(
-        "_rid", "poll_id", "polled_at", F.posexplode("_arr").alias("element_index", "_el"))
+        "poll_id", "polled_at", F.posexplode("_arr").alias("element_index", "_el"))
     return el.select(
-        "_rid", "poll_id", "polled_at", F.col("element_index").cast("int").alias("element_index"),
+        "poll_id", "polled_at", F.col("element_index").cast("int").alias("element_index"),
         F.json_object_keys("_el").alias("_keys"),
         F.from_json("_el", MARKET_ELEMENT_SCHEMA).alias("_v"))
 
@@ -47,24 +46,59 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     return row_level.unionByName(el)
 
 
+# Largest coin dictionary compiled into a lookup expression.
+MAX_COINS = 50_000
+
+
+def coin_dictionary(catalog: DataFrame) -> dict[str, str]:
+    """coin_id -> symbol of the catalog's polled coins (a bounded dimension)."""
+    rows = (catalog.where(F.col("coin_id").isNotNull()).select("coin_id", "symbol").distinct()
+            .limit(MAX_COINS + 1).collect())
+    if len(rows) > MAX_COINS:
+        raise ValueError("coin dictionary is larger than MAX_COINS")
+    return {r["coin_id"]: r["symbol"] for r in sorted(rows)}
+
+
+def _by_market_cap(left: Column, right: Column) -> Column:
+    """Comparator: greater market cap first (NULL last), then id, then position."""
+    lc, rc = left["v"]["market_cap"], right["v"]["market_cap"]
+    li, ri = left["v"]["id"], right["v"]["id"]
+    return (F.when(lc.isNull() & rc.isNotNull(), 1).when(lc.isNotNull() & rc.isNull(), -1)
+            .when(lc > rc, -1).when(lc < rc, 1)
+            .when(li < ri, -1).when(li > ri, 1)
+            .when(left["i"] < right["i"], -1).when(left["i"] > right["i"], 1).otherwise(0))
+
+
 def snapshots(responses: DataFrame, catalog: DataFrame, top_n: int = 10) -> DataFrame:
     """Snapshot records of requested coins, the top ``top_n`` by market cap per response row.
 
     Requested coins are those whose id equals a catalog coin_id.  Elements
-    missing a required key are dropped (see response_rejects).  Per
-    response row the ``top_n`` greatest market caps are kept (NULL last,
-    ties by id); re-delivered rows and repeated elements stay repeated.
+    missing a required key are dropped (see response_rejects).  Each
+    response's coins are filtered, ordered by market cap (NULL last, ties by
+    id) and cut to ``top_n`` inside its own row with array functions, so the
+    job has no shuffle; re-delivered rows and repeated elements stay repeated.
     """
-    coins = catalog.where(F.col("coin_id").isNotNull()).select(
-        F.col("coin_id").alias("_id"), F.col("symbol"))
-    el = _elements(responses).where(_complete())
-    el = el.join(coins, F.col("_v.id") == F.col("_id"), "inner")
-    w = Window.partitionBy("_rid").orderBy(F.col("_v.market_cap").desc_nulls_last(), F.col("_v.id").asc(),
-                                           F.col("element_index"))
-    kept = el.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top_n)
-    v = "_v."
+    coins = coin_dictionary(catalog)
+    if not coins:
+        return responses.sparkSession.createDataFrame([], _snapshot_schema(responses))
+    pairs = []
+    for coin_id, symbol in coins.items():
+        pairs += [F.lit(coin_id), F.lit(symbol)]
+    lookup = F.create_map(*pairs)
+    texts = F.when(F.col("http_status") == 200, F.from_json(F.col("body"), "array<string>"))
+    parsed = F.transform(texts, lambda e, i: F.struct(
+        i.alias("i"), F.json_object_keys(e).alias("keys"), F.from_json(e, MARKET_ELEMENT_SCHEMA).alias("v")))
+    required = F.array(*[F.lit(k) for k in MARKET_REQUIRED_KEYS])
+
+    def usable(x):
+        return (x["keys"].isNotNull() & F.forall(required, lambda k: F.array_contains(x["keys"], k))
+                & lookup[x["v"]["id"]].isNotNull())
+
+    top = F.slice(F.array_sort(F.filter(parsed, usable), _by_market_cap), 1, top_n)
+    kept = responses.select("polled_at", F.explode(top).alias("e"))
+    v = "e.v."
     return kept.select(
-        "symbol", F.col(v + "id").alias("coin_id"), F.col(v + "name").alias("name"),
+        lookup[F.col(v + "id")].alias("symbol"), F.col(v + "id").alias("coin_id"), F.col(v + "name").alias("name"),
         F.col(v + "current_price").alias("current_price"), F.col(v + "market_cap").alias("market_cap"),
         F.col(v + "market_cap_rank").alias("market_cap_rank"),
         F.col(v + "total_volume").alias("total_volume_24h"),
@@ -76,6 +110,15 @@ def snapshots(responses: DataFrame, catalog: DataFrame, top_n: int = 10) -> Data
     ).select(*SNAPSHOT_COLUMNS)
 
 
+def _snapshot_schema(responses: DataFrame) -> T.StructType:
+    fields = [T.StructField("symbol", T.StringType()), T.StructField("coin_id", T.StringType())]
+    fields += [f for f in MARKET_ELEMENT_SCHEMA.fields if f.name != "id"]
+    fields = [T.StructField("total_volume_24h", f.dataType) if f.name == "total_volume" else f for f in fields]
+    fields.append(T.StructField("polled_at", T.LongType()))
+    schema = T.StructType(fields)
+    return T.StructType([schema[c] for c in SNAPSHOT_COLUMNS])
+
+
 def change_band(change: Column) -> Column:
     """'red' below 0, 'green' from 2, 'yellow' in between, NULL for NULL."""
     return F.when(change < 0, "red").when(change >= 2, "green").when(change.isNotNull(), "yellow")

@@ -17,8 +17,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the
+    session's parallelism (a few large files or row groups).
+
+    Used for tables whose rows need heavy per-row work (JSON decoding, text
+    tagging); a large table already has many more splits than cores and is
+    returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def trade_messages(spark, root):
-    return read_table(spark, root, "trade_messages")
+    return spread(read_table(spark, root, "trade_messages"))
 
 
 def minute_candles(spark, root):
@@ -26,7 +40,7 @@ def minute_candles(spark, root):
 
 
 def exchange_frames(spark, root):
-    return read_table(spark, root, "exchange_frames")
+    return spread(read_table(spark, root, "exchange_frames"))
 
 
 def market_responses(spark, root):
@@ -34,7 +48,7 @@ def market_responses(spark, root):
 
 
 def forum_posts(spark, root):
-    return read_table(spark, root, "forum_posts")
+    return spread(read_table(spark, root, "forum_posts"))
 
 
 def asset_catalog(spark, root):

@@ -39,12 +39,14 @@ def volume_baseline(candles: DataFrame, lookback_minutes: int = 30, min_count: i
         raise ValueError("lookback longer than a day is not supported")
     base = candles.where(F.col("volume").isNotNull()).select(
         "symbol", "window_start", "window_end", "close_price", "volume",
-        F.unix_micros("window_start").alias("_us"), _day().alias("_day"))
-    own = base.withColumn("_own", F.lit(True))
-    tail = (base.where(F.col("_us") >= (F.col("_day") + 1) * F.lit(DAY_US) - F.lit(lookback_us))
-            .withColumn("_day", F.col("_day") + 1).withColumn("_own", F.lit(False)))
+        F.unix_micros("window_start").alias("_us"), _day().alias("_own_day"))
+    # each candle belongs to its own day; the last `lookback` of a day is also
+    # context for the next day -- emitted from the same scan
+    in_tail = F.col("_us") >= (F.col("_own_day") + 1) * F.lit(DAY_US) - F.lit(lookback_us)
+    days = F.when(in_tail, F.array(F.col("_own_day"), F.col("_own_day") + 1)).otherwise(F.array(F.col("_own_day")))
+    rows = base.withColumn("_day", F.explode(days)).withColumn("_own", F.col("_day") == F.col("_own_day"))
     w = Window.partitionBy("symbol", "_day").orderBy("_us").rangeBetween(-lookback_us, -1)
-    framed = own.unionByName(tail).select(
+    framed = rows.select(
         "*",
         F.count("volume").over(w).alias("baseline_count"),
         F.avg("volume").over(w).alias("baseline_mean"),

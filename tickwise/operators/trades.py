@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.decode import reject_reason
 from tickwise.functions.timecols import MINUTE_MS, floor_ms, hour_of_ms, ts_from_ms, utc_date
 from tickwise.schemas import LEDGER_COLUMNS, TRADE_COLUMNS
+from tickwise.sinks.tables import materialize
 
 
 def ledger_rows(trades: DataFrame, now=None) -> DataFrame:
@@ -73,19 +74,24 @@ def late_trades(trades: DataFrame, delay_ms: int = 10_000, bucket_ms: int = MINU
     ``delay_ms``.  The running maximum is a two-level scan: arrival buckets
     of ``bucket_ms`` give a small table of per-bucket maxima, whose prefix
     maxima are joined back to a running maximum computed within each
-    bucket, so no task ever holds the whole topic.
+    bucket, so no task ever holds the whole topic.  The decoded trades are
+    materialized once, since both levels read them.
     """
     arrival_bucket = floor_ms(F.unix_millis("timestamp"), bucket_ms)
     t = trades.select("topic", "partition", "offset", "symbol", "trade_id", "trade_time", "timestamp",
                       arrival_bucket.alias("abucket"))
-    bucket_max = t.groupBy("abucket").agg(F.max("trade_time").alias("bmax"))
+    # two readers below: decode the messages once into a narrow columnar copy
+    t = materialize(t, "late_trades")
+    bucket = Window.partitionBy("abucket")
+    within = bucket.orderBy("timestamp", "partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = t.withColumn("bmax", F.max("trade_time").over(bucket)).withColumn(
+        "inside", F.max("trade_time").over(within))
+    bucket_max = scanned.groupBy("abucket").agg(F.max("bmax").alias("bmax"))
     prior = bucket_max.select(
         "abucket",
         F.max("bmax").over(Window.orderBy("abucket").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
     )
-    within = Window.partitionBy("abucket").orderBy("timestamp", "partition", "offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    scanned = t.withColumn("inside", F.max("trade_time").over(within)).join(prior, "abucket")
+    scanned = scanned.join(prior, "abucket")
     seen = F.greatest("before", "inside")
     watermark = seen - F.lit(delay_ms)
     window_end = floor_ms("trade_time", MINUTE_MS) + F.lit(MINUTE_MS)

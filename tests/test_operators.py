@@ -204,7 +204,7 @@ def test_late_trade_example(spark):
     rows = [msg(i, s, 1.0, 1.0, arrival=i) for i, s in enumerate(seconds)]
     trades = decode_trades(spark.createDataFrame(rows, MESSAGE_SCHEMA),
                            keep=["topic", "partition", "offset", "timestamp"]).where("valid")
-    late = T.late_trades(trades, bucket_ms=2000).collect()
+    late = T.late_trades(trades, blocks=3).collect()
     assert [(r.offset, r.watermark) for r in late] == [(6, T0_MS + 131_000)]
 
 
@@ -226,3 +226,23 @@ def test_duplicate_conflicts(spark):
     t = decode_trades(spark.createDataFrame(rows, MESSAGE_SCHEMA), keep=["timestamp"]).where("valid")
     got = {r.trade_id: (r.copies, r.conflicting) for r in T.duplicate_deliveries(t).collect()}
     assert got == {1: (2, False), 2: (2, True)}
+
+
+def test_late_trades_with_a_burst_of_equal_arrival_times(spark):
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for i in range(300):
+        arrival = 50 if i % 3 == 0 else i  # a third of all messages arrive in the same instant
+        rows.append(msg(i, rnd.randint(0, 400), 1.0, 1.0, offset=i, arrival=arrival))
+    trades = decode_trades(spark.createDataFrame(rows, MESSAGE_SCHEMA),
+                           keep=["topic", "partition", "offset", "timestamp"]).where("valid")
+    got = sorted((r.offset, r.watermark) for r in T.late_trades(trades, blocks=7).collect())
+    order = sorted(rows, key=lambda r: (r[5], r[3], r[4]))
+    want, best = [], None
+    for r in order:
+        tt = json.loads(r[1])["trade_time"]
+        if best is not None and tt - tt % 60000 + 60000 <= best - 10000:
+            want.append((r[4], best - 10000))
+        best = tt if best is None else max(best, tt)
+    assert got == sorted(want) and want

@@ -66,34 +66,33 @@ def first_arrivals(trades: DataFrame) -> DataFrame:
             .select("r.*"))
 
 
-def late_trades(trades: DataFrame, delay_ms: int = 10_000, bucket_ms: int = MINUTE_MS) -> DataFrame:
+def late_trades(trades: DataFrame, delay_ms: int = 10_000, blocks: int | None = None) -> DataFrame:
     """Trades whose 1-minute window had closed under the watermark when they arrived.
 
     The watermark at a trade is the greatest trade_time of valid trades
     strictly earlier in arrival order (timestamp, partition, offset) minus
-    ``delay_ms``.  The running maximum is a two-level scan: arrival buckets
-    of ``bucket_ms`` give a small table of per-bucket maxima, whose prefix
-    maxima are joined back to a running maximum computed within each
-    bucket, so no task ever holds the whole topic.  The decoded trades are
-    materialized once, since both levels read them.
+    ``delay_ms``.  The running maximum is a two-level scan over ``blocks``
+    contiguous ranges of the arrival order, balanced by row count (range
+    partitioning samples the keys, and ties in time are split by offset, so
+    a burst of arrivals is spread too): a small table of per-range maxima
+    gives each range the maximum before it, and a window inside each range
+    gives the maximum before each row.  The decoded trades are materialized
+    once, since both levels read them.
     """
-    arrival_bucket = floor_ms(F.unix_millis("timestamp"), bucket_ms)
-    t = trades.select("topic", "partition", "offset", "symbol", "trade_id", "trade_time", "timestamp",
-                      arrival_bucket.alias("abucket"))
-    # two readers below: decode the messages once into a narrow columnar copy
-    t = materialize(t, "late_trades")
-    bucket = Window.partitionBy("abucket")
-    within = bucket.orderBy("timestamp", "partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = t.withColumn("bmax", F.max("trade_time").over(bucket)).withColumn(
-        "inside", F.max("trade_time").over(within))
-    bucket_max = scanned.groupBy("abucket").agg(F.max("bmax").alias("bmax"))
-    prior = bucket_max.select(
-        "abucket",
-        F.max("bmax").over(Window.orderBy("abucket").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    spark = trades.sparkSession
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    t = trades.select("topic", "partition", "offset", "symbol", "trade_id", "trade_time", "timestamp")
+    t = materialize(t.repartitionByRange(n, "timestamp", "partition", "offset")
+                    .withColumn("block", F.spark_partition_id()), "late_trades")
+    block_max = t.groupBy("block").agg(F.max("trade_time").alias("bmax"))
+    prior = block_max.select(
+        "block",
+        F.max("bmax").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
     )
-    scanned = scanned.join(prior, "abucket")
-    seen = F.greatest("before", "inside")
-    watermark = seen - F.lit(delay_ms)
+    within = Window.partitionBy("block").orderBy("timestamp", "partition", "offset") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    scanned = t.withColumn("inside", F.max("trade_time").over(within)).join(prior, "block")
+    watermark = F.greatest("before", "inside") - F.lit(delay_ms)
     window_end = floor_ms("trade_time", MINUTE_MS) + F.lit(MINUTE_MS)
     return (scanned.withColumn("watermark", watermark)
             .where(F.col("watermark").isNotNull() & (window_end <= F.col("watermark")))

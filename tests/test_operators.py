@@ -246,3 +246,23 @@ def test_late_trades_with_a_burst_of_equal_arrival_times(spark):
             want.append((r[4], best - 10000))
         best = tt if best is None else max(best, tt)
     assert got == sorted(want) and want
+
+
+def test_divergence_finds_last_trade_across_days(spark):
+    day = 86_400_000
+    trades = spark.createDataFrame(
+        [("BTCUSDT", T0_MS + 100, 1, 10.0), ("BTCUSDT", T0_MS + 100, 2, 11.0),       # day 0, greatest id wins
+         ("BTCUSDT", T0_MS + day + 30_000, 3, 20.0),                                 # day 1, after the first poll
+         ("BTCUSDT", T0_MS + day + 61_000, 4, 30.0)],
+        "symbol string, trade_time long, trade_id long, price double")
+    snaps = spark.createDataFrame(
+        [("BTCUSDT", T0_MS + day + 20_000, 22.0),    # same minute as trade 3 but earlier: sees day 0
+         ("BTCUSDT", T0_MS + day + 61_000, 33.0),    # equal to trade 4's time
+         ("BTCUSDT", T0_MS - 5, 1.0),                # before every trade
+         ("ETHUSDT", T0_MS + day, 2.0)],
+        "symbol string, polled_at long, current_price double")
+    got = {(r.symbol, r.polled_at): (r.trade_price, r.divergence_pct)
+           for r in M.price_divergence(snaps, trades).collect()}
+    assert got[("BTCUSDT", T0_MS + day + 20_000)] == (11.0, (22.0 / 11.0 - 1) * 100)
+    assert got[("BTCUSDT", T0_MS + day + 61_000)] == (30.0, (33.0 / 30.0 - 1) * 100)
+    assert got[("BTCUSDT", T0_MS - 5)] == (None, None) and got[("ETHUSDT", T0_MS + day)] == (None, None)

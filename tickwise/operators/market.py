@@ -147,8 +147,9 @@ def price_divergence(snaps: DataFrame, trades: DataFrame) -> DataFrame:
     1. per (symbol, minute) the greatest packed (trade_time, trade_id) key;
     2. per snapshot, the greatest key among trades of its own minute at or
        before polled_at (trades meet the snapshot keys of their minute);
-    3. otherwise the key of the latest earlier minute, from a scan of the
-       per-minute table in minute order;
+    3. otherwise the key of the latest earlier minute: a scan of the
+       per-minute table within each (symbol, day), plus prefix maxima over a
+       per-(symbol, day) table for earlier days;
     4. the winning trades' prices, fetched by joining back on
        (symbol, trade_time, trade_id) and taking the greatest.
     """
@@ -169,14 +170,21 @@ def price_divergence(snaps: DataFrame, trades: DataFrame) -> DataFrame:
     per_minute = t.groupBy("symbol", "_min").agg(F.max("_k").alias("_last"))
     probes = keys.select("symbol", "_min", F.lit(None).cast(per_minute.schema["_last"].dataType).alias("_last"),
                          "polled_at")
-    timeline = per_minute.withColumn("polled_at", F.lit(None).cast("long")).unionByName(probes)
-    # probes sort before their own minute's row, so they only see earlier minutes
-    w = Window.partitionBy("symbol").orderBy("_min", F.col("polled_at").asc_nulls_last()) \
+    day = F.floor(F.col("_min") / F.lit(86_400_000)).cast("long")
+    timeline = per_minute.withColumn("polled_at", F.lit(None).cast("long")).unionByName(probes) \
+        .withColumn("_day", day)
+    # within a (symbol, day): probes sort before their own minute's row, so
+    # they only see earlier minutes of that day
+    w = Window.partitionBy("symbol", "_day").orderBy("_min", F.col("polled_at").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (timeline.withColumn("_prev", F.max("_last").over(w))
+    # earlier days: prefix maxima over a small per-(symbol, day) table
+    days = per_minute.groupBy("symbol", day.alias("_day")).agg(F.max("_last").alias("_dmax"))
+    dw = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = days.select("symbol", "_day", F.max("_dmax").over(dw).alias("_before"))
+    earlier = (timeline.withColumn("_in_day", F.max("_last").over(w))
                .where(F.col("polled_at").isNotNull())
-               .select("symbol", "polled_at", "_prev"))
-
+               .join(before_day, ["symbol", "_day"], "left")
+               .select("symbol", "polled_at", F.greatest("_in_day", "_before").alias("_prev")))
     best = keys.join(same_minute, ["symbol", "polled_at"], "left").join(earlier, ["symbol", "polled_at"], "left") \
         .select("symbol", "polled_at", F.coalesce(F.col("_same"), F.col("_prev")).alias("_k"))
     winners = best.where(F.col("_k").isNotNull()).select("symbol", "_k").distinct()

@@ -161,3 +161,22 @@ def test_candle_aggregates_stay_hash_based_and_in_the_jvm(spark):
         plan = _plan(job(spark, root))
         assert "SortAggregate" not in plan, job.__name__
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_latest_snapshot_matches_newest_rows_and_text_map(spark):
+    for data in ("sf0.01", "odd"):
+        root = data_root(data)
+        got = {r.symbol: r for r in candles.latest_candle_snapshot(spark, root).collect()}
+        want = duck(root).execute("""
+            SELECT symbol, max(window_start) AS ws FROM minute_candles GROUP BY symbol""").fetchall()
+        assert {s for s, _ in want} == set(got)
+        end = duck(root).execute("SELECT max(window_end) FROM minute_candles").fetchone()[0]
+        for symbol, ws in want:
+            r = got[symbol]
+            assert r.window_start == _naive(ws) and r.updated_at == _naive(end)
+            assert sorted(r.indicator) == sorted(c for c in CANDLE_COLUMNS if c != "symbol")
+            for c in ("open_price", "high_price", "low_price", "close_price", "volume", "vwap"):
+                v = getattr(r, c)
+                assert (r.indicator[c] is None) == (v is None)
+                assert v is None or float(r.indicator[c]) == v
+            assert int(r.indicator["trade_count"]) == r.trade_count

@@ -20,6 +20,7 @@ STREAM_CASES = [
     (streams.trade_enricher_stream, streams_sql.ENRICHED_TABLE_SQL),
     (streams.stream_five_minute_candles, streams_sql.FINAL_FIVE_MINUTE_SQL),
     (streams.api_live_feed, streams_sql.LIVE_FEED_SQL),
+    (streams.stream_volume_anomalies, streams_sql.STREAM_ANOMALIES_SQL),
 ]
 
 

@@ -29,3 +29,23 @@ FROM valid GROUP BY ALL
 LIVE_FEED_SQL = "WITH " + DECODED_TRADES_CTE + MINUTE_CANDLES_CTE + """
 SELECT * FROM candles WHERE symbol = 'BTCUSDT'
 """
+
+# Anomalies appended by the streaming detector: the volume rule over the
+# enriched candle table, for the candles the stream wrote.
+STREAM_ANOMALIES_SQL = "WITH " + DECODED_TRADES_CTE + MINUTE_CANDLES_CTE + """
+, enriched AS (
+    SELECT m.window_start, m.window_end, m.symbol, m.close_price, m.volume
+    FROM minute_candles m ANTI JOIN candles c ON m.window_start = c.window_start AND m.symbol = c.symbol
+    UNION ALL
+    SELECT window_start, window_end, symbol, close_price, volume FROM candles
+), zs AS (
+    SELECT window_start, window_end, symbol, close_price, volume,
+           count(volume) OVER w AS n, avg(volume) OVER w AS mean, stddev_samp(volume) OVER w AS sd
+    FROM enriched WHERE volume IS NOT NULL
+    WINDOW w AS (PARTITION BY symbol ORDER BY epoch_us(window_start)
+                 RANGE BETWEEN 1800000000 PRECEDING AND 1 PRECEDING)
+)
+SELECT z.window_end AS detected_at, z.symbol, (z.volume - z.mean) / z.sd AS anomaly_score, z.close_price, z.volume
+FROM zs z SEMI JOIN candles c ON z.window_start = c.window_start AND z.symbol = c.symbol
+WHERE z.n >= 10 AND z.sd > 0 AND (z.volume - z.mean) / z.sd > 3
+"""

@@ -85,7 +85,7 @@ def test_retention_drops_whole_partitions_and_trims_boundary(spark):
     cutoff = now - dt.timedelta(days=2, hours=14)
     got = sorted(r.window_start for r in TB.read_table(spark, path).collect())
     assert got == sorted(_naive(r[0]) for r in rows if r[0] >= cutoff)
-    assert TB.list_partitions(spark, path) == [dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 1, 4)]
+    assert TB.list_partitions(spark, path) == [T0 + dt.timedelta(days=d) for d in (1, 2, 3)]
 
 
 def test_replace_range_is_idempotent_and_local(spark):
@@ -180,3 +180,35 @@ def test_latest_snapshot_matches_newest_rows_and_text_map(spark):
                 assert (r.indicator[c] is None) == (v is None)
                 assert v is None or float(r.indicator[c]) == v
             assert int(r.indicator["trade_count"]) == r.trade_count
+
+
+def test_hourly_upsert_rewrites_only_touched_hours(spark):
+    path = tempfile.mkdtemp(prefix="hourly-") + "/t"
+    rows = [(T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(minutes=m + 1), "X", 1.0, 1.0, 1.0, 1.0, 1.0, 1, 1.0)
+            for m in range(0, 180, 20)]
+    TB.create_table(spark.createDataFrame(rows, CANDLE_SCHEMA), path, "window_start", grain="hour")
+
+    def files():
+        fs, p = TB._fs(spark, path)
+        it = fs.listFiles(p, True)
+        out = set()
+        while it.hasNext():
+            out.add(it.next().getPath().toString())
+        return out
+
+    before = files()
+    batch = [(T0 + dt.timedelta(minutes=70), T0 + dt.timedelta(minutes=71), "X", 2.0, 2.0, 2.0, 2.0, 5.0, 2, 2.0),
+             (T0 + dt.timedelta(minutes=80), T0 + dt.timedelta(minutes=81), "X", 2.0, 2.0, 2.0, 2.0, 5.0, 2, 2.0)]
+    TB.upsert(spark, path, spark.createDataFrame(batch, CANDLE_SCHEMA), ["window_start", "symbol"], "window_start",
+              grain="hour")
+    after = files()
+    untouched = {f for f in before if "/hour=1/" not in f}
+    assert untouched <= after
+    got = sorted((r.window_start, r.volume) for r in TB.read_table(spark, path).collect())
+    assert len(got) == 10 and (_naive(T0 + dt.timedelta(minutes=80)), 5.0) in got
+    assert (_naive(T0 + dt.timedelta(minutes=60)), 1.0) in got
+    assert TB.list_partitions(spark, path, "hour") == [T0 + dt.timedelta(hours=h) for h in range(3)]
+    left = TB.apply_retention(spark, path, "window_start", T0 + dt.timedelta(hours=2, minutes=30),
+                              dt.timedelta(hours=1, minutes=10), grain="hour")
+    assert left == [] and TB.list_partitions(spark, path, "hour") == [T0 + dt.timedelta(hours=h) for h in (1, 2)]
+    assert min(r.window_start for r in TB.read_table(spark, path).collect()) == _naive(T0 + dt.timedelta(minutes=80))

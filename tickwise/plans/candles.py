@@ -13,7 +13,7 @@ from tickwise.operators import candles as C
 from tickwise.operators import quality as Q
 from tickwise.operators import snapshot as S
 from tickwise.plans import defaults as D
-from tickwise.schemas import CANDLE_COLUMNS, ROLLUP_COLUMNS
+from tickwise.schemas import CANDLE_COLUMNS, CANDLE_GRAIN, ROLLUP_COLUMNS
 from tickwise.session import run_dir
 from tickwise.sinks import tables as TB
 from tickwise.sources import tables as src
@@ -61,9 +61,9 @@ def candle_backfill_range(spark: SparkSession, root: str, start=None, end=None)
         start, end = default_range(stored)
     start, end = as_utc(start), as_utc(end)
     path = f"{run_dir(spark, 'candle_backfill')}/minute_candles"
-    TB.create_table(stored.select(*CANDLE_COLUMNS), path, "window_start", CANDLE_SORT)
+    TB.create_table(stored.select(*CANDLE_COLUMNS), path, "window_start", CANDLE_SORT, CANDLE_GRAIN)
     computed = C.candles_from_trades(valid_trades(src.trade_messages(spark, root)))
-    TB.replace_range(spark, path, computed, "window_start", start, end, CANDLE_SORT)
+    TB.replace_range(spark, path, computed, "window_start", start, end, CANDLE_SORT, CANDLE_GRAIN)
     return TB.read_table(spark, path).select(*CANDLE_COLUMNS)
 
 
@@ -89,8 +89,8 @@ def candle_retention(spark: SparkSession, root: str, now=None, keep_days: float
     stored = src.minute_candles(spark, root)
     now = D.latest_candle_end_value(stored) if now is None else as_utc(now)
     path = f"{run_dir(spark, 'candle_retention')}/minute_candles"
-    TB.create_table(stored.select(*CANDLE_COLUMNS), path, "window_start", CANDLE_SORT)
-    TB.apply_retention(spark, path, "window_start", now, dt.timedelta(days=keep_days), CANDLE_SORT)
+    TB.create_table(stored.select(*CANDLE_COLUMNS), path, "window_start", CANDLE_SORT, CANDLE_GRAIN)
+    TB.apply_retention(spark, path, "window_start", now, dt.timedelta(days=keep_days), CANDLE_SORT, CANDLE_GRAIN)
     return TB.read_table(spark, path).select(*CANDLE_COLUMNS)
 
 

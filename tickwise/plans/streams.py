@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.schemas import CANDLE_COLUMNS, TRADE_COLUMNS
+from tickwise.schemas import CANDLE_COLUMNS, CANDLE_GRAIN, TRADE_COLUMNS
 from tickwise.session import run_dir
 from tickwise.sinks import tables as TB
 from tickwise.sources import tables as src
@@ -27,7 +27,8 @@ def _await(queries) -> None:
 
 def _stored_candle_table(spark: SparkSession, root: str, path: str) -> str:
     """A copy of the stored candle table for this run, laid out by date."""
-    return TB.create_table(src.minute_candles(spark, root).select(*CANDLE_COLUMNS), path, "window_start", CANDLE_SORT)
+    return TB.create_table(src.minute_candles(spark, root).select(*CANDLE_COLUMNS), path, "window_start", CANDLE_SORT,
+                           CANDLE_GRAIN)
 
 
 def trade_enricher_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,8 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 CANDLE_COLUMNS = ["window_start", "window_end", "symbol", "open_price", "high_price",
                   "low_price", "close_price", "volume", "trade_count", "vwap"]
 CANDLE_KEY = ["window_start", "symbol"]
+# Stored candle tables are partitioned by hour: streaming upserts rewrite one hour, not a day.
+CANDLE_GRAIN = "hour"
 CANDLE_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),

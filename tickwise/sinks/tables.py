@@ -1,8 +1,10 @@
 """Time-partitioned Parquet tables with upsert, range replacement and retention.
 
-A table is a Parquet dataset partitioned by ``date`` (UTC day of its time
-column).  Changes rewrite only the partitions they touch, with Spark's
-dynamic partition overwrite.  Rows are first materialized as Parquet under
+A table is a Parquet dataset partitioned by the UTC time of one column, at
+a grain of a day (``date=2026-03-02``) or an hour (``date=2026-03-02/hour=13``;
+a finer grain keeps the rewrite of a frequent upsert small).  Changes
+rewrite only the partitions they touch, with Spark's dynamic partition
+overwrite.  Rows are first materialized as Parquet under
 the session's checkpoint folder (see ``materialize``), so a partition is
 never overwritten while the plan that rewrites it still reads it, and a
 lost executor recomputes from the checkpoint rather than from a
@@ -27,6 +29,9 @@ from tickwise.session import run_dir
 log = logging.getLogger(__name__)
 
 PARTITION = "date"
+HOUR = "hour"
+GRAINS = {"day": [PARTITION], "hour": [PARTITION, HOUR]}
+_LENGTH = {"day": dt.timedelta(days=1), "hour": dt.timedelta(hours=1)}
 _created_here: set[str] = set()
 
 
@@ -45,19 +50,58 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_partitions(spark: SparkSession, path: str) -> list[dt.date]:
-    """Partition values of a table, from a directory listing (no data scan)."""
+def partition_columns(grain: str = "day") -> list[str]:
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {sorted(GRAINS)}")
+    return GRAINS[grain]
+
+
+def _floor(t: dt.datetime, grain: str) -> dt.datetime:
+    t = as_utc(t)
+    return t.replace(minute=0, second=0, microsecond=0) if grain == "hour" else \
+        t.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def _subdirs(fs, p, prefix):
+    return [st.getPath() for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")]
+
+
+def list_partitions(spark: SparkSession, path: str, grain: str = "day") -> list[dt.datetime]:
+    """Start times of a table's partitions, from a directory listing (no data scan)."""
     if not table_exists(spark, path):
         return []
     fs, p = _fs(spark, path)
     out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{PARTITION}="):
-            out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+    for d in _subdirs(fs, p, PARTITION):
+        day = dt.datetime.combine(dt.date.fromisoformat(d.getName().split("=", 1)[1]), dt.time(),
+                                  dt.timezone.utc)
+        if grain == "hour":
+            out += [day + dt.timedelta(hours=int(h.getName().split("=", 1)[1])) for h in _subdirs(fs, d, HOUR)]
+        else:
+            out.append(day)
     return sorted(out)
 
 
+def _partition_path(path: str, start: dt.datetime, grain: str) -> str:
+    base = f"{_norm(path)}/{PARTITION}={start.date().isoformat()}"
+    return f"{base}/{HOUR}={start.hour}" if grain == "hour" else base
+
+
+def _in_partitions(starts, grain: str):
+    """Predicate on partition columns only, so the scan prunes to ``starts``."""
+    by_day: dict[dt.date, set[int]] = {}
+    for s in starts:
+        by_day.setdefault(s.date(), set()).add(s.hour)
+    cond = F.lit(False)
+    for day, hours in sorted(by_day.items()):
+        c = F.col(PARTITION) == F.lit(day)
+        if grain == "hour":
+            c = c & F.col(HOUR).isin(sorted(hours))
+        cond = cond | c
+    return cond
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read
     it back, cutting its lineage.
@@ -76,19 +120,36 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df, "table_change")
 
 
-def with_partition(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withColumn(PARTITION, utc_date(time_col))
+def with_partition(df: DataFrame, time_col: str, grain: str = "day") -> DataFrame:
+    """Add the partition columns of ``grain`` for ``time_col``."""
+    out = df.withColumn(PARTITION, utc_date(time_col))
+    if grain == "hour":
+        out = out.withColumn(HOUR, (F.floor(F.unix_micros(time_col) / F.lit(3_600_000_000)) % 24).cast("int"))
+    partition_columns(grain)
+    return out
+
+
+def _starts(df: DataFrame, grain: str) -> list[dt.datetime]:
+    cols = partition_columns(grain)
+    out = []
+    for r in df.select(*cols).distinct().collect():
+        start = dt.datetime.combine(r[0], dt.time(), dt.timezone.utc)
+        out.append(start + dt.timedelta(hours=r[1]) if grain == "hour" else start)
+    return sorted(out)
 
 
-def create_table(df: DataFrame, path: str, time_col: str, sort_cols: list | None = None) -> str:
-    """Write ``df`` as a new table partitioned by the UTC date of ``time_col``.
+def create_table(df: DataFrame, path: str, time_col: str, sort_cols: list | None = None,
+                 grain: str = "day") -> str:
+    """Write ``df`` as a new table partitioned by the UTC time of ``time_col``.
 
-    Rows are sorted within each task (no shuffle) by date and ``sort_cols``,
-    so files hold one date each and are ordered for range lookups.
+    Rows are sorted within each task (no shuffle) by partition and
+    ``sort_cols``, so files hold one partition each and are ordered for
+    range lookups.
     """
-    out = with_partition(df, time_col) if PARTITION not in df.columns else df
-    out = out.sortWithinPartitions(PARTITION, *(sort_cols or []))
-    out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    cols = partition_columns(grain)
+    out = with_partition(df, time_col, grain) if not set(cols) <= set(df.columns) else df
+    out = out.sortWithinPartitions(*cols, *(sort_cols or []))
+    out.write.mode("errorifexists").partitionBy(*cols).parquet(path)
     _created_here.add(_norm(path))
     return path
 
@@ -97,81 +158,74 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, sort_cols: list | None = None) -> None:
-    out = df.sortWithinPartitions(PARTITION, *(sort_cols or []))
+def _overwrite_partitions(df: DataFrame, path: str, sort_cols: list | None, grain: str) -> None:
+    cols = partition_columns(grain)
+    out = df.sortWithinPartitions(*cols, *(sort_cols or []))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+     .partitionBy(*cols).parquet(path))
 
 
-def drop_partitions(spark: SparkSession, path: str, dates: list[dt.date]) -> list[dt.date]:
+def drop_partitions(spark: SparkSession, path: str, starts: list[dt.datetime], grain: str = "day") -> list:
     """Remove whole partitions of a table this process created; returns the
     partitions left for the caller to remove otherwise."""
-    if not dates:
+    if not starts:
         return []
     if _norm(path) not in _created_here:
-        log.warning("not removing %d partitions of %s: table not created by this process", len(dates), path)
-        return list(dates)
-    for d in dates:
-        fs, p = _fs(spark, f"{_norm(path)}/{PARTITION}={d.isoformat()}")
+        log.warning("not removing %d partitions of %s: table not created by this process", len(starts), path)
+        return list(starts)
+    for s in starts:
+        fs, p = _fs(spark, _partition_path(path, s, grain))
         fs.delete(p, True)
     return []
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], time_col: str,
-           sort_cols: list | None = None) -> None:
+           sort_cols: list | None = None, grain: str = "day") -> None:
     """Insert new keys and replace all other columns of existing keys.
 
     Only the partitions holding the batch's rows are read and rewritten.
     Replaying the same batch leaves the table unchanged.
     """
-    batch = with_partition(batch, time_col)
-    dates = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-    if not dates:
+    batch = with_partition(batch, time_col, grain)
+    starts = _starts(batch, grain)
+    if not starts:
         return
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col(PARTITION).isin(dates))
+        existing = spark.read.parquet(path).where(_in_partitions(starts, grain))
         merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        _overwrite_partitions(_cut(merged), path, sort_cols)
+        _overwrite_partitions(_cut(merged), path, sort_cols, grain)
     else:
-        create_table(batch, path, time_col, sort_cols)
-
-
-def _days(lo: dt.datetime, hi: dt.datetime) -> list[dt.date]:
-    d, last = lo.date(), (hi - dt.timedelta(microseconds=1)).date()
-    out = []
-    while d <= last:
-        out.append(d)
-        d += dt.timedelta(days=1)
-    return out
+        create_table(batch, path, time_col, sort_cols, grain)
 
 
 def replace_range(spark: SparkSession, path: str, rows: DataFrame, time_col: str, lo, hi,
-                  sort_cols: list | None = None) -> list[dt.date]:
+                  sort_cols: list | None = None, grain: str = "day") -> list:
     """Replace every row with lo <= time_col < hi by ``rows`` in that range.
 
     Only partitions overlapping [lo, hi) are read and rewritten; rows
     outside the range in those partitions are kept as they are.
     """
     lo, hi = as_utc(lo), as_utc(hi)
-    days = [d for d in _days(lo, hi) if d in set(list_partitions(spark, path))] if table_exists(spark, path) else []
+    length = _LENGTH[grain]
+    parts = [s for s in list_partitions(spark, path, grain) if s < hi and s + length > lo]
     in_range = (F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi))
-    new = with_partition(rows.where(in_range), time_col)
-    if days:
-        kept = spark.read.parquet(path).where(F.col(PARTITION).isin(days) & ~in_range)
+    new = with_partition(rows.where(in_range), time_col, grain)
+    if parts:
+        kept = spark.read.parquet(path).where(_in_partitions(parts, grain) & ~in_range)
         merged = _cut(kept.unionByName(new))
     else:
         merged = _cut(new)
-    written = {r[0] for r in merged.select(PARTITION).distinct().collect()}
+    written = set(_starts(merged, grain))
     if written:
         if table_exists(spark, path):
-            _overwrite_partitions(merged, path, sort_cols)
+            _overwrite_partitions(merged, path, sort_cols, grain)
         else:
-            create_table(merged, path, time_col, sort_cols)
-    return drop_partitions(spark, path, [d for d in days if d not in written])
+            create_table(merged, path, time_col, sort_cols, grain)
+    return drop_partitions(spark, path, [s for s in parts if s not in written], grain)
 
 
 def apply_retention(spark: SparkSession, path: str, time_col: str, now, keep: dt.timedelta,
-                    sort_cols: list | None = None) -> list[dt.date]:
+                    sort_cols: list | None = None, grain: str = "day") -> list:
     """Keep rows with time_col >= now - keep.
 
     Wholly expired partitions are removed without being read; the boundary
@@ -179,19 +233,19 @@ def apply_retention(spark: SparkSession, path: str, time_col: str, now, keep: dt
     Rows are never altered.  Returns partitions left for the caller.
     """
     cutoff = as_utc(now) - keep
-    parts = list_partitions(spark, path)
-    expired = [d for d in parts if d < cutoff.date()]
+    length = _LENGTH[grain]
+    parts = list_partitions(spark, path, grain)
+    expired = [s for s in parts if s + length <= cutoff]
     leftover = []
-    boundary = cutoff.date()
-    if boundary in parts and cutoff != dt.datetime.combine(boundary, dt.time(), dt.timezone.utc):
-        kept = spark.read.parquet(path).where((F.col(PARTITION) == F.lit(boundary))
-                                              & (F.col(time_col) >= F.lit(cutoff)))
+    boundary = _floor(cutoff, grain)
+    if boundary in parts and cutoff != boundary:
+        kept = spark.read.parquet(path).where(_in_partitions([boundary], grain) & (F.col(time_col) >= F.lit(cutoff)))
         kept = _cut(kept)
         if kept.isEmpty():
-            leftover += drop_partitions(spark, path, [boundary])
+            leftover += drop_partitions(spark, path, [boundary], grain)
         else:
-            _overwrite_partitions(kept, path, sort_cols)
-    return drop_partitions(spark, path, expired) + leftover
+            _overwrite_partitions(kept, path, sort_cols, grain)
+    return drop_partitions(spark, path, expired, grain) + leftover
 
 
 def write_quarantine(rows: DataFrame, path: str, time_col: str | None = None) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.decode import encode_json, reject_reason
 from tickwise.operators import snapshot as S
 from tickwise.operators.indicators import volume_anomalies
-from tickwise.schemas import CANDLE_COLUMNS, CANDLE_KEY, TRADE_COLUMNS
+from tickwise.schemas import CANDLE_COLUMNS, CANDLE_GRAIN, CANDLE_KEY, TRADE_COLUMNS
 from tickwise.sinks import tables as TB
 from tickwise.sinks.jdbc import upsert_jdbc
 from tickwise.sinks.topic import publish
@@ -90,7 +90,7 @@ def enrich_batch(spark: SparkSession, table_path: str | None, topic_target, snap
                 upsert_jdbc(spark, batch, jdbc["url"], jdbc["table"], CANDLE_KEY, batch_id,
                             properties=jdbc.get("properties"), dialect=jdbc.get("dialect", "standard"))
             if table_path is not None:
-                TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT)
+                TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT, CANDLE_GRAIN)
             if topic_target is not None:
                 publish(encode_json(batch, CANDLE_COLUMNS, "symbol"), topic_target, topic, batch_id)
             if snapshot_path is not None:
@@ -224,7 +224,7 @@ def anomalies_batch(spark: SparkSession, table_path: str, anomalies_path: str,
             return
         batch = batch.select(*CANDLE_COLUMNS).persist()
         try:
-            TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT)
+            TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT, CANDLE_GRAIN)
             lo, hi = batch.select(F.min("window_start"), F.max("window_start")).first()
             symbols = batch.select("symbol").distinct()
             from_ts = lo - dt.timedelta(minutes=lookback_minutes + 1)

@@ -25,14 +25,14 @@ def exchange_frame_ingest(spark: SparkSession, root: str, now_ms=None, topic_tar
                           quarantine: str | None = None) -> DataFrame:
     """Trade frames -> keyed trade messages stamped with ``now_ms`` (default:
     the latest receive time).  Rejected trade frames go to a quarantine and
-    the messages are published keyed by symbol to the trade topic."""
+    the messages are published keyed by symbol to the trade topic.  Frames
+    are parsed once; both outputs read the parsed copy."""
     frames = src.exchange_frames(spark, root)
     now = _latest_ms(frames, "received_at") if now_ms is None else now_ms
     out = run_dir(spark, "frame_ingest")
-    TB.write_quarantine(FR.frame_rejects(frames).join(frames.select("conn_id", "seq", "received_at"),
-                                                      ["conn_id", "seq"]),
-                        quarantine or f"{out}/rejected_frames", "received_at")
-    messages = TB.materialize(FR.trade_messages_from_frames(frames, now), "frame_messages")
+    classified = TB.materialize(FR.classify_frames(frames), "classified_frames")
+    TB.write_quarantine(FR.rejects_of(classified), quarantine or f"{out}/rejected_frames", "received_at")
+    messages = FR.messages_of(FR.trades_of(classified, now))
     publish(messages, topic_target or f"{out}/raw_trades", "raw_trades")
     return messages
 
@@ -45,10 +45,10 @@ def exchange_frame_rejects(spark: SparkSession, root: str) -> DataFrame:
 def frame_to_candle_flow(spark: SparkSession, root: str, now_ms: int = 0, quarantine: str | None = None) -> DataFrame:
     """Frames -> trade messages -> 1-minute candles in one job, rejected frames quarantined."""
     frames = src.exchange_frames(spark, root)
-    TB.write_quarantine(FR.frame_rejects(frames).join(frames.select("conn_id", "seq", "received_at"),
-                                                      ["conn_id", "seq"]),
-                        quarantine or f"{run_dir(spark, 'frame_flow')}/rejected_frames", "received_at")
-    trades = FR.frame_trades(frames, now_ms).withColumn("event_ts", F.timestamp_millis("trade_time"))
+    classified = TB.materialize(FR.classify_frames(frames), "classified_frames")
+    TB.write_quarantine(FR.rejects_of(classified), quarantine or f"{run_dir(spark, 'frame_flow')}/rejected_frames",
+                        "received_at")
+    trades = FR.trades_of(classified, now_ms).withColumn("event_ts", F.timestamp_millis("trade_time"))
     return C.candles_from_trades(trades)
 
 

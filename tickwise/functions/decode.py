@@ -46,7 +46,17 @@ def decode_trades(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     valid = F.lit(True)
     for name in REQUIRED:
         valid = valid & F.col(name).isNotNull()
-    return decoded.withColumn("event_ts", F.timestamp_millis("trade_time")).withColumn("valid", valid)
+    return decoded.withColumn("event_ts", event_time("trade_time")).withColumn("valid", valid)
+
+
+# Epoch milliseconds that map to a timestamp (about +-290,000 years of microseconds).
+_MAX_MS = 9_000_000_000_000_000 // 1000
+
+
+def event_time(ms_col: str) -> Column:
+    """trade_time as a UTC timestamp; NULL for values no timestamp can hold."""
+    ms = F.col(ms_col)
+    return F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms))
 
 
 def reject_reason() -> Column:

@@ -32,7 +32,8 @@ def time_id_key(time_ms, trade_id) -> Column:
     """
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
     i = F.col(trade_id) if isinstance(trade_id, str) else trade_id
-    return t.cast(_D) * _shift() + (i.cast(_D) + _bias())
+    # a time beyond the packable range gives a NULL key instead of failing the job
+    return F.try_add(F.try_multiply(t.cast(_D), _shift()), i.cast(_D) + _bias())
 
 
 def micros_hash_key(ts, *tiebreak) -> Column:

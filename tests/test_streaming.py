@@ -108,3 +108,45 @@ def test_enricher_upsert_is_replay_safe_and_resumes(spark):
     J.enrich_batch(spark, table, None, None)(batch, 99)
     assert TB.read_table(spark, table).count() == 1
     assert os.path.isdir(f"{work}/topic")
+
+
+def test_final_candles_and_dedup_resume_from_checkpoints(spark):
+    work = tempfile.mkdtemp(prefix="stream-resume-")
+    first = [[_message(1, 10, 10), _message(2, 200, 11), _message(3, 320, 12)]]
+    src = _write_batches(spark, f"{work}/in", first)
+    q = J.run_final_candles(spark, src, f"{work}/c5", f"{work}/ck5")
+    q.awaitTermination()
+    d = J.run_trade_dedup(spark, src, f"{work}/dd", f"{work}/ckd")
+    d.awaitTermination()
+    # after the stop, a repeated delivery of trade 3 and later trades arrive
+    more = spark.createDataFrame([_message(3, 320, 12)[:5] + (None, 0), _message(4, 700, 13)[:5] + (None, 0),
+                                  _message(5, 1300, 14)[:5] + (None, 0)], MESSAGE_SCHEMA)
+    more.coalesce(1).write.parquet(f"{work}/in/part-0001")
+    q = J.run_final_candles(spark, src, f"{work}/c5", f"{work}/ck5")
+    q.awaitTermination()
+    d = J.run_trade_dedup(spark, src, f"{work}/dd", f"{work}/ckd")
+    d.awaitTermination()
+    windows = [(r.window_start.minute, r.trade_count) for r in spark.read.parquet(f"{work}/c5").collect()]
+    # windows 00:00 (trades 1, 2) and 00:05 (trade 3 twice) are final once the watermark
+    # (1300 s - 10 s) passes them; 00:10 (trade 4) too; 00:20 (trade 5) is still open
+    assert sorted(windows) == [(0, 2), (5, 2), (10, 1)]
+    ids = sorted(r.trade_id for r in spark.read.parquet(f"{work}/dd").collect())
+    assert ids == [1, 2, 3, 4, 5]
+
+
+def test_failed_sink_fails_the_batch_and_the_restart_replays_it(spark):
+    from pyspark.errors import StreamingQueryException
+    work = tempfile.mkdtemp(prefix="stream-fail-")
+    src = _write_batches(spark, f"{work}/in", [[_message(1, 5, 10), _message(2, 30, 11)]])
+    broken = {"url": "jdbc:derby:memory:tickwise_missing;create=true",
+              "table": "no_such_table", "properties": {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}}
+    qs = J.run_trade_enricher(spark, src, f"{work}/candles", f"{work}/ck", trigger="availableNow", jdbc=broken)
+    with pytest.raises(StreamingQueryException):
+        for q in qs:
+            q.awaitTermination()
+    assert not TB.table_exists(spark, f"{work}/candles")
+    qs = J.run_trade_enricher(spark, src, f"{work}/candles", f"{work}/ck", trigger="availableNow")
+    for q in qs:
+        q.awaitTermination()
+    rows = TB.read_table(spark, f"{work}/candles").collect()
+    assert len(rows) == 1 and rows[0].trade_count == 2

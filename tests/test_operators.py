@@ -266,3 +266,32 @@ def test_divergence_finds_last_trade_across_days(spark):
     assert got[("BTCUSDT", T0_MS + day + 20_000)] == (11.0, (22.0 / 11.0 - 1) * 100)
     assert got[("BTCUSDT", T0_MS + day + 61_000)] == (30.0, (33.0 / 30.0 - 1) * 100)
     assert got[("BTCUSDT", T0_MS - 5)] == (None, None) and got[("ETHUSDT", T0_MS + day)] == (None, None)
+
+
+def test_open_close_exact_for_any_trade_id(spark):
+    import random
+    from collections import defaultdict
+    rnd = random.Random(1)
+    rows, trades = [], []
+    for n in range(600):
+        # ids that fit the fast key, ids around its limit, negative and very large ids
+        tid = rnd.choice([rnd.randint(0, 50), rnd.randint(2**47 - 3, 2**47 + 3), -rnd.randint(1, 5),
+                          2**62 + rnd.randint(0, 9)])
+        ms = rnd.choice([0, 1, 59_999, 30_000]) + 60_000 * rnd.randint(0, 9)
+        price = float(rnd.randint(1, 99))
+        trades.append((T0_MS + ms, tid, price))
+        body = {"symbol": "X", "trade_id": tid, "price": price, "quantity": 1, "trade_time": T0_MS + ms}
+        rows.append((b"X", json.dumps(body).encode(), "t", 0, n, T0, 0))
+    got = {r.window_start: (r.open_price, r.close_price)
+           for r in C.candles_from_trades(decode_trades(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+                                          .where("valid")).collect()}
+    groups = defaultdict(list)
+    for t, i, p in trades:
+        groups[t - t % 60_000].append((t, i, p))
+    assert len(got) == len(groups) == 10
+    for w, rs in groups.items():
+        rs.sort(key=lambda r: (r[0], r[1]))
+        first = {p for t, i, p in rs if (t, i) == rs[0][:2]}
+        last = {p for t, i, p in rs if (t, i) == rs[-1][:2]}
+        o, c = got[dt.datetime.fromtimestamp(w / 1000, dt.timezone.utc).replace(tzinfo=None)]
+        assert o in first and c in last

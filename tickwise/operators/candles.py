@@ -1,8 +1,9 @@
 """OHLCV + VWAP candles from trades, and rollups of stored candles.
 
 All aggregates are hash aggregates with map-side partial results: open and
-close use ``min_by``/``max_by`` over a packed (trade_time, trade_id) key, so a
-symbol holding a large share of trades is combined before the shuffle.  The
+close use ``min_by``/``max_by`` over packed (trade_time, trade_id) keys -- a
+LONG key for ids that fit, an exact DECIMAL key for the rest -- so a symbol
+holding a large share of trades is combined before the shuffle.  The
 same functions serve batch DataFrames and streaming ones (the window is
 ``F.window`` over the event-time column, which a watermark can close).
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.ordering import time_id_key
+from tickwise.functions.ordering import pick, window_order_keys
 from tickwise.functions.timecols import floor_ts, parse_interval
 from tickwise.schemas import CANDLE_COLUMNS, ROLLUP_COLUMNS
 
@@ -26,25 +27,46 @@ def candles_from_trades(trades: DataFrame, width: str = "1 minute") -> DataFrame
     when volume is 0.  ``trades`` needs symbol, trade_id, price, quantity,
     trade_time and event_ts (decoded, valid trades).
     """
-    key = time_id_key("trade_time", "trade_id")
+    width_ms = width_millis(width)
+    fast, slow = window_order_keys("trade_time", "trade_id", width_ms)
     agg = trades.groupBy(F.window("event_ts", width).alias("w"), "symbol").agg(
-        F.min_by("price", key).alias("open_price"),
+        F.min_by("price", fast).alias("_open_f"), F.min(fast).alias("_open_fk"),
+        F.min_by("price", slow).alias("_open_s"), F.min(slow).alias("_open_sk"),
+        F.max_by("price", fast).alias("_close_f"), F.max(fast).alias("_close_fk"),
+        F.max_by("price", slow).alias("_close_s"), F.max(slow).alias("_close_sk"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        F.max_by("price", key).alias("close_price"),
         F.sum("quantity").alias("volume"),
         F.count(F.lit(1)).alias("trade_count"),
         F.sum(F.col("price") * F.col("quantity")).alias("_notional"),
     )
+    start_ms = F.unix_millis(F.col("w.start"))
     return agg.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
-        "symbol", "open_price", "high_price", "low_price", "close_price", "volume",
-        "trade_count",
+        "symbol",
+        pick(F.col("_open_f"), F.col("_open_fk"), F.col("_open_s"), F.col("_open_sk"), start_ms, width_ms)
+        .alias("open_price"),
+        "high_price", "low_price",
+        pick(F.col("_close_f"), F.col("_close_fk"), F.col("_close_s"), F.col("_close_sk"), start_ms, width_ms,
+             latest=True).alias("close_price"),
+        "volume", "trade_count",
         F.try_divide(F.col("_notional"), F.col("volume")).alias("vwap"),
     )
 
 
+_UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+
+
+def width_millis(width: str) -> int:
+    """'1 minute', '5 minutes', '30 seconds', ... in milliseconds."""
+    amount, unit = width.split()
+    unit = unit.lower().rstrip("s")
+    if unit not in _UNIT_MS:
+        raise ValueError(f"unsupported window width {width!r}")
+    return int(amount) * _UNIT_MS[unit]
+
+
 def _vwap_parts():
     both = F.col("vwap").isNotNull() & F.col("volume").isNotNull()
     return (F.when(both, F.col("vwap") * F.col("volume")), F.when(both, F.col("volume")))

@@ -36,10 +36,6 @@ def ts_from_ms(ms) -> Column:
     return F.timestamp_millis(col(ms))
 
 
-def ms_of(ts) -> Column:
-    """Timestamp to epoch milliseconds."""
-    return F.unix_millis(col(ts))
-
 
 def floor_ts(ts, width_seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_seconds`` holding ``ts``."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.ordering import pick, window_order_keys
 from tickwise.functions.timecols import floor_ts, parse_interval
-from tickwise.schemas import CANDLE_COLUMNS, ROLLUP_COLUMNS
+from tickwise.schemas import ROLLUP_COLUMNS
 
 
 def candles_from_trades(trades: DataFrame, width: str = "1 minute") -> DataFrame:
@@ -158,7 +158,3 @@ def multi_interval_candles(candles: DataFrame, intervals: list[str] | None = Non
         .withColumn("bucket", F.col("_t.b")).drop("_t")
     merged = merge_states(exploded, ["interval", "bucket", "symbol"])
     return _finish(merged, "interval")
-
-
-def candle_columns(df: DataFrame) -> DataFrame:
-    return df.select(*CANDLE_COLUMNS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.decode import reject_reason
 from tickwise.functions.timecols import MINUTE_MS, floor_ms, hour_of_ms, ts_from_ms, utc_date
 from tickwise.schemas import LEDGER_COLUMNS, TRADE_COLUMNS
 from tickwise.sinks.tables import materialize
@@ -27,10 +26,6 @@ def ledger_rows(trades: DataFrame, now=None) -> DataFrame:
     ).withColumn("date", utc_date("time")).select(*LEDGER_COLUMNS, "date")
 
 
-def trade_rejects(decoded: DataFrame) -> DataFrame:
-    """Messages that break the stored trade's NOT NULL rules, with the first reason."""
-    return decoded.where(~F.col("valid")).select("topic", "partition", "offset", reject_reason().alias("reason"))
-
 
 def duplicate_deliveries(trades: DataFrame) -> DataFrame:
     """Trades delivered in two or more messages, with copy count and arrival span.

@@ -41,23 +41,41 @@ def whole_word_tags(posts: DataFrame, catalog: DataFrame, since=None) -> DataFra
         F.col("id").alias("post_id"), "symbols")
 
 
+def version_order() -> Column:
+    """Order of a post's versions: fetched_at, then score, then num_comments;
+    remaining ties go to created_utc, upvote_ratio and a digest of the text
+    fields, so the chosen version never depends on input order."""
+    digest = F.md5(F.concat_ws("\u0001", "subreddit", "title", F.coalesce("selftext", F.lit("\u0002")), "url"))
+    return F.struct("fetched_at", "score", "num_comments", "created_utc", "upvote_ratio", digest.alias("d"))
+
+
 def latest_versions(posts: DataFrame) -> DataFrame:
     """Latest version of each post id (greatest fetched_at, then score, then
     num_comments) with the number of versions delivered."""
     row = F.struct(*POST_COLUMNS)
-    order = F.struct("fetched_at", "score", "num_comments")
+    order = version_order()
     return (posts.groupBy("id").agg(F.max_by(row, order).alias("r"), F.count(F.lit(1)).alias("versions"))
             .select("r.*", "versions"))
 
 
 def mentions_hourly(posts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per symbol and UTC hour of created_utc: distinct posts, total score and
-    total comments, over the latest version of each tracked post (ids are
-    unique after that, so a plain count counts distinct posts)."""
-    latest = latest_versions(posts)
-    tagged = tagged_posts(latest, catalog)
+    """Per symbol and UTC hour of created_utc: posts, total score and total
+    comments, over the latest version of each tracked post.
+
+    Every delivered version is tagged where it is read, and only narrow
+    rows (no text) are shuffled to pick each id's latest version; ids are
+    unique after that, so a plain count counts distinct posts.
+    """
+    dictionary = keyword_dictionary(catalog)
+    narrow = posts.select(
+        "id", "score", "num_comments", "created_utc", version_order().alias("_order"),
+        tracked_community().alias("tracked"),
+        F.array_sort(tag_symbols(post_text(), dictionary)).alias("symbols"))
+    row = F.struct("tracked", "symbols", "score", "num_comments", "created_utc")
+    latest = narrow.groupBy("id").agg(F.max_by(row, "_order").alias("r")).select("id", "r.*")
+    tagged = latest.where(F.col("tracked") & (F.size("symbols") > 0))
     hour = F.timestamp_seconds(F.floor(F.col("created_utc") / 3600) * 3600)
-    per = tagged.select(F.explode("symbols").alias("symbol"), hour.alias("hour"), "id", "score", "num_comments")
+    per = tagged.select(F.explode("symbols").alias("symbol"), hour.alias("hour"), "score", "num_comments")
     return per.groupBy("symbol", "hour").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("score").alias("total_score"),
         F.sum("num_comments").alias("total_comments"))

@@ -133,7 +133,11 @@ LATEST_POSTS_SQL = """
 SELECT id, subreddit, title, selftext, score, upvote_ratio, num_comments, url, created_utc, fetched_at,
        count(*) OVER (PARTITION BY id) AS versions
 FROM forum_posts
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, score DESC, num_comments DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id
+    ORDER BY fetched_at DESC NULLS LAST, score DESC NULLS LAST, num_comments DESC NULLS LAST,
+             created_utc DESC NULLS LAST, upvote_ratio DESC NULLS LAST,
+             md5(concat_ws(chr(1), subreddit, title, coalesce(selftext, chr(2)), url)) DESC NULLS LAST) = 1
 """
 
 MENTIONS_HOURLY_SQL = "WITH latest AS (" + LATEST_POSTS_SQL + "), " + _POSTS_CTE.format(

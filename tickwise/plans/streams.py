@@ -9,6 +9,7 @@ a live topic the same functions run with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.schemas import CANDLE_COLUMNS, CANDLE_GRAIN, TRADE_COLUMNS
 from tickwise.session import run_dir
@@ -102,13 +103,19 @@ def stream_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def late_drop_counts(spark: SparkSession, source: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Run the 1-minute candle stream over a topic folder, one file per
-    micro-batch, and report per batch the input rows and the rows the
-    watermark dropped because their window had closed."""
+    micro-batch, and report per batch: input trade rows, the trade rows the
+    watermark drops because their window had closed, and Spark's own count
+    of rows dropped at the stateful operator (which sees partial aggregates,
+    one per window, symbol and task, rather than raw trades)."""
     # progress of every batch is read back from the query, so keep all of it
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
     q = J.run_candle_metrics(spark, source, f"{checkpoint}/state", max_files_per_trigger=max_files_per_trigger)
+    counter = J.run_late_row_count(spark, source, f"{checkpoint}/late_rows", f"{checkpoint}/late_state",
+                                   max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    rows = J.watermark_drops(q)
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_by_watermark long")
-
-
+    counter.awaitTermination()
+    state_rows = spark.createDataFrame(J.watermark_drops(q), "batch_id long, state_input_rows long, "
+                                                             "dropped_state_rows long")
+    rows = spark.read.parquet(f"{checkpoint}/late_rows").select(
+        F.col("batch").alias("batch_id"), "input_rows", F.col("late_trade_rows").alias("dropped_by_watermark"))
+    return rows.join(state_rows.select("batch_id", "dropped_state_rows"), "batch_id", "left").orderBy("batch_id")

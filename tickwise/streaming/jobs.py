@@ -204,6 +204,47 @@ def run_candle_metrics(spark: SparkSession, source, checkpoint: str, trigger="av
     return _trigger(w, trigger).start()
 
 
+def late_rows_batch(spark: SparkSession, state_path: str, delay_ms: int = 10_000, width_ms: int = 60_000):
+    """foreachBatch handler counting the trade rows of a micro-batch whose
+    window had already closed under the watermark (greatest trade time of
+    earlier batches minus ``delay_ms``), as the candle aggregate's watermark
+    rule drops them.
+
+    The running greatest trade time is kept per batch id under
+    ``state_path``, so a replayed batch reads the state before it and
+    rewrites its own entry.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if TB.table_exists(spark, state_path):
+            prior = spark.read.parquet(state_path).where(F.col("batch") < batch_id)
+            before = prior.select(F.max("max_trade_time")).first()[0]
+        wm = None if before is None else before - delay_ms
+        window_end = F.col("trade_time") - F.pmod("trade_time", F.lit(width_ms)) + F.lit(width_ms)
+        late = F.lit(False) if wm is None else window_end <= F.lit(wm)
+        row = batch.agg(F.count(F.lit(1)).alias("input_rows"),
+                        F.count(F.when(late, 1)).alias("late_trade_rows"),
+                        F.max("trade_time").alias("batch_max")).first()
+        seen = max(v for v in (before, row["batch_max"]) if v is not None) if (before is not None
+                                                                               or row["batch_max"] is not None) else None
+        out = spark.createDataFrame([(batch_id, row["input_rows"], row["late_trade_rows"], seen)],
+                                    "batch long, input_rows long, late_trade_rows long, max_trade_time long")
+        (out.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(state_path))
+
+    return handle
+
+
+def run_late_row_count(spark: SparkSession, source, state_path: str, checkpoint: str, trigger="availableNow",
+                       max_files_per_trigger: int | None = None):
+    """Stateless stream over valid trades counting, per micro-batch, the rows
+    the candle aggregate's watermark drops."""
+    trades = decoded_stream(spark, source, max_files_per_trigger).where("valid").select("trade_time")
+    w = trades.writeStream.foreachBatch(late_rows_batch(spark, state_path)).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger).start()
+
+
 def watermark_drops(query) -> list[tuple]:
     """(batch_id, input rows, rows dropped by the watermark) of every recorded batch."""
     out = []

@@ -226,8 +226,8 @@ def late_rows_batch(spark: SparkSession, state_path: str, delay_ms: int = 10_000
         row = batch.agg(F.count(F.lit(1)).alias("input_rows"),
                         F.count(F.when(late, 1)).alias("late_trade_rows"),
                         F.max("trade_time").alias("batch_max")).first()
-        seen = max(v for v in (before, row["batch_max"]) if v is not None) if (before is not None
-                                                                               or row["batch_max"] is not None) else None
+        known = [v for v in (before, row["batch_max"]) if v is not None]
+        seen = max(known) if known else None
         out = spark.createDataFrame([(batch_id, row["input_rows"], row["late_trade_rows"], seen)],
                                     "batch long, input_rows long, late_trade_rows long, max_trade_time long")
         (out.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -162,7 +162,7 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
     warm = rows.where((F.col("r") >= 1) & (F.col("r") <= period))
     ww = Window.partitionBy("symbol").orderBy("r").rowsBetween(Window.unboundedPreceding, 0)
     warm = warm.select(
-        "symbol", "window_start", "r",
+        "symbol", "window_start", "close_price", "r",
         ((n0 * F.coalesce(F.col("g0"), F.lit(0.0)) + F.sum("g").over(ww)) / F.col("r")).alias("wg"),
         ((n0 * F.coalesce(F.col("l0"), F.lit(0.0)) + F.sum("l").over(ww)) / F.col("r")).alias("wl"))
     seeds = warm.where(F.col("r") == period).select("symbol", F.col("wg").alias("seed_g"),
@@ -195,14 +195,17 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
 
     decay = F.exp(ln_a * F.col("_k"))
     rec = rec.join(carries, ["symbol", "_day"]).select(
-        "symbol", "window_start", "r",
+        "symbol", "window_start", "close_price", "r",
         (decay * (F.col("c_g") + F.col("_cg"))).alias("ag"),
         (decay * (F.col("c_l") + F.col("_cl"))).alias("al"))
 
-    smoothed = rec.unionByName(warm.select("symbol", "window_start", "r", F.col("wg").alias("ag"),
-                                           F.col("wl").alias("al")))
-    out = rows.select("symbol", "window_start", "close_price", "r").join(
-        smoothed.select("symbol", "window_start", "r", "ag", "al"), ["symbol", "window_start", "r"], "left")
+    # every row is in exactly one of: no change yet (r = 0), warm-up
+    # (1 <= r <= period) or recursion (r > base); a union needs no join
+    early = rows.where(F.col("r") == 0).select(
+        "symbol", "window_start", "close_price", "r", F.lit(None).cast("double").alias("ag"),
+        F.lit(None).cast("double").alias("al"))
+    out = early.unionByName(warm.select("symbol", "window_start", "close_price", "r", F.col("wg").alias("ag"),
+                                        F.col("wl").alias("al"))).unionByName(rec)
     total = F.col("ag") + F.col("al")
     rsi = (F.when(F.col("r") < period, F.lit(None).cast("double"))
            .when(total == 0, F.lit(50.0))

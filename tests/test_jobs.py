@@ -212,3 +212,12 @@ def test_hourly_upsert_rewrites_only_touched_hours(spark):
                               dt.timedelta(hours=1, minutes=10), grain="hour")
     assert left == [] and TB.list_partitions(spark, path, "hour") == [T0 + dt.timedelta(hours=h) for h in (1, 2)]
     assert min(r.window_start for r in TB.read_table(spark, path).collect()) == _naive(T0 + dt.timedelta(minutes=80))
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
+    from tickwise.__main__ import jobs, main
+    assert "minute_candles_from_trades" in jobs() and "build_ledger" not in jobs()
+    assert main(["--list"]) == 0 and "rsi_14" in capsys.readouterr().out
+    out = str(tmp_path / "candles")
+    assert main(["candle_rollup_5m", data_root("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0

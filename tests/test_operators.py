@@ -295,3 +295,15 @@ def test_open_close_exact_for_any_trade_id(spark):
         last = {p for t, i, p in rs if (t, i) == rs[-1][:2]}
         o, c = got[dt.datetime.fromtimestamp(w / 1000, dt.timezone.utc).replace(tzinfo=None)]
         assert o in first and c in last
+
+
+def test_replay_from_offsets(spark):
+    from tickwise.sources.topic import _kafka_offsets, from_offsets, stream_path
+    rows = [msg(i, i, 1.0, 1.0, offset=i)[:3] + (i % 3, i) + (T0, 0) for i in range(30)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = from_offsets(df, {0: 12, 1: 0, 2: 100}).select("partition", "offset").collect()
+    assert sorted((r.partition, r.offset) for r in got) == sorted(
+        [(0, o) for o in range(12, 30) if o % 3 == 0] + [(1, o) for o in range(30) if o % 3 == 1])
+    assert from_offsets(df, "latest").count() == 0 and from_offsets(df, "earliest").count() == 30
+    assert json.loads(_kafka_offsets("raw_trades", {0: 5, 1: 7})) == {"raw_trades": {"0": 5, "1": 7}}
+    assert stream_path("/data/x/trade_messages.parquet") == "/data/x/trade_messages.parque[t]"

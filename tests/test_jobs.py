@@ -221,3 +221,25 @@ def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
     out = str(tmp_path / "candles")
     assert main(["candle_rollup_5m", data_root("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_second_refresh_replaces_only_its_range(spark):
+    from tickwise.plans.candles import refresh_range, refresh_rollup
+    path = tempfile.mkdtemp(prefix="rollup-") + "/r"
+
+    def table(volume):
+        rows = [(T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(minutes=m + 1), "BTCUSDT", 1.0, 2.0, 0.5, 1.5,
+                 volume, 1, 1.0) for m in range(0, 240)]
+        return spark.createDataFrame(rows, CANDLE_SCHEMA)
+
+    now1 = T0 + dt.timedelta(hours=2, minutes=2)
+    refresh_rollup(spark, path, table(1.0), now1)
+    now2 = now1 + dt.timedelta(minutes=30)
+    refresh_rollup(spark, path, table(2.0), now2)
+    lo2, hi2 = refresh_range(now2)
+    got = {r.bucket: r.volume for r in TB.read_table(spark, path).collect()}
+    lo1, hi1 = refresh_range(now1)
+    for b, v in got.items():
+        aware = b.replace(tzinfo=dt.timezone.utc)
+        assert v == (10.0 if lo2 <= aware < hi2 else 5.0), (b, v)
+    assert min(got) == _naive(lo1) and max(got) == _naive(hi2 - dt.timedelta(minutes=5))

@@ -81,7 +81,7 @@ def forum_post_ingest(spark: SparkSession, root: str, since: float = 0, now_ms=N
     records = TB.materialize(records, "post_records")
     cols = [c for c in records.columns if c != "symbol"]
     publish(encode_json(records, ["symbol", *cols], "symbol"),
-            topic_target or f"{run_dir(spark, 'post_ingest')}/reddit_posts", "reddit_posts")
+            topic_target or f"{run_dir(spark, 'post_ingest')}/forum_posts", "forum_posts")
     return records
 
 

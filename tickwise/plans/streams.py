@@ -21,6 +21,10 @@ from tickwise.streaming import jobs as J
 CANDLE_SORT = ["symbol", "window_start"]
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _await(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
@@ -38,10 +42,11 @@ def trade_enricher_stream(spark: SparkSession, root: str) -> DataFrame:
     the latest snapshot; returns the candle table afterwards."""
     out = run_dir(spark, "trade_enricher")
     table = _stored_candle_table(spark, root, f"{out}/minute_candles")
-    queries = J.run_trade_enricher(
-        spark, table_path(root, "trade_messages"), table, f"{out}/checkpoints",
-        topic_target=f"{out}/enriched_trades", snapshot_path=f"{out}/latest_candles",
-        quarantine_path=f"{out}/rejected_trades", trigger="availableNow")
+    with J.state_partitions(spark, _parallelism(spark)):
+        queries = J.run_trade_enricher(
+            spark, table_path(root, "trade_messages"), table, f"{out}/checkpoints",
+            topic_target=f"{out}/enriched_trades", snapshot_path=f"{out}/latest_candles",
+            quarantine_path=f"{out}/rejected_trades", trigger="availableNow")
     _await(queries)
     return TB.read_table(spark, table).select(*CANDLE_COLUMNS)
 
@@ -49,7 +54,9 @@ def trade_enricher_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_five_minute_candles(spark: SparkSession, root: str) -> DataFrame:
     """Final 5-minute candles, each emitted once its window closed under the watermark."""
     out = run_dir(spark, "five_minute_stream")
-    _await(J.run_final_candles(spark, table_path(root, "trade_messages"), f"{out}/candles", f"{out}/checkpoint"))
+    with J.state_partitions(spark, _parallelism(spark)):
+        q = J.run_final_candles(spark, table_path(root, "trade_messages"), f"{out}/candles", f"{out}/checkpoint")
+    _await(q)
     return spark.read.schema(src.minute_candles(spark, root).select(*CANDLE_COLUMNS).schema).parquet(
         f"{out}/candles").select(*CANDLE_COLUMNS)
 
@@ -57,31 +64,39 @@ def stream_five_minute_candles(spark: SparkSession, root: str) -> DataFrame:
 def stream_trade_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each valid (symbol, trade_id) once, deduplicated in the stream."""
     out = run_dir(spark, "trade_dedup_stream")
-    _await(J.run_trade_dedup(spark, table_path(root, "trade_messages"), f"{out}/trades", f"{out}/checkpoint"))
+    with J.state_partitions(spark, _parallelism(spark)):
+        q = J.run_trade_dedup(spark, table_path(root, "trade_messages"), f"{out}/trades", f"{out}/checkpoint")
+    _await(q)
     return spark.read.parquet(f"{out}/trades").select(*TRADE_COLUMNS)
 
 
 def stream_candle_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Every candle revision emitted by the update-mode aggregate, with its batch id."""
     out = run_dir(spark, "candle_revisions")
-    _await(J.run_candle_revisions(spark, table_path(root, "trade_messages"), f"{out}/revisions",
-                                  f"{out}/checkpoint"))
+    with J.state_partitions(spark, _parallelism(spark)):
+        q = J.run_candle_revisions(spark, table_path(root, "trade_messages"), f"{out}/revisions",
+                                   f"{out}/checkpoint")
+    _await(q)
     return spark.read.parquet(f"{out}/revisions").select("batch", *CANDLE_COLUMNS)
 
 
 def candle_change_feed(spark: SparkSession, root: str, topic: str = "enriched_trades") -> DataFrame:
     """Candle revisions published as keyed JSON messages to the change topic."""
     out = run_dir(spark, "candle_change_feed")
-    _await(J.run_candle_revisions(spark, table_path(root, "trade_messages"), f"{out}/{topic}",
-                                  f"{out}/checkpoint", topic=topic))
+    with J.state_partitions(spark, _parallelism(spark)):
+        q = J.run_candle_revisions(spark, table_path(root, "trade_messages"), f"{out}/{topic}",
+                                   f"{out}/checkpoint", topic=topic)
+    _await(q)
     return spark.read.parquet(f"{out}/{topic}").select("key", "value", "topic", "batch")
 
 
 def api_live_feed(spark: SparkSession, root: str, symbol: str = "BTCUSDT") -> DataFrame:
     """Live candle revisions of one symbol; returns the last revision per minute."""
     out = run_dir(spark, "live_feed")
-    _await(J.run_candle_revisions(spark, table_path(root, "trade_messages"), f"{out}/feed",
-                                  f"{out}/checkpoint", symbol=symbol))
+    with J.state_partitions(spark, _parallelism(spark)):
+        q = J.run_candle_revisions(spark, table_path(root, "trade_messages"), f"{out}/feed",
+                                   f"{out}/checkpoint", symbol=symbol)
+    _await(q)
     if not TB.table_exists(spark, f"{out}/feed"):
         return spark.createDataFrame([], src.minute_candles(spark, root).select(*CANDLE_COLUMNS).schema)
     return J.last_revisions(spark.read.parquet(f"{out}/feed"))
@@ -92,8 +107,10 @@ def stream_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     the touched candles appended to the anomalies table; returns it."""
     out = run_dir(spark, "stream_anomalies")
     table = _stored_candle_table(spark, root, f"{out}/minute_candles")
-    _await(J.run_stream_anomalies(spark, table_path(root, "trade_messages"), table, f"{out}/anomalies",
-                                  f"{out}/checkpoint"))
+    with J.state_partitions(spark, _parallelism(spark)):
+        q = J.run_stream_anomalies(spark, table_path(root, "trade_messages"), table, f"{out}/anomalies",
+                                   f"{out}/checkpoint")
+    _await(q)
     if not TB.table_exists(spark, f"{out}/anomalies"):
         return spark.createDataFrame([], "detected_at timestamp, symbol string, anomaly_score double, "
                                          "close_price double, volume double")
@@ -109,7 +126,8 @@ def late_drop_counts(spark: SparkSession, source: str, checkpoint: str, max_file
     one per window, symbol and task, rather than raw trades)."""
     # progress of every batch is read back from the query, so keep all of it
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
-    q = J.run_candle_metrics(spark, source, f"{checkpoint}/state", max_files_per_trigger=max_files_per_trigger)
+    with J.state_partitions(spark, _parallelism(spark)):
+        q = J.run_candle_metrics(spark, source, f"{checkpoint}/state", max_files_per_trigger=max_files_per_trigger)
     counter = J.run_late_row_count(spark, source, f"{checkpoint}/late_rows", f"{checkpoint}/late_state",
                                    max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()

@@ -9,6 +9,7 @@ restart neither loses nor double counts.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from collections.abc import Callable
 
@@ -27,6 +28,27 @@ from tickwise.streaming.trades import WATERMARK_DELAY, candle_stream, decoded_st
 CANDLE_SORT = ["symbol", "window_start"]
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start streaming queries with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions (the session's
+    shuffle partitions) when it first starts, and keeps it in its
+    checkpoint; adaptive execution does not coalesce them.  The session
+    setting is restored once the queries have started.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer, trigger):
     if trigger == "availableNow":
         return writer.trigger(availableNow=True)

@@ -38,9 +38,13 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
         "symbol", F.floor(F.unix_micros("window_start") / F.lit(MINUTE_US)).cast("long").alias("m")).distinct()
     minutes = minutes.withColumn("day", F.floor(F.col("m") / DAY_MINUTES).cast("long"))
     w = Window.partitionBy("symbol", "day").orderBy("m")
-    inside = minutes.withColumn("nxt", F.lead("m").over(w)).where(F.col("nxt") - F.col("m") > 1) \
+    whole_day = Window.partitionBy("symbol", "day")
+    # one shuffle by (symbol, day) serves both kinds of gap
+    scanned = minutes.select("symbol", "day", "m", F.lead("m").over(w).alias("nxt"),
+                             F.min("m").over(whole_day).alias("first"), F.max("m").over(whole_day).alias("last"))
+    inside = scanned.where(F.col("nxt") - F.col("m") > 1) \
         .select("symbol", (F.col("m") + 1).alias("gs"), F.col("nxt").alias("ge"))
-    days = minutes.groupBy("symbol", "day").agg(F.min("m").alias("first"), F.max("m").alias("last"))
+    days = scanned.where(F.col("m") == F.col("first")).select("symbol", "day", "first", "last")
     dw = Window.partitionBy("symbol").orderBy("day")
     across = days.withColumn("nxt", F.lead("first").over(dw)).where(F.col("nxt") - F.col("last") > 1) \
         .select("symbol", (F.col("last") + 1).alias("gs"), F.col("nxt").alias("ge"))

@@ -307,3 +307,17 @@ def test_replay_from_offsets(spark):
     assert from_offsets(df, "latest").count() == 0 and from_offsets(df, "earliest").count() == 30
     assert json.loads(_kafka_offsets("raw_trades", {0: 5, 1: 7})) == {"raw_trades": {"0": 5, "1": 7}}
     assert stream_path("/data/x/trade_messages.parquet") == "/data/x/trade_messages.parque[t]"
+
+
+def test_gaps_across_days_match_brute_force(spark):
+    from tickwise.operators.quality import candle_gaps
+    minutes = sorted({1430, 1435, 1436, 1439, 1440, 1441, 2880 + 10, 2880 + 11, 4000, 4001, 4003})
+    rows = [candle(m) for m in minutes] + [candle(5, symbol="ETHUSDT"), candle(6, symbol="ETHUSDT")]
+    got = sorted((r.symbol, r.gap_start, r.gap_end, r.missing_minutes)
+                 for r in candle_gaps(spark.createDataFrame(rows, CANDLE_SCHEMA)).collect())
+    want = []
+    for a, b in zip(minutes, minutes[1:]):
+        if b - a > 1:
+            want.append(("BTCUSDT", (T0 + dt.timedelta(minutes=a + 1)).replace(tzinfo=None),
+                         (T0 + dt.timedelta(minutes=b)).replace(tzinfo=None), b - a - 1))
+    assert got == sorted(want)

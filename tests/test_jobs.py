@@ -243,3 +243,11 @@ def test_second_refresh_replaces_only_its_range(spark):
         aware = b.replace(tzinfo=dt.timezone.utc)
         assert v == (10.0 if lo2 <= aware < hi2 else 5.0), (b, v)
     assert min(got) == _naive(lo1) and max(got) == _naive(hi2 - dt.timedelta(minutes=5))
+
+
+def test_anomaly_rerun_replaces_rather_than_adds(spark):
+    path = tempfile.mkdtemp(prefix="anom-") + "/a"
+    first = indicators.anomaly_detector_job(spark, data_root("sf0.01"), path).count()
+    second = indicators.anomaly_detector_job(spark, data_root("sf0.01"), path)
+    assert first > 0 and second.count() == first
+    assert second.select("detected_at", "symbol").distinct().count() == first

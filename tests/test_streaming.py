@@ -150,3 +150,29 @@ def test_failed_sink_fails_the_batch_and_the_restart_replays_it(spark):
         q.awaitTermination()
     rows = TB.read_table(spark, f"{work}/candles").collect()
     assert len(rows) == 1 and rows[0].trade_count == 2
+
+
+def test_live_feed_delivers_each_batch_of_one_symbol(spark):
+    work = tempfile.mkdtemp(prefix="stream-feed-")
+    batches = [[_message(1, 5, 10), _message(2, 6, 20, symbol="ETHUSDT")], [_message(3, 7, 11)]]
+    src = _write_batches(spark, f"{work}/in", batches)
+    seen = []
+
+    def subscriber(rows, batch_id):
+        seen.append((batch_id, [(r.symbol, r.close_price, r.trade_count) for r in rows.collect()]))
+
+    q = J.run_candle_revisions(spark, src, f"{work}/feed", f"{work}/ck", symbol="BTCUSDT",
+                               max_files_per_trigger=1, deliver=subscriber)
+    q.awaitTermination()
+    assert seen == [(0, [("BTCUSDT", 10.0, 1)]), (1, [("BTCUSDT", 11.0, 2)])]
+
+
+def test_file_topic_stream_starts_at_offsets(spark):
+    from tickwise.sources.topic import read_topic_stream
+    work = tempfile.mkdtemp(prefix="stream-offsets-")
+    src = _write_batches(spark, f"{work}/in", [[_message(i, i, 1.0) for i in range(1, 9)]])
+    stream = read_topic_stream(spark, src, starting={0: 5})
+    q = stream.writeStream.format("parquet").option("path", f"{work}/out") \
+        .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(f"{work}/out").collect()) == [5, 6, 7, 8]

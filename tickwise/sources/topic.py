@@ -68,7 +68,11 @@ def from_offsets(messages: DataFrame, starting="earliest") -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, source, starting: str = "earliest",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic (Kafka, or Parquet files of message records)."""
+    """Streaming read of a topic (Kafka, or Parquet files of message records).
+
+    ``starting`` is 'earliest', 'latest' (Kafka only) or a partition -> first
+    offset map, which file topics apply as a filter on each micro-batch.
+    """
     ensure_utc(spark)
     if _is_kafka(source):
         opts = {k: v for k, v in source.items() if k != "topic"}
@@ -78,4 +82,9 @@ def read_topic_stream(spark: SparkSession, source, starting: str = "earliest",
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(stream_path(source))
+    stream = reader.parquet(stream_path(source))
+    if isinstance(starting, dict):
+        return from_offsets(stream, starting)
+    if starting != "earliest":
+        raise ValueError("a file topic stream starts at 'earliest' or at a partition -> offset map")
+    return stream

@@ -176,17 +176,22 @@ def run_trade_dedup(spark: SparkSession, source, out_path: str, checkpoint: str,
     return _trigger(w, trigger).start()
 
 
-def revisions_batch(target, topic: str | None, symbol: str | None = None) -> Callable[[DataFrame, int], None]:
+def revisions_batch(target, topic: str | None, symbol: str | None = None,
+                    deliver: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler publishing every changed candle of the batch.
 
     With ``topic`` the revisions go out as keyed JSON messages; without it
     they are written as typed rows under their batch id (a revision log).
+    ``deliver``, if given, is also called with each non-empty batch of
+    revisions as it is produced (a subscriber such as a socket push).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*CANDLE_COLUMNS)
         if symbol is not None:
             rows = rows.where(F.col("symbol") == symbol)
+        if deliver is not None and not rows.isEmpty():
+            deliver(rows, batch_id)
         if topic is not None:
             publish(encode_json(rows, CANDLE_COLUMNS, "symbol"), target, topic, batch_id)
         else:
@@ -198,14 +203,15 @@ def revisions_batch(target, topic: str | None, symbol: str | None = None) -> Cal
 
 def run_candle_revisions(spark: SparkSession, source, target, checkpoint: str, topic: str | None = None,
                          symbol: str | None = None, trigger="availableNow",
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None,
+                         deliver: Callable[[DataFrame, int], None] | None = None):
     """Emit every changed 1-minute candle on each micro-batch (update mode),
     optionally for one symbol only (a live feed)."""
     trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger)
     if symbol is not None:
         trades = trades.where(F.col("symbol") == symbol)
     w = (candle_stream(trades).writeStream.outputMode("update")
-         .foreachBatch(revisions_batch(target, topic, symbol)).option("checkpointLocation", checkpoint))
+         .foreachBatch(revisions_batch(target, topic, symbol, deliver)).option("checkpointLocation", checkpoint))
     return _trigger(w, trigger).start()
 
 

@@ -321,3 +321,15 @@ def test_gaps_across_days_match_brute_force(spark):
             want.append(("BTCUSDT", (T0 + dt.timedelta(minutes=a + 1)).replace(tzinfo=None),
                          (T0 + dt.timedelta(minutes=b)).replace(tzinfo=None), b - a - 1))
     assert got == sorted(want)
+
+
+def test_text_fields_of_another_json_type_are_null(spark):
+    # made-up malformed values for the test
+    bad = [(b"X", b'{"symbol": 5, "trade_id": 1, "price": 1.5, "quantity": 1, "trade_time": 5}', "t", 0, 1, T0, 0),
+           (b"X", b'{"symbol": {"a": 1}, "trade_id": 2, "price": 1.5, "quantity": 1, "trade_time": 5}', "t", 0, 2,
+            T0, 0),
+           (b"X", b'{"symbol": "BTCUSDT", "trade_id": 3, "price": 1.5, "quantity": 1, "trade_time": 5}', "t", 0, 3,
+            T0, 0)]
+    d = decode_trades(spark.createDataFrame(bad, MESSAGE_SCHEMA))
+    got = {r.offset: (r.symbol, r.valid) for r in d.collect()}
+    assert got == {1: (None, False), 2: (None, False), 3: ("BTCUSDT", True)}

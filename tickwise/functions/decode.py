@@ -15,9 +15,20 @@ from pyspark.sql import types as T
 from tickwise.schemas import TRADE_COLUMNS, TRADE_FIELDS
 
 _CORRUPT = "_corrupt"
+# Text fields are parsed as VARIANT, so a JSON number or object given for them
+# is recognised (and gives NULL) instead of being turned into its text.
+_TEXT_FIELDS = {n for n, t in TRADE_FIELDS if isinstance(t, T.StringType)}
 _PARSE_SCHEMA = T.StructType(
-    [T.StructField(n, t) for n, t in TRADE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
+    [T.StructField(n, T.VariantType() if n in _TEXT_FIELDS else t) for n, t in TRADE_FIELDS]
+    + [T.StructField(_CORRUPT, T.StringType())]
 )
+
+
+def _field(name: str) -> Column:
+    value = F.col(f"_t.{name}")
+    if name in _TEXT_FIELDS:
+        return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+    return value
 REQUIRED = ["symbol", "trade_id", "price", "quantity", "trade_time"]
 
 
@@ -41,7 +52,7 @@ def decode_trades(messages: DataFrame, keep: list[str] | None = None) -> DataFra
         | F.when(F.col(f"_t.{_CORRUPT}").isNotNull(), F.json_object_keys("_text").isNull()).otherwise(F.lit(False))
     )
     staged = staged.select(*keep, "_t", malformed.alias("malformed"))
-    fields = [F.when(~F.col("malformed"), F.col(f"_t.{n}")).alias(n) for n in TRADE_COLUMNS]
+    fields = [F.when(~F.col("malformed"), _field(n)).alias(n) for n in TRADE_COLUMNS]
     decoded = staged.select(*keep, *fields, "malformed")
     valid = F.lit(True)
     for name in REQUIRED:

@@ -116,10 +116,15 @@ def test_reject_reasons(spark):
            (b"X", b'{"symbol": "A", "trade_id": 1, "price": "61.5", "quantity": 1, "trade_time": 5}',
             "raw_trades", 0, 3, T0, 0),
            (b"X", None, "raw_trades", 0, 4, T0, 0),
-           (b"X", b'{"trade_id": 1, "price": 1, "quantity": 1, "trade_time": 5}', "raw_trades", 0, 5, T0, 0)]
+           (b"X", b'{"trade_id": 1, "price": 1, "quantity": 1, "trade_time": 5}', "raw_trades", 0, 5, T0, 0),
+           (b"X", b'{"symbol": "A", "trade_id": 1, "price": 1, "quantity": 1, "trade_time": 5} x', "raw_trades", 0, 6,
+            T0, 0),
+           (b"X", b'{"symbol": "A", "trade_id": 1, "price": 1, "quantity": 1, "trade_time": 5} \n', "raw_trades", 0,
+            7, T0, 0)]
     d = decode_trades(spark.createDataFrame(bad, MESSAGE_SCHEMA))
     got = {r.offset: r.reason for r in d.select("offset", reject_reason().alias("reason")).collect()}
-    assert got == {1: "malformed", 2: "null_price", 3: "null_price", 4: "malformed", 5: "null_symbol"}
+    assert got == {1: "malformed", 2: "null_price", 3: "null_price", 4: "malformed", 5: "null_symbol",
+                   6: "malformed", 7: None}
 
 
 def test_keyword_tagging_modes(spark):

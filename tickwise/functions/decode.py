@@ -24,6 +24,17 @@ _PARSE_SCHEMA = T.StructType(
 )
 
 
+# JSON whitespace, which may follow a complete value.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def ends_with(text: Column, closer: str) -> Column:
+    """Whether ``text`` ends with ``closer`` once trailing JSON whitespace is
+    removed.  The JSON reader accepts text after a complete value; a complete
+    object or array always ends with its closing bracket."""
+    return F.coalesce(F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith(closer), F.lit(False))
+
+
 def _field(name: str) -> Column:
     value = F.col(f"_t.{name}")
     if name in _TEXT_FIELDS:
@@ -49,6 +60,7 @@ def decode_trades(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     malformed = (
         F.col("_text").isNull()
         | F.col("_t").isNull()
+        | ~ends_with(F.col("_text"), "}")
         | F.when(F.col(f"_t.{_CORRUPT}").isNotNull(), F.json_object_keys("_text").isNull()).otherwise(F.lit(False))
     )
     staged = staged.select(*keep, "_t", malformed.alias("malformed"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.decode import ends_with
 from tickwise.schemas import FRAME_REQUIRED_KEYS, TRADE_COLUMNS
 
 # Price and quantity text must be a plain decimal number.
@@ -19,7 +20,8 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     """Parse each frame once: conn_id, seq, received_at, the key map ``_m``,
     whether it is a trade frame, and the quarantine reason (NULL when usable
     or not a trade frame)."""
-    m = frames.withColumn("_m", F.from_json(F.col("frame"), "map<string,string>"))
+    m = frames.withColumn("_m", F.when(ends_with(F.col("frame"), "}"),
+                                       F.from_json(F.col("frame"), "map<string,string>")))
     is_trade = F.coalesce(F.col("_m")["e"] == F.lit("trade"), F.lit(False))
     missing = F.lit(False)
     for k in FRAME_REQUIRED_KEYS:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.functions.decode import ends_with
 from tickwise.functions.ordering import time_id_key
 from tickwise.sinks.tables import materialize
 from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSHOT_COLUMNS
@@ -15,7 +16,8 @@ from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSH
 def _elements(responses: DataFrame) -> DataFrame:
     """One row per array element of usable responses, with its 0-based index,
     its key list and its typed fields."""
-    arr = F.when(F.col("http_status") == 200, F.from_json(F.col("body"), "array<string>"))
+    arr = F.when((F.col("http_status") == 200) & ends_with(F.col("body"), "]"),
+                 F.from_json(F.col("body"), "array<string>"))
     rows = responses.withColumn("_arr", arr)
     el = rows.where(F.col("_arr").isNotNull()).select(
         "poll_id", "polled_at", F.posexplode("_arr").alias("element_index", "_el"))
@@ -36,7 +38,7 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     """poll_id, polled_at, element_index, reason: 'http_error' for non-200
     rows, 'unparsable' for 200 rows whose body is not a complete JSON array,
     'missing_key' per element lacking a required key."""
-    arr = F.from_json(F.col("body"), "array<string>")
+    arr = F.when(ends_with(F.col("body"), "]"), F.from_json(F.col("body"), "array<string>"))
     row_level = responses.select(
         "poll_id", "polled_at", F.lit(None).cast("int").alias("element_index"),
         F.when(F.col("http_status") != 200, F.lit("http_error"))
@@ -85,7 +87,8 @@ def snapshots(responses: DataFrame, catalog: DataFrame, top_n: int = 10) -> Data
     for coin_id, symbol in coins.items():
         pairs += [F.lit(coin_id), F.lit(symbol)]
     lookup = F.create_map(*pairs)
-    texts = F.when(F.col("http_status") == 200, F.from_json(F.col("body"), "array<string>"))
+    texts = F.when((F.col("http_status") == 200) & ends_with(F.col("body"), "]"),
+                   F.from_json(F.col("body"), "array<string>"))
     parsed = F.transform(texts, lambda e, i: F.struct(
         i.alias("i"), F.json_object_keys(e).alias("keys"), F.from_json(e, MARKET_ELEMENT_SCHEMA).alias("v")))
     required = F.array(*[F.lit(k) for k in MARKET_REQUIRED_KEYS])

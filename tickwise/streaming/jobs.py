@@ -243,11 +243,16 @@ def late_rows_batch(spark: SparkSession, state_path: str, delay_ms: int = 10_000
     rewrites its own entry.
     """
 
+    last = {"batch": None, "max": None}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = None
-        if TB.table_exists(spark, state_path):
-            prior = spark.read.parquet(state_path).where(F.col("batch") < batch_id)
-            before = prior.select(F.max("max_trade_time")).first()[0]
+        if last["batch"] is not None and last["batch"] == batch_id - 1:
+            before = last["max"]  # the previous batch of this run
+        else:  # first batch after a (re)start, or a replay: read the stored state
+            before = None
+            if TB.table_exists(spark, state_path):
+                prior = spark.read.parquet(state_path).where(F.col("batch") < batch_id)
+                before = prior.select(F.max("max_trade_time")).first()[0]
         wm = None if before is None else before - delay_ms
         window_end = F.col("trade_time") - F.pmod("trade_time", F.lit(width_ms)) + F.lit(width_ms)
         late = F.lit(False) if wm is None else window_end <= F.lit(wm)
@@ -260,6 +265,7 @@ def late_rows_batch(spark: SparkSession, state_path: str, delay_ms: int = 10_000
                                     "batch long, input_rows long, late_trade_rows long, max_trade_time long")
         (out.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(state_path))
+        last["batch"], last["max"] = batch_id, seen
 
     return handle
 

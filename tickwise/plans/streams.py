@@ -31,7 +31,7 @@ def _await(queries) -> None:
 
 
 def _stored_candle_table(spark: SparkSession, root: str, path: str) -> str:
-    """A copy of the stored candle table for this run, laid out by date."""
+    """A copy of the stored candle table for this run, partitioned by hour."""
     return TB.create_table(src.minute_candles(spark, root).select(*CANDLE_COLUMNS), path, "window_start", CANDLE_SORT,
                            CANDLE_GRAIN)
 

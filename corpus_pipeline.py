@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import exact_dedup, language, mixing, simhash
+from tickwise.llm import exact_dedup, language, mixing, pieces, simhash
 from tickwise.sinks.tables import materialize
 
 
@@ -33,11 +33,17 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return mixing.mixed_corpus(docs)
 
 
+def piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Encode the texts; a document that the mix repeats appears as often."""
+    return pieces.encode_documents(docs)
+
+
 STAGES = [
     ("language identification", known_language),
     ("exact deduplication", distinct_texts),
     ("near deduplication", distinct_fingerprints),
     ("source mixing", weighted_sources),
+    ("encoding", piece_ids),
 ]
 
 

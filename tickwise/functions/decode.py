@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.functions.timecols import ts_from_ms
 from tickwise.schemas import TRADE_COLUMNS, TRADE_FIELDS
 
 _CORRUPT = "_corrupt"
@@ -44,7 +45,8 @@ REQUIRED = ["symbol", "trade_id", "price", "quantity", "trade_time"]
 
 
 def _parsed(text: Column) -> Column:
-    return F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(text, _PARSE_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false"})
 
 
 def decode_trades(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -72,14 +74,9 @@ def decode_trades(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     return decoded.withColumn("event_ts", event_time("trade_time")).withColumn("valid", valid)
 
 
-# Epoch milliseconds that map to a timestamp (about +-290,000 years of microseconds).
-_MAX_MS = 9_000_000_000_000_000 // 1000
-
-
 def event_time(ms_col: str) -> Column:
     """trade_time as a UTC timestamp; NULL for values no timestamp can hold."""
-    ms = F.col(ms_col)
-    return F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms))
+    return ts_from_ms(ms_col)
 
 
 def reject_reason() -> Column:

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 # Communities whose posts are tracked (matched ignoring letter case).
 TRACKED_COMMUNITIES = ["CryptoCurrency", "Bitcoin", "Ethereum", "Solana"]
 
-# Largest keyword dictionary compiled into an expression.
-MAX_DICTIONARY_SYMBOLS = 5000
-
 
 def post_text() -> Column:
     """lower(title) + ' ' + lower(selftext), a NULL selftext read as empty."""
@@ -33,13 +30,11 @@ def keyword_dictionary(catalog: DataFrame) -> list[tuple[str, list[str]]]:
     """(symbol, keywords) pairs of the catalog, sorted by symbol.
 
     Only symbols with a non-empty keyword list take part.  The catalog is a
-    bounded dimension; a catalog beyond MAX_DICTIONARY_SYMBOLS is refused.
+    dimension of fixed size.
     """
     rows = (catalog.where(F.size("keywords") > 0)
             .select("symbol", "keywords").distinct()
-            .orderBy("symbol").limit(MAX_DICTIONARY_SYMBOLS + 1).collect())
-    if len(rows) > MAX_DICTIONARY_SYMBOLS:
-        raise ValueError("keyword dictionary is larger than MAX_DICTIONARY_SYMBOLS")
+            .orderBy("symbol").collect())
     merged: dict[str, list[str]] = {}
     for r in rows:
         merged.setdefault(r["symbol"], [])

@@ -25,6 +25,10 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Epoch milliseconds that map to a timestamp (about +-290,000 years of microseconds).
+_MAX_MS = 9_000_000_000_000_000 // 1000
+
+
 def floor_ms(ms, width_ms: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_ms`` holding epoch-ms ``ms``."""
     ms = col(ms)
@@ -32,9 +36,9 @@ def floor_ms(ms, width_ms: int) -> Column:
 
 
 def ts_from_ms(ms) -> Column:
-    """Epoch milliseconds to a timestamp with millisecond precision."""
-    return F.timestamp_millis(col(ms))
-
+    """Epoch milliseconds to a timestamp; NULL for values no timestamp can hold."""
+    ms = col(ms)
+    return F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms))
 
 
 def floor_ts(ts, width_seconds: int) -> Column:

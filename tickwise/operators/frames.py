@@ -62,7 +62,7 @@ def messages_of(trades: DataFrame) -> DataFrame:
     """Trade rows plus key (UTF-8 symbol) and value (UTF-8 JSON of the eight fields)."""
     return trades.select(*TRADE_COLUMNS,
                          F.encode(F.col("symbol"), "UTF-8").alias("key"),
-                         F.encode(F.to_json(F.struct(*TRADE_COLUMNS)), "UTF-8").alias("value"))
+                         F.encode(F.to_json(F.struct(*TRADE_COLUMNS), {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
 
 
 def frame_rejects(frames: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from tickwise.sinks.tables import materialize
 from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSHOT_COLUMNS
 
 
+# Quoted "NaN" and "Infinity" are text, not numbers.
+_NUMBERS = {"allowNonNumericNumbers": "false"}
+
+
 def _elements(responses: DataFrame) -> DataFrame:
     """One row per array element of usable responses, with its 0-based index,
     its key list and its typed fields."""
@@ -24,7 +28,7 @@ def _elements(responses: DataFrame) -> DataFrame:
     return el.select(
         "poll_id", "polled_at", F.col("element_index").cast("int").alias("element_index"),
         F.json_object_keys("_el").alias("_keys"),
-        F.from_json("_el", MARKET_ELEMENT_SCHEMA).alias("_v"))
+        F.from_json("_el", MARKET_ELEMENT_SCHEMA, _NUMBERS).alias("_v"))
 
 
 def _complete() -> Column:
@@ -48,16 +52,9 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     return row_level.unionByName(el)
 
 
-# Largest coin dictionary compiled into a lookup expression.
-MAX_COINS = 50_000
-
-
 def coin_dictionary(catalog: DataFrame) -> dict[str, str]:
     """coin_id -> symbol of the catalog's polled coins (a bounded dimension)."""
-    rows = (catalog.where(F.col("coin_id").isNotNull()).select("coin_id", "symbol").distinct()
-            .limit(MAX_COINS + 1).collect())
-    if len(rows) > MAX_COINS:
-        raise ValueError("coin dictionary is larger than MAX_COINS")
+    rows = (catalog.where(F.col("coin_id").isNotNull()).select("coin_id", "symbol").distinct().collect())
     return {r["coin_id"]: r["symbol"] for r in sorted(rows)}
 
 
@@ -90,7 +87,7 @@ def snapshots(responses: DataFrame, catalog: DataFrame, top_n: int = 10) -> Data
     texts = F.when((F.col("http_status") == 200) & ends_with(F.col("body"), "]"),
                    F.from_json(F.col("body"), "array<string>"))
     parsed = F.transform(texts, lambda e, i: F.struct(
-        i.alias("i"), F.json_object_keys(e).alias("keys"), F.from_json(e, MARKET_ELEMENT_SCHEMA).alias("v")))
+        i.alias("i"), F.json_object_keys(e).alias("keys"), F.from_json(e, MARKET_ELEMENT_SCHEMA, _NUMBERS).alias("v")))
     required = F.array(*[F.lit(k) for k in MARKET_REQUIRED_KEYS])
 
     def usable(x):

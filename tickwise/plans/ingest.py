@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.timecols import ts_from_ms
 from tickwise.functions.decode import encode_json
 from tickwise.operators import candles as C
 from tickwise.operators import frames as FR
@@ -48,7 +49,7 @@ def frame_to_candle_flow(spark: SparkSession, root: str, now_ms: int = 0, quaran
     classified = TB.materialize(FR.classify_frames(frames), "classified_frames")
     TB.write_quarantine(FR.rejects_of(classified), quarantine or f"{run_dir(spark, 'frame_flow')}/rejected_frames",
                         "received_at")
-    trades = FR.trades_of(classified, now_ms).withColumn("event_ts", F.timestamp_millis("trade_time"))
+    trades = FR.trades_of(classified, now_ms).withColumn("event_ts", ts_from_ms("trade_time"))
     return C.candles_from_trades(trades)
 
 

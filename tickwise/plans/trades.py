@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_trades, reject_reason, valid_trades
-from tickwise.functions.timecols import as_utc, ts_lit
+from tickwise.functions.timecols import as_utc, floor_ms, floor_ts, ts_lit
 from tickwise.operators import trades as T
 from tickwise.plans import defaults as D
 from tickwise.schemas import LEDGER_COLUMNS, TRADE_COLUMNS
@@ -135,3 +135,23 @@ def topic_replay_from_offsets(spark: SparkSession, root: str, starting="earliest
     """Messages of the trade topic from ``starting`` offsets ('earliest',
     'latest' or a partition -> offset map)."""
     return from_offsets(src.trade_messages(spark, root), starting)
+
+
+def stream_late_drop_count(spark: SparkSession, root: str, width_seconds: int = 30) -> DataFrame:
+    """batch_start, trades, watermark, dropped: trades the candle stream drops per micro-batch.
+
+    A micro-batch holds the messages of one interval of broker time.  Its
+    watermark is the greatest trade time of all earlier batches less 10 s; a
+    trade is dropped if its minute ended by then.  Trades are counted per batch
+    and minute, so only that small table is ordered in time.
+    """
+    trades = valid_trades(src.trade_messages(spark, root), keep=["timestamp"])
+    minutes = trades.groupBy(floor_ts("timestamp", width_seconds).alias("batch_start"),
+                             (floor_ms("trade_time", 60_000) + 60_000).alias("minute_end")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("trade_time").alias("newest"))
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    batches = minutes.groupBy("batch_start").agg(F.max("newest").alias("newest")).select(
+        "batch_start", (F.max("newest").over(earlier) - 10_000).alias("watermark"))
+    late = F.when(F.col("minute_end") <= F.col("watermark"), F.col("n")).otherwise(0)
+    return minutes.join(batches, "batch_start").groupBy("batch_start").agg(
+        F.sum("n").alias("trades"), F.first("watermark").alias("watermark"), F.sum(late).alias("dropped"))

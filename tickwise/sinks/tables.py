@@ -32,6 +32,7 @@ PARTITION = "date"
 HOUR = "hour"
 GRAINS = {"day": [PARTITION], "hour": [PARTITION, HOUR]}
 _LENGTH = {"day": dt.timedelta(days=1), "hour": dt.timedelta(hours=1)}
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _created_here: set[str] = set()
 
 
@@ -64,7 +65,8 @@ def _floor(t: dt.datetime, grain: str) -> dt.datetime:
 
 def _subdirs(fs, p, prefix):
     return [st.getPath() for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")]
+            if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")
+            and not st.getPath().getName().endswith(_NO_VALUE)]
 
 
 def list_partitions(spark: SparkSession, path: str, grain: str = "day") -> list[dt.datetime]:
@@ -138,6 +140,20 @@ def _starts(df: DataFrame, grain: str) -> list[dt.datetime]:
     return sorted(out)
 
 
+def leave_schema(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Give a partitioned table that was written from no rows a file without rows, so that it can be read."""
+    fs, p = _fs(df.sparkSession, path)
+    if not (fs.exists(p) and any(st.isDirectory() for st in fs.listStatus(p))):
+        none = df.sparkSession.createDataFrame([], df.drop(*columns).schema)
+        none.write.mode("overwrite").parquet("/".join([_norm(path), *[f"{c}={_NO_VALUE}" for c in columns]]))
+
+
+def rows_id(rows: DataFrame) -> int:
+    """A number that follows from the rows alone: equal for a replay, different for other rows."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")) % 2**62
+    return int(rows.agg(F.coalesce(total, F.lit(0)).cast("long")).first()[0])
+
+
 def create_table(df: DataFrame, path: str, time_col: str, sort_cols: list | None = None,
                  grain: str = "day") -> str:
     """Write ``df`` as a new table partitioned by the UTC time of ``time_col``.
@@ -150,6 +166,7 @@ def create_table(df: DataFrame, path: str, time_col: str, sort_cols: list | None
     out = with_partition(df, time_col, grain) if not set(cols) <= set(df.columns) else df
     out = out.sortWithinPartitions(*cols, *(sort_cols or []))
     out.write.mode("errorifexists").partitionBy(*cols).parquet(path)
+    leave_schema(out, path, cols)
     _created_here.add(_norm(path))
     return path
 
@@ -188,7 +205,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], ti
     """
     batch = with_partition(batch, time_col, grain)
     starts = _starts(batch, grain)
-    if not starts:
+    if not starts and table_exists(spark, path):
         return
     if table_exists(spark, path):
         existing = spark.read.parquet(path).where(_in_partitions(starts, grain))
@@ -233,6 +250,7 @@ def apply_retention(spark: SparkSession, path: str, time_col: str, now, keep: dt
     Rows are never altered.  Returns partitions left for the caller.
     """
     cutoff = as_utc(now) - keep
+    schema_rows = spark.read.parquet(path).limit(0)
     length = _LENGTH[grain]
     parts = list_partitions(spark, path, grain)
     expired = [s for s in parts if s + length <= cutoff]
@@ -245,15 +263,19 @@ def apply_retention(spark: SparkSession, path: str, time_col: str, now, keep: dt
             leftover += drop_partitions(spark, path, [boundary], grain)
         else:
             _overwrite_partitions(kept, path, sort_cols, grain)
-    return drop_partitions(spark, path, expired, grain) + leftover
+    leftover += drop_partitions(spark, path, expired, grain)
+    leave_schema(schema_rows, path, partition_columns(grain))
+    return leftover
 
 
 def write_quarantine(rows: DataFrame, path: str, time_col: str | None = None) -> None:
     """Write rejected rows (with their reason) to a quarantine table.
 
-    Partitions are replaced, so re-running a job over the same input does
-    not add copies.
+    Partitioned by date and by run, which follows from the rows: writing the
+    same rejects again replaces them, and other rejects are added.
     """
     out = with_partition(rows, time_col) if time_col else rows.withColumn(PARTITION, F.lit(None).cast("date"))
+    out = out.withColumn("run", F.lit(rows_id(rows)))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+     .partitionBy(PARTITION, "run").parquet(path))
+    leave_schema(out, path, [PARTITION, "run"])

@@ -197,6 +197,7 @@ def revisions_batch(target, topic: str | None, symbol: str | None = None,
         else:
             (rows.withColumn("batch", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
+            TB.leave_schema(rows.withColumn("batch", F.lit(batch_id)), target, ["batch"])
 
     return handle
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_trades
 from tickwise.operators.frames import messages_of
+from tickwise.operators.indicators import rsi
 from tickwise.plans import trades
 from tickwise.schemas import TRADE_COLUMNS
 from tickwise.sinks import tables as TB
@@ -77,3 +79,16 @@ def test_messages_keep_null_fields(spark):
                                 "symbol string, trade_id bigint, price double, quantity double, buyer_market_maker boolean, "
                                 "trade_time bigint, event_time bigint, ingestion_time bigint")
     assert set(json.loads(messages_of(row).first()["value"])) == set(TRADE_COLUMNS)
+
+
+def test_rsi_with_a_short_period_over_a_full_day(spark):
+    closes = [100 + (i * 7919 % 13) for i in range(1440)]
+    rows = [(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=i), "A", float(c)) for i, c in enumerate(closes)]
+    got = {r["window_start"]: r["rsi"] for r in rsi(spark.createDataFrame(rows, "window_start timestamp, symbol string, close_price double"), 2).collect()}
+    gain = loss = 0.0
+    want = []
+    for i, (a, b) in enumerate(zip(closes, closes[1:]), 1):
+        up, down = max(b - a, 0), max(a - b, 0)
+        gain, loss = (gain + up / 2, loss + down / 2) if i <= 2 else ((gain + up) / 2, (loss + down) / 2)
+        want.append(None if i < 2 else 100 * gain / (gain + loss))
+    assert [got[t] for t in sorted(got)] == [None, None, *[pytest.approx(w, rel=1e-9) for w in want[1:]]]

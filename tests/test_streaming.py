@@ -10,9 +10,10 @@ import tempfile
 import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck
+from tickwise.operators.indicators import volume_anomalies
 from tickwise.plans import streams, streams_sql
 from tickwise.plans.trades_sql import DECODED_TRADES_CTE
-from tickwise.schemas import MESSAGE_SCHEMA
+from tickwise.schemas import ANOMALY_COLUMNS, MESSAGE_SCHEMA
 from tickwise.sinks import tables as TB
 from tickwise.streaming import jobs as J
 
@@ -176,3 +177,29 @@ def test_file_topic_stream_starts_at_offsets(spark):
         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start()
     q.awaitTermination()
     assert sorted(r.offset for r in spark.read.parquet(f"{work}/out").collect()) == [5, 6, 7, 8]
+
+
+def test_stored_anomalies_follow_revised_candles(spark, tmp_path):
+    """Minute 15 stands out until a late trade raises minute 14, which then stands out itself."""
+    steady = [_message(i, 60 * i, 1.0, 9.0 + 2 * (i % 2)) for i in range(15)]
+    source = _write_batches(spark, f"{tmp_path}/in", [[*steady, _message(20, 905, 1.0, 14.0)], [_message(21, 899, 1.0, 40.0)]])
+    one = _write_batches(spark, f"{tmp_path}/first", [[*steady, _message(20, 905, 1.0, 14.0)]])
+    found = {}
+    for name, path in {"first": one, "both": source}.items():
+        table, anomalies = f"{tmp_path}/{name}_candles", f"{tmp_path}/{name}_anomalies"
+        J.run_stream_anomalies(spark, path, table, anomalies, f"{tmp_path}/{name}_state", max_files_per_trigger=1).awaitTermination()
+        found[name] = sorted(tuple(r) for r in TB.read_table(spark, anomalies).select(*ANOMALY_COLUMNS).collect())
+        assert found[name] == sorted(tuple(r) for r in volume_anomalies(TB.read_table(spark, table)).select(*ANOMALY_COLUMNS).collect())
+    assert [[r[4] for r in rows] for rows in found.values()] == [[14.0], [49.0]]
+
+
+def test_fresh_checkpoint_adds_to_the_topic_and_snapshot(spark, tmp_path):
+    """A second run numbers its batches from 0 again, here on later messages of the same partition."""
+    source = _write_batches(spark, f"{tmp_path}/in", [[_message(i, 60 * i, 1.0 + i) for i in range(6)]])
+    for run, start in enumerate(("earliest", {0: 4}, {0: 4})):
+        checkpoint = f"{tmp_path}/state{min(run, 1)}"  # the third run goes on from the second one's checkpoint
+        for q in J.run_trade_enricher(spark, source, None, checkpoint, topic_target=f"{tmp_path}/topic", snapshot_path=f"{tmp_path}/snap",
+                                      trigger="availableNow", starting=start):
+            q.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == 6 + 2
+    assert [r["close_price"] for r in J.read_snapshot(spark, f"{tmp_path}/snap").collect()] == [6.0]

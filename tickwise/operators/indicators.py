@@ -129,8 +129,11 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
     b = 1.0 / period
     ln_a = F.lit(math.log(a))
 
+    # Blocks are days, or shorter where a^-k of a day of minutes would leave the range of a double.
+    block_us = min(DAY_US, int(600 / -math.log(a)) * 60_000_000)
     rows = candles.where(F.col("close_price").isNotNull()).select(
-        "symbol", "window_start", "close_price", _day().alias("_day"))
+        "symbol", "window_start", "close_price",
+        F.floor(F.unix_micros("window_start") / F.lit(block_us)).cast("long").alias("_day"))
     st = state.select("symbol", F.col("changes").alias("n0"), F.col("avg_gain").alias("g0"),
                       F.col("avg_loss").alias("l0"), F.col("last_close").alias("close0"))
 

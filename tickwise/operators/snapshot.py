@@ -49,9 +49,13 @@ def apply_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.select(*CANDLE_COLUMNS, indicator_map().alias("indicator"), "updated_at")
 
 
-def indicator_snapshot(candles: DataFrame) -> DataFrame:
-    """Snapshot as served: per symbol the newest candle, updated_at = its window_end."""
-    latest = latest_per_symbol(candles)
+def indicator_snapshot(candles: DataFrame, now: Column, ttl_seconds: int = 120) -> DataFrame:
+    """Unexpired snapshot as served: per symbol the newest candle, updated_at = its window_end.
+
+    Only candles that ended within ``ttl_seconds`` before ``now`` are read:
+    where a symbol's newest candle is older, its entry has expired.
+    """
+    latest = latest_per_symbol(candles.where(F.col("window_end") > now - F.expr(f"INTERVAL {ttl_seconds} SECONDS")))
     return latest.select(*CANDLE_COLUMNS, F.col("window_end").alias("updated_at"))
 
 

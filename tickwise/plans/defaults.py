@@ -11,8 +11,12 @@ from tickwise.functions.timecols import as_utc
 
 
 def latest_candle_end(candles: DataFrame) -> Column:
-    """Greatest window_end of the candle table, as a lazy scalar subquery."""
-    return candles.select(F.max("window_end")).scalar()
+    """Greatest window_end of the candle table (NULL without candles).
+
+    It is fetched as a value, so that time bounds derived from it are pushed
+    down to the scan.
+    """
+    return F.timestamp_micros(F.lit(candles.select(F.unix_micros(F.max("window_end"))).first()[0]).cast("long"))
 
 
 def latest_candle_end_value(candles: DataFrame) -> dt.datetime:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,14 @@ def volume_zscore_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_anomalies(spark: SparkSession, candles: DataFrame, path: str, threshold: float = 3.0) -> None:
-    """Detect anomalies and write them, replacing the anomalies of every
-    detection date present, so a rerun does not add copies."""
+    """Detect anomalies and write them, replacing all stored anomalies of the
+    candles' time range: a rerun adds no copies, and anomalies of candles that
+    were corrected since then go."""
     a = I.volume_anomalies(candles, threshold)
-    if TB.table_exists(spark, path):
-        rows = TB.with_partition(a, "detected_at")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TB.PARTITION).parquet(path)
-    else:
+    lo, hi = candles.select(F.min("window_end"), F.max("window_end")).first()
+    if TB.table_exists(spark, path) and lo is not None:
+        TB.replace_range(spark, path, a, "detected_at", lo, hi + dt.timedelta(microseconds=1), ["symbol", "detected_at"])
+    elif not TB.table_exists(spark, path):
         TB.create_table(a, path, "detected_at", ["symbol", "detected_at"])
 
 

@@ -87,7 +87,7 @@ def indicator_api_get(spark: SparkSession, root: str, symbol: str = "btcusdt", n
     unsupported symbol, returns no row when the entry is missing or expired."""
     candles = src.minute_candles(spark, root)
     now = D.latest_candle_end(candles) if now is None else ts_lit(now)
-    snap = S.indicator_snapshot(candles)
+    snap = S.indicator_snapshot(candles, now, ttl_seconds)
     return S.indicator_lookup(snap, src.asset_catalog(spark, root), symbol, now, ttl_seconds)
 
 
@@ -95,7 +95,8 @@ def indicator_api_list(spark: SparkSession, root: str, now=None, ttl_seconds: in
     """Served symbols with an unexpired latest-indicator entry."""
     candles = src.minute_candles(spark, root)
     now = D.latest_candle_end(candles) if now is None else ts_lit(now)
-    return S.active_symbols(S.indicator_snapshot(candles), src.asset_catalog(spark, root), now, ttl_seconds)
+    snap = S.indicator_snapshot(candles, now, ttl_seconds)
+    return S.active_symbols(snap, src.asset_catalog(spark, root), now, ttl_seconds)
 
 
 def snapshot_trade_divergence(spark: SparkSession, root: str) -> DataFrame:

@@ -103,8 +103,8 @@ def api_live_feed(spark: SparkSession, root: str, symbol: str = "BTCUSDT") -> Da
 
 
 def stream_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming candles upserted into the stored table, with anomalies of
-    the touched candles appended to the anomalies table; returns it."""
+    """Streaming candles upserted into the stored table, with the anomalies of
+    all candles that they affect kept up to date; returns the anomalies table."""
     out = run_dir(spark, "stream_anomalies")
     table = _stored_candle_table(spark, root, f"{out}/minute_candles")
     with J.state_partitions(spark, _parallelism(spark)):

@@ -46,6 +46,7 @@ STREAM_ANOMALIES_SQL = "WITH " + DECODED_TRADES_CTE + MINUTE_CANDLES_CTE + """
                  RANGE BETWEEN 1800000000 PRECEDING AND 1 PRECEDING)
 )
 SELECT z.window_end AS detected_at, z.symbol, (z.volume - z.mean) / z.sd AS anomaly_score, z.close_price, z.volume
-FROM zs z SEMI JOIN candles c ON z.window_start = c.window_start AND z.symbol = c.symbol
+FROM zs z SEMI JOIN candles c
+  ON z.symbol = c.symbol AND z.window_start BETWEEN c.window_start AND c.window_start + INTERVAL 30 MINUTE
 WHERE z.n >= 10 AND z.sd > 0 AND (z.volume - z.mean) / z.sd > 3
 """

@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Messages and posts need much work per byte: small splits keep all cores busy.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.ui.enabled": "false",
 }
 

@@ -175,6 +175,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_range(spark: SparkSession, path: str, time_col: str, lo, hi, grain: str = "day") -> DataFrame:
+    """Rows with lo <= time_col <= hi, read from the partitions of that range alone."""
+    lo, hi = as_utc(lo), as_utc(hi)
+    parts = [s for s in list_partitions(spark, path, grain) if s <= hi and s + _LENGTH[grain] > lo]
+    rows = spark.read.parquet(path)
+    return rows.where((_in_partitions(parts, grain) if parts else F.lit(False)) & F.col(time_col).between(F.lit(lo), F.lit(hi)))
+
+
 def _overwrite_partitions(df: DataFrame, path: str, sort_cols: list | None, grain: str) -> None:
     cols = partition_columns(grain)
     out = df.sortWithinPartitions(*cols, *(sort_cols or []))
@@ -233,12 +241,13 @@ def replace_range(spark: SparkSession, path: str, rows: DataFrame, time_col: str
     else:
         merged = _cut(new)
     written = set(_starts(merged, grain))
-    if written:
-        if table_exists(spark, path):
-            _overwrite_partitions(merged, path, sort_cols, grain)
-        else:
-            create_table(merged, path, time_col, sort_cols, grain)
-    return drop_partitions(spark, path, [s for s in parts if s not in written], grain)
+    if not table_exists(spark, path):
+        create_table(merged, path, time_col, sort_cols, grain)
+    elif written:
+        _overwrite_partitions(merged, path, sort_cols, grain)
+    leftover = drop_partitions(spark, path, [s for s in parts if s not in written], grain)
+    leave_schema(merged, path, partition_columns(grain))
+    return leftover
 
 
 def apply_retention(spark: SparkSession, path: str, time_col: str, now, keep: dt.timedelta,

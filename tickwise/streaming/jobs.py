@@ -13,19 +13,22 @@ import contextlib
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import encode_json, reject_reason
+from tickwise.functions.timecols import as_utc
 from tickwise.operators import snapshot as S
 from tickwise.operators.indicators import volume_anomalies
-from tickwise.schemas import CANDLE_COLUMNS, CANDLE_GRAIN, CANDLE_KEY, TRADE_COLUMNS
+from tickwise.schemas import ANOMALY_COLUMNS, CANDLE_COLUMNS, CANDLE_GRAIN, CANDLE_KEY, TRADE_COLUMNS
 from tickwise.sinks import tables as TB
 from tickwise.sinks.jdbc import upsert_jdbc
 from tickwise.sinks.topic import publish
 from tickwise.streaming.trades import WATERMARK_DELAY, candle_stream, decoded_stream, trade_stream
 
 CANDLE_SORT = ["symbol", "window_start"]
+#: Snapshot versions kept for readers that started before the newest one was written.
+SNAPSHOT_VERSIONS = 20
 
 
 @contextlib.contextmanager
@@ -57,40 +60,53 @@ def _trigger(writer, trigger):
     return writer
 
 
-def _latest_version(spark: SparkSession, path: str) -> str | None:
+def _run_of(batch: DataFrame) -> str:
+    """Id of the streaming query that a micro-batch belongs to.
+
+    It is kept in the query's checkpoint: a restart goes on under the same id,
+    and a fresh checkpoint, whose batches are numbered from 0 again, gets another.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def _replace_batch(rows: DataFrame, path: str, run: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to a log, replacing only what the same batch of the same query wrote."""
+    out = rows.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch_id).cast("long"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "batch").parquet(path))
+    TB.leave_schema(out, path, ["run", "batch"])
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a snapshot's complete versions, oldest first."""
     if not TB.table_exists(spark, path):
-        return None
+        return []
     fs, p = TB._fs(spark, path)
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-    names = [n for n in names if n.startswith("batch=")]
-    return f"{path}/{names[-1]}" if names else None
+    found = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("version="))
+    return [f"{path}/{n}" for n in found if TB.table_exists(spark, f"{path}/{n}/_SUCCESS")]
 
 
-def update_snapshot(spark: SparkSession, snapshot_path: str, batch: DataFrame, batch_id: int, now) -> None:
-    """Merge a batch of candle revisions into the latest-candle snapshot.
+def update_snapshot(spark: SparkSession, snapshot_path: str, batch: DataFrame, now) -> str:
+    """Merge a batch of candle revisions into the latest-candle snapshot; returns the new version's folder.
 
-    Each batch writes a new snapshot version (``batch=<id>``) from the
-    previous one, so the version being read is never overwritten and a
-    replayed batch rewrites the same version.
+    Each batch writes the next version from the newest one, so the version
+    being read is never overwritten.  A symbol's row only gives way to the
+    same or a newer minute, so a replayed batch changes nothing but its stamp.
     """
     rows = S.snapshot_rows(S.latest_per_symbol(batch.select(*CANDLE_COLUMNS)), now)
-    prev = None
-    if TB.table_exists(spark, snapshot_path):
-        fs, p = TB._fs(spark, snapshot_path)
-        names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-        older = [n for n in names if n.startswith("batch=") and int(n.split("=")[1]) < batch_id]
-        if older:
-            prev = spark.read.parquet(f"{snapshot_path}/{older[-1]}")
-    merged = S.apply_batch(prev, rows) if prev is not None else rows
-    merged.write.mode("overwrite").parquet(f"{snapshot_path}/batch={batch_id:012d}")
+    versions = _versions(spark, snapshot_path)
+    merged = S.apply_batch(spark.read.parquet(versions[-1]), rows) if versions else rows
+    number = int(versions[-1].rsplit("=", 1)[1]) + 1 if versions else 0
+    target = f"{snapshot_path}/version={number:012d}"
+    merged.write.mode("overwrite").parquet(target)
+    return target
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The newest version of the latest-candle snapshot."""
-    latest = _latest_version(spark, snapshot_path)
-    if latest is None:
+    versions = _versions(spark, snapshot_path)
+    if not versions:
         raise FileNotFoundError(f"no snapshot under {snapshot_path}")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(versions[-1])
 
 
 def enrich_batch(spark: SparkSession, table_path: str | None, topic_target, snapshot_path: str | None,
@@ -100,23 +116,29 @@ def enrich_batch(spark: SparkSession, table_path: str | None, topic_target, snap
     The candle table is a Parquet table at ``table_path``, or a database
     table when ``jdbc`` gives url, table and properties (staged merge).
     Empty micro-batches are skipped.  Any sink error propagates, so Spark
-    fails the batch and replays it on restart.
+    fails the batch and replays it on restart.  Of the snapshot versions that
+    this handler wrote, the newest ``SNAPSHOT_VERSIONS`` stay.
     """
+    written: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        run = _run_of(batch)
         batch = batch.select(*CANDLE_COLUMNS).persist()
         try:
+            if batch.isEmpty():
+                return
             if jdbc is not None:
                 upsert_jdbc(spark, batch, jdbc["url"], jdbc["table"], CANDLE_KEY, batch_id,
                             properties=jdbc.get("properties"), dialect=jdbc.get("dialect", "standard"))
             if table_path is not None:
                 TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT, CANDLE_GRAIN)
             if topic_target is not None:
-                publish(encode_json(batch, CANDLE_COLUMNS, "symbol"), topic_target, topic, batch_id)
+                publish(encode_json(batch, CANDLE_COLUMNS, "symbol"), topic_target, topic, batch_id, run)
             if snapshot_path is not None:
-                update_snapshot(spark, snapshot_path, batch, batch_id, F.current_timestamp())
+                written.append(update_snapshot(spark, snapshot_path, batch, F.current_timestamp()))
+                while len(written) > SNAPSHOT_VERSIONS:
+                    fs, old = TB._fs(spark, written.pop(0))
+                    fs.delete(old, True)
         finally:
             batch.unpersist()
 
@@ -124,29 +146,32 @@ def enrich_batch(spark: SparkSession, table_path: str | None, topic_target, snap
 
 
 def quarantine_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler writing rejected trade messages under their batch id."""
+    """foreachBatch handler writing rejected trade messages under their query and batch id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("topic", "partition", "offset", "timestamp", reject_reason().alias("reason"))
-        (rows.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+        _replace_batch(rows, path, _run_of(batch), batch_id)
 
     return handle
 
 
 def run_trade_enricher(spark: SparkSession, source, table_path: str | None, checkpoint: str,
                        topic_target=None, snapshot_path: str | None = None, quarantine_path: str | None = None,
-                       trigger="30 seconds", max_files_per_trigger: int | None = None, jdbc: dict | None = None):
+                       trigger="30 seconds", max_files_per_trigger: int | None = None, jdbc: dict | None = None, starting="earliest"):
     """Start the enricher: invalid trades to a quarantine, and 1-minute candles
     (update mode, 10 s watermark) upserted into the candle table, published
-    as revisions and folded into the latest snapshot.  Returns the queries."""
+    as revisions and folded into the latest snapshot.  Returns the queries.
+
+    ``starting`` says where a new checkpoint begins: 'earliest', 'latest'
+    (Kafka) or a partition -> offset map; the other jobs take it too.
+    """
     queries = []
     if quarantine_path is not None:
-        bad = decoded_stream(spark, source, max_files_per_trigger).where(~F.col("valid"))
+        bad = decoded_stream(spark, source, max_files_per_trigger, starting).where(~F.col("valid"))
         q = _trigger(bad.writeStream.foreachBatch(quarantine_batch(quarantine_path))
                      .option("checkpointLocation", f"{checkpoint}/quarantine"), trigger)
         queries.append(q.start())
-    candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger))
+    candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting))
     w = (candles.writeStream.outputMode("update")
          .foreachBatch(enrich_batch(spark, table_path, topic_target, snapshot_path, jdbc=jdbc))
          .option("checkpointLocation", f"{checkpoint}/candles"))
@@ -155,21 +180,21 @@ def run_trade_enricher(spark: SparkSession, source, table_path: str | None, chec
 
 
 def run_final_candles(spark: SparkSession, source, out_path: str, checkpoint: str, width: str = "5 minutes",
-                      trigger="availableNow", max_files_per_trigger: int | None = None):
+                      trigger="availableNow", max_files_per_trigger: int | None = None, starting="earliest"):
     """Append-mode candles: each window is written once, when the watermark
     (greatest trade time seen minus 10 s) passes its end."""
-    candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger), width)
+    candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting), width)
     w = (candles.writeStream.outputMode("append").format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint))
     return _trigger(w, trigger).start()
 
 
 def run_trade_dedup(spark: SparkSession, source, out_path: str, checkpoint: str, delay: str = "1 hour",
-                    trigger="availableNow", max_files_per_trigger: int | None = None):
+                    trigger="availableNow", max_files_per_trigger: int | None = None, starting="earliest"):
     """Drop repeated deliveries of a trade: each (symbol, trade_id) is emitted
     once; keys are remembered until the trade-time watermark (``delay``
     behind the newest trade) passes them."""
-    trades = decoded_stream(spark, source, max_files_per_trigger).where("valid").withWatermark("event_ts", delay)
+    trades = decoded_stream(spark, source, max_files_per_trigger, starting).where("valid").withWatermark("event_ts", delay)
     unique = trades.dropDuplicatesWithinWatermark(["symbol", "trade_id"]).select(*TRADE_COLUMNS)
     w = (unique.writeStream.outputMode("append").format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint))
@@ -193,11 +218,9 @@ def revisions_batch(target, topic: str | None, symbol: str | None = None,
         if deliver is not None and not rows.isEmpty():
             deliver(rows, batch_id)
         if topic is not None:
-            publish(encode_json(rows, CANDLE_COLUMNS, "symbol"), target, topic, batch_id)
+            publish(encode_json(rows, CANDLE_COLUMNS, "symbol"), target, topic, batch_id, _run_of(batch))
         else:
-            (rows.withColumn("batch", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
-            TB.leave_schema(rows.withColumn("batch", F.lit(batch_id)), target, ["batch"])
+            _replace_batch(rows, target, _run_of(batch), batch_id)
 
     return handle
 
@@ -205,10 +228,10 @@ def revisions_batch(target, topic: str | None, symbol: str | None = None,
 def run_candle_revisions(spark: SparkSession, source, target, checkpoint: str, topic: str | None = None,
                          symbol: str | None = None, trigger="availableNow",
                          max_files_per_trigger: int | None = None,
-                         deliver: Callable[[DataFrame, int], None] | None = None):
+                         deliver: Callable[[DataFrame, int], None] | None = None, starting="earliest"):
     """Emit every changed 1-minute candle on each micro-batch (update mode),
     optionally for one symbol only (a live feed)."""
-    trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger)
+    trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting)
     if symbol is not None:
         trades = trades.where(F.col("symbol") == symbol)
     w = (candle_stream(trades).writeStream.outputMode("update")
@@ -224,10 +247,10 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def run_candle_metrics(spark: SparkSession, source, checkpoint: str, trigger="availableNow",
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, starting="earliest"):
     """The 1-minute candle aggregate with a no-op sink: only its progress
     metrics (input rows, rows dropped by the watermark) are of interest."""
-    trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger)
+    trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting)
     w = (candle_stream(trades).writeStream.outputMode("update").format("noop")
          .option("checkpointLocation", checkpoint))
     return _trigger(w, trigger).start()
@@ -272,10 +295,10 @@ def late_rows_batch(spark: SparkSession, state_path: str, delay_ms: int = 10_000
 
 
 def run_late_row_count(spark: SparkSession, source, state_path: str, checkpoint: str, trigger="availableNow",
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, starting="earliest"):
     """Stateless stream over valid trades counting, per micro-batch, the rows
     the candle aggregate's watermark drops."""
-    trades = decoded_stream(spark, source, max_files_per_trigger).where("valid").select("trade_time")
+    trades = decoded_stream(spark, source, max_files_per_trigger, starting).where("valid").select("trade_time")
     w = trades.writeStream.foreachBatch(late_rows_batch(spark, state_path)).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
@@ -292,28 +315,35 @@ def watermark_drops(query) -> list[tuple]:
 def anomalies_batch(spark: SparkSession, table_path: str, anomalies_path: str,
                     lookback_minutes: int = 30) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: upsert the batch's candles, rerun detection over
-    the stored candles of the touched symbols and minutes (with their
-    baseline), and append anomalies not stored yet."""
+    the stored candles that they affect, and replace those candles' anomalies.
+
+    A changed candle affects its own score and those of the symbol's candles
+    up to ``lookback_minutes`` later, whose baseline holds it.
+    """
+    lookback = dt.timedelta(minutes=lookback_minutes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.select(*CANDLE_COLUMNS).persist()
         try:
+            if batch.isEmpty():
+                return
             TB.upsert(spark, table_path, batch, CANDLE_KEY, "window_start", CANDLE_SORT, CANDLE_GRAIN)
-            lo, hi = batch.select(F.min("window_start"), F.max("window_start")).first()
-            symbols = batch.select("symbol").distinct()
-            from_ts = lo - dt.timedelta(minutes=lookback_minutes + 1)
-            stored = (TB.read_table(spark, table_path)
-                      .where((F.col("window_start") >= F.lit(from_ts)) & (F.col("window_start") <= F.lit(hi)))
-                      .join(symbols, "symbol", "left_semi"))
-            touched = batch.select("symbol", F.col("window_end").alias("detected_at"))
-            found = volume_anomalies(stored).join(touched, ["detected_at", "symbol"], "left_semi")
+            lo, hi = (as_utc(t) for t in batch.select(F.min("window_start"), F.max("window_start")).first())
+            stored = (TB.read_range(spark, table_path, "window_start", lo - lookback, hi + lookback, CANDLE_GRAIN)
+                      .join(batch.select("symbol").distinct(), "symbol", "left_semi"))
+            changed = batch.select("symbol", "window_start", F.lit(1).alias("_changed"))
+            recent = Window.partitionBy("symbol").orderBy(F.unix_micros("window_start")).rangeBetween(-lookback_minutes * 60_000_000, 0)
+            affected = (stored.join(changed, ["symbol", "window_start"], "left")
+                        .withColumn("_affected", F.max("_changed").over(recent)).where(F.col("_affected").isNotNull())
+                        .select("symbol", F.col("window_end").alias("detected_at")))
+            affected = TB.materialize(affected, "affected_candles")
+            found = volume_anomalies(stored, lookback_minutes=lookback_minutes).join(affected, ["detected_at", "symbol"], "left_semi")
+            until = as_utc(affected.select(F.max("detected_at")).first()[0])
             if TB.table_exists(spark, anomalies_path):
-                found = found.join(TB.read_table(spark, anomalies_path).select("detected_at", "symbol"),
-                                   ["detected_at", "symbol"], "left_anti")
-            found = TB.materialize(TB.with_partition(found, "detected_at"), "new_anomalies")
-            found.write.mode("append").partitionBy(TB.PARTITION).parquet(anomalies_path)
+                earlier = TB.read_range(spark, anomalies_path, "detected_at", lo, until).select(*ANOMALY_COLUMNS)
+                found = found.select(*ANOMALY_COLUMNS).unionByName(earlier.join(affected, ["detected_at", "symbol"], "left_anti"))
+            TB.replace_range(spark, anomalies_path, found.select(*ANOMALY_COLUMNS), "detected_at", lo,
+                             until + dt.timedelta(microseconds=1), ["symbol", "detected_at"])
         finally:
             batch.unpersist()
 
@@ -321,9 +351,9 @@ def anomalies_batch(spark: SparkSession, table_path: str, anomalies_path: str,
 
 
 def run_stream_anomalies(spark: SparkSession, source, table_path: str, anomalies_path: str, checkpoint: str,
-                         trigger="availableNow", max_files_per_trigger: int | None = None):
+                         trigger="availableNow", max_files_per_trigger: int | None = None, starting="earliest"):
     """Streaming candles feeding volume anomaly detection over stored candles."""
-    candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger))
+    candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting))
     w = (candles.writeStream.outputMode("update")
          .foreachBatch(anomalies_batch(spark, table_path, anomalies_path))
          .option("checkpointLocation", checkpoint))

@@ -17,16 +17,16 @@ WATERMARK_DELAY = "10 seconds"
 
 
 def decoded_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None,
-                   starting: str = "earliest") -> DataFrame:
-    """Decoded trade messages (valid and invalid) as a stream."""
+                   starting="earliest") -> DataFrame:
+    """Decoded trade messages (valid and invalid) as a stream, from ``starting`` on."""
     messages = read_topic_stream(spark, source, starting, max_files_per_trigger)
     return decode_trades(messages, keep=["topic", "partition", "offset", "timestamp"])
 
 
 def trade_stream(spark: SparkSession, source, delay: str = WATERMARK_DELAY,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, starting="earliest") -> DataFrame:
     """Valid trades as a stream, watermarked on trade time."""
-    d = decoded_stream(spark, source, max_files_per_trigger)
+    d = decoded_stream(spark, source, max_files_per_trigger, starting)
     return d.where("valid").withWatermark("event_ts", delay)
 
 

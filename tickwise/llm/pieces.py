@@ -37,11 +37,12 @@ class PieceModel:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], count: int):
         self.pieces, self.byte_ids = pieces, byte_ids
         self.ids = {piece: [i] for piece, (i, _) in pieces.items()}
-        self.surface = [b""] * count
+        surface = [b""] * count
         for piece, (i, _) in pieces.items():
-            self.surface[i] = piece.encode()
+            surface[i] = piece.encode()
         for value, i in enumerate(byte_ids):
-            self.surface[i] = bytes([value])
+            surface[i] = bytes([value])
+        self.surface = pa.array(surface, pa.large_binary())
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
 
@@ -123,9 +124,12 @@ class PieceModel:
         bounds = before[np.r_[0, np.cumsum([len(w) for w in words])].astype(np.int64)]
         return flat[np.repeat(starts[used] - before[:-1], lengths) + np.arange(before[-1])], np.diff(bounds)
 
-    def decode(self, ids) -> str:
-        """The text of a sequence of ids."""
-        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts of sequences of ids that follow each other, ``counts[i]`` ids each."""
+        pieces = self.surface.take(pa.array(ids, pa.int32()))
+        _, starts, data = pieces.buffers()
+        bounds = np.frombuffer(starts, np.int64, len(ids) + 1)[np.r_[0, np.cumsum(counts)].astype(np.int64)].tolist() if len(ids) else [0] * (len(counts) + 1)
+        return [str(data[a:b], "utf-8", "replace").replace(SPACE, " ")[1:] if b > a else "" for a, b in zip(bounds, bounds[1:])]
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -148,7 +152,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
                 texts = batch.column(1).slice(at, end - at).to_pylist()
                 ids, counts = model.encode(texts)
                 bounds = np.r_[0, np.cumsum(counts)]
-                restored = [model.decode(ids[a:b].tolist()) == (t or "") for t, a, b in zip(texts, bounds, bounds[1:])]
+                restored = [decoded == (t or "") for t, decoded in zip(texts, model.decode(ids, counts))]
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at), lists, pa.array(counts, pa.int64()), pa.array(restored)],
                                                  ["doc_id", "ids", "n_ids", "restored"])

@@ -8,9 +8,10 @@ remaining digests, none of which is frequent, are grouped by a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.selection import keep_rows
 from tickwise.sinks.tables import materialize
 
 #: Digests that the broadcast table holds at most, and counters the sketch keeps to find them.
@@ -21,10 +22,9 @@ SKETCH_COUNTERS = 10_000
 _RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 of the text with each white-space run as one space (null text: empty)."""
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), _RUNS, " ")
-    return docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("text_sha256"))
+def text_digest() -> Column:
+    """SHA-256 of ``text`` with each white-space run as one space (null: empty)."""
+    return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), _RUNS, " ").cast("binary"), 256)
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     ``group_size`` and share one verdict; a null ``doc_id`` is kept only where
     no row of its group has an id.  Other columns are not read.
     """
-    digests = materialize(text_digests(docs), "text_digests")
+    digests = materialize(docs.select("doc_id", text_digest().alias("text_sha256")), "text_digests")
     summary = F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     frequent = digests.agg(F.expr(f"approx_top_k(text_sha256, {FREQUENT_DIGESTS}, {SKETCH_COUNTERS})").alias("top"))
     frequent = frequent.select(F.explode("top.item").alias("text_sha256"))
@@ -49,6 +49,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that :func:`duplicate_groups` does not keep."""
-    dropped = duplicate_groups(docs.select("doc_id", "text")).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts: that with the smallest ``doc_id``, or any one if the id repeats."""
+    groups = duplicate_groups(docs.select("doc_id", "text"))
+    verdicts = groups.groupBy("doc_id", F.col("text_sha256").alias("digest")).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
+    return keep_rows(docs, text_digest(), verdicts)

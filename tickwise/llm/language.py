@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickwise.llm.byte_gru import PAD, ByteGru
+from tickwise.llm.selection import whole_rows
 
 UNDETERMINED = "und"
 #: Bytes that the network reads in one go; longer texts are read in several windows.
@@ -126,5 +127,5 @@ def document_languages(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language is undetermined."""
     model = train_language_model(docs.select("doc_id", "text", "lang"))
-    marked = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    marked = docs.select("text", whole_rows(docs).alias("document"))
     return label_languages(marked, model).where(F.col("lang_pred") != UNDETERMINED).select("document.*")

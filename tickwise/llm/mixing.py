@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.llm.selection import whole_rows
 from tickwise.sinks.tables import materialize
 
 #: Weights of the sources in code-point order of their names, repeating.
@@ -79,16 +80,16 @@ def mixture(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_passes: int = MAX
               .select("of_source", "of_range", F.coalesce(F.sum("range_size").over(before), F.lit(0)).alias("range_start")))
     ranges = (ranges.join(targets.withColumnRenamed("of_source", "t_source"), F.col("of_source").eqNullSafe(F.col("t_source")))
               .drop("t_source"))
-    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.join(ranges, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("range") == F.col("of_range")))
     offset = F.col("range_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
     rows = rows.withColumn("offset", offset).withColumn("budget", F.round("target").cast("long"))
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("budget") / F.col("source_size"))).otherwise(0)
+    passes = F.when(F.col("source_size") > 0, F.floor(F.try_divide("budget", "source_size"))).otherwise(0)
     rows = rows.withColumn("passes", passes)
     last = F.greatest(F.lit(0), F.least("size", F.col("budget") - F.col("passes") * F.col("source_size") - F.col("offset")))
     rows = rows.withColumn("taken", (F.col("passes") * F.col("size") + last).cast("long"))
     # The weight runs from 2 / (1 + ramp) to ramp times that, with mean 1; solve its integral for the time.
-    done, start = F.col("offset") / F.col("budget"), 2 / (1 + F.col("ramp"))
+    done, start = F.try_divide("offset", "budget"), 2 / (1 + F.col("ramp"))
     due = 2 * done / (start + F.sqrt(start * start + 2 * start * (F.col("ramp") - 1) * done))
     position = F.when(F.col("taken") > 0, F.coalesce(due, F.lit(0.0)))
     return (rows.select("doc_id", "size", "source_size", "target", "taken", position.alias("position"))
@@ -98,11 +99,12 @@ def mixture(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_passes: int = MAX
 def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:
     """The documents of :func:`mixture` themselves, whole, each repeated as often as it is used.
 
-    A last use counts if it covers at least half of the document.
+    A last use counts if it covers at least half of the document.  Rows that
+    share a ``doc_id``, or have none, are repeated alike.
     """
     plan = mixture(docs.select("doc_id", "source", "text"), **settings)
-    uses = plan.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("uses")).where("uses > 0")
-    uses = uses.groupBy("doc_id").agg(F.max("uses").alias("uses"))
-    marked = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    return (marked.join(uses, "doc_id").select("document", F.explode(F.sequence(F.lit(1), "uses")).alias("use"))
+    uses = plan.select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("uses")).where("uses > 0")
+    uses = uses.groupBy(F.col("doc_id").alias("of_id")).agg(F.max("uses").alias("uses"))
+    marked = docs.select("doc_id", whole_rows(docs).alias("document"))
+    return (marked.join(uses, F.col("doc_id").eqNullSafe(F.col("of_id"))).select("document", F.explode(F.sequence(F.lit(1), "uses")).alias("use"))
             .select("document.*"))

@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
+from tickwise.llm.selection import keep_rows
 from tickwise.sinks.tables import materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+#: Shingles of one text that are hashed at once.
+SHINGLE_BLOCK = 65_536
 #: Reference fingerprints of the distance table: random, but the same everywhere.
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 12, dtype=np.uint64)
 #: Fingerprints of one bucket that a task compares at once; larger buckets are cut into parts that meet pairwise.
@@ -45,20 +48,24 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     if len(tokens) <= words:
         return int.from_bytes(digest(joined, HASH_SEED))
     starts = [0, *accumulate(len(t) + 1 for t in tokens)]
-    hashes = b"".join([digest(joined[a:b - 1], HASH_SEED) for a, b in zip(starts, starts[words:])])
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).tobytes())
+    ends, total, ones = starts[words:], 0, np.zeros(64, np.int64)
+    while total < len(ends):  # a block of shingles at a time, so that long texts need little memory
+        block = zip(starts[total:total + SHINGLE_BLOCK], ends[total:total + SHINGLE_BLOCK])
+        hashes = np.frombuffer(b"".join([digest(joined[a:b - 1], HASH_SEED) for a, b in block]), np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(hashes, axis=1).sum(axis=0, dtype=np.int64)
+        total += len(hashes)
+    return int.from_bytes(np.packbits(2 * ones > total).tobytes())
 
 
 def document_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, print``: each document's fingerprint as a signed BIGINT."""
+    """``doc_id, digest, print``: a hash of each document's exact text, and its fingerprint as a signed BIGINT."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            prints = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(2)), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))], ["doc_id", "digest", "print"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id long, digest long, print long")
 
 
 def _masks(max_bits: int) -> list[int]:
@@ -154,24 +161,36 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, bucket_rows: i
     return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_links(max_bits), "node long, near long")
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """Fingerprints of all documents, with the ``group`` of each and the group's smallest ``doc_id`` as ``component_id``."""
+    prints = materialize(document_fingerprints(docs, words), "fingerprints")
+    nodes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("least")).withColumn("node", F.col("print")), "fingerprint_nodes")
+    components = connected_components(fingerprint_links(nodes, max_bits))
+    grouped = materialize(nodes.join(components, "node", "left").select("print", "least", F.coalesce("component", "node").alias("group")), "fingerprint_groups")
+    least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    return prints.join(grouped.join(least, "group").drop("least"), "print")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component_id`` is the smallest ``doc_id`` that links reach.  Documents
     without words, null texts included, share fingerprint 0.  Rows with a null
-    ``doc_id`` get the smallest id of their fingerprint's component, or null.
+    ``doc_id`` are linked as well; a component without any id has a null one.
     Rows that repeat a ``doc_id`` are each returned.  Other columns are not read.
     """
-    prints = materialize(document_fingerprints(docs, words), "fingerprints")
-    nodes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "fingerprint_nodes")
-    links = fingerprint_links(nodes.where("node IS NOT NULL"), max_bits)
-    labels = nodes.join(connected_components(links), "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labels, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, words, max_bits).select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
 
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each near-duplicate group: that with the smallest ``doc_id``.
 
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document, the one with the smallest ``doc_id``, of each near-duplicate group."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), **settings)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    Where several texts of a group share that id, or have none, one of them stays.
+    """
+    rows = _grouped(docs, words, max_bits).groupBy("doc_id", "digest").agg(
+        F.min("group").alias("group"), F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies"))
+    first = rows.where("doc_id <=> component_id").groupBy("group").agg(F.min("digest").alias("first"), F.count(F.lit(1)).alias("texts"))
+    rows = rows.join(first.where("texts > 1"), "group", "left")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("first").isNull() | (F.col("digest") == F.col("first")))
+    return keep_rows(docs, F.xxhash64("text"), rows.select("doc_id", "digest", kept.alias("kept"), "copies"))

@@ -264,12 +264,14 @@ def test_divergence_finds_last_trade_across_days(spark):
         [("BTCUSDT", T0_MS + day + 20_000, 22.0),    # same minute as trade 3 but earlier: sees day 0
          ("BTCUSDT", T0_MS + day + 61_000, 33.0),    # equal to trade 4's time
          ("BTCUSDT", T0_MS - 5, 1.0),                # before every trade
+         ("BTCUSDT", T0_MS + 4 * day, 60.0),         # on a day without trades
          ("ETHUSDT", T0_MS + day, 2.0)],
         "symbol string, polled_at long, current_price double")
     got = {(r.symbol, r.polled_at): (r.trade_price, r.divergence_pct)
            for r in M.price_divergence(snaps, trades).collect()}
     assert got[("BTCUSDT", T0_MS + day + 20_000)] == (11.0, (22.0 / 11.0 - 1) * 100)
     assert got[("BTCUSDT", T0_MS + day + 61_000)] == (30.0, (33.0 / 30.0 - 1) * 100)
+    assert got[("BTCUSDT", T0_MS + 4 * day)] == (30.0, 100.0)
     assert got[("BTCUSDT", T0_MS - 5)] == (None, None) and got[("ETHUSDT", T0_MS + day)] == (None, None)
 
 

@@ -74,6 +74,16 @@ def test_table_without_rows_can_be_read_and_filled(spark, tmp_path):
     assert TB.read_table(spark, f"{tmp_path}/t").count() == 0
 
 
+def test_files_of_a_partition_do_not_grow_with_tasks(spark, tmp_path):
+    rows = spark.range(0, 4_000, numPartitions=40).select(
+        F.concat(F.lit("S"), F.col("id") % 20).alias("symbol"), (F.lit(START) + F.make_dt_interval(F.lit(0), F.col("id").cast("int") % 48)).alias("at"))
+    TB.create_table(rows, f"{tmp_path}/t", "at", ["symbol"])
+    TB.upsert(spark, f"{tmp_path}/u", rows, ["symbol", "at"], "at", ["symbol"])
+    for name in "tu":
+        files = spark.read.parquet(f"{tmp_path}/{name}").select(TB.PARTITION, F.input_file_name().alias("file")).distinct()
+        assert files.groupBy(TB.PARTITION).count().agg(F.max("count")).first()[0] <= 4
+
+
 def test_messages_keep_null_fields(spark):
     row = spark.createDataFrame([("S", None, 1.0, 1.0, None, 5, None, 6)],
                                 "symbol string, trade_id bigint, price double, quantity double, buyer_market_maker boolean, "

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.decode import ends_with
-from tickwise.functions.ordering import time_id_key
 from tickwise.sinks.tables import materialize
 from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSHOT_COLUMNS
 
@@ -140,58 +139,38 @@ def latest_market(snaps: DataFrame, symbol: str | None = None) -> DataFrame:
 def price_divergence(snaps: DataFrame, trades: DataFrame) -> DataFrame:
     """Each snapshot's price against the last trade of its symbol at poll time.
 
-    The last valid trade with trade_time <= polled_at (ties: greatest
-    trade_id, then price) is found with hash aggregates only, never
-    pairing a snapshot with all earlier trades:
-
-    1. per (symbol, minute) the greatest packed (trade_time, trade_id) key;
-    2. per snapshot, the greatest key among trades of its own minute at or
-       before polled_at (trades meet the snapshot keys of their minute);
-    3. otherwise the key of the latest earlier minute: a scan of the
-       per-minute table within each (symbol, day), plus prefix maxima over a
-       per-(symbol, day) table for earlier days;
-    4. the winning trades' prices, fetched by joining back on
-       (symbol, trade_time, trade_id) and taking the greatest.
+    That is the valid trade with the greatest trade_time <= polled_at (ties:
+    greatest trade_id, then price).  Trades are read once and reduced to the
+    last one of each (symbol, minute, slot), where the polls of a minute bound
+    its slots.  A running maximum over that small table, split by (symbol, day),
+    gives every poll its trade; the last trades of earlier days come from a
+    table with one row per (symbol, day).
     """
-    key = time_id_key("trade_time", "trade_id")
-    # Both inputs are read several times below: decode them once into narrow
-    # materialized copies instead of re-parsing messages for every reader.
-    t = trades.select("symbol", "trade_time", "trade_id", "price", key.alias("_k"),
-                      (F.col("trade_time") - F.pmod("trade_time", F.lit(60_000))).alias("_min"))
-    t = materialize(t, "divergence_trades")
-    snaps = materialize(snaps, "divergence_snapshots")
-    keys = snaps.select("symbol", "polled_at").distinct().withColumn(
-        "_min", F.col("polled_at") - F.pmod("polled_at", F.lit(60_000)))
-
-    same_minute = (t.join(keys, ["symbol", "_min"])
-                   .where(F.col("trade_time") <= F.col("polled_at"))
-                   .groupBy("symbol", "polled_at").agg(F.max("_k").alias("_same")))
+    def minute(ms: str) -> Column:
+        return (F.col(ms) - F.pmod(ms, F.lit(60_000))).alias("_min")
 
-    per_minute = t.groupBy("symbol", "_min").agg(F.max("_k").alias("_last"))
-    probes = keys.select("symbol", "_min", F.lit(None).cast(per_minute.schema["_last"].dataType).alias("_last"),
-                         "polled_at")
+    snaps = materialize(snaps, "divergence_snapshots")
+    polls = (snaps.select("symbol", "polled_at", minute("polled_at")).groupBy("symbol", "_min")
+             .agg(F.array_sort(F.collect_set("polled_at")).alias("_polls")))
+    slot = F.when(F.col("_polls").isNull(), 0).otherwise(F.size(F.filter("_polls", lambda p: p < F.col("trade_time"))))
+    last = F.max(F.struct("trade_time", "trade_id", "price")).alias("_last")
+    slots = materialize(trades.select("symbol", "trade_time", "trade_id", "price", minute("trade_time"))
+                        .join(polls, ["symbol", "_min"], "left").groupBy("symbol", "_min", slot.alias("_slot")).agg(last),
+                        "divergence_slots")
+
+    probes = polls.select("symbol", "_min", F.posexplode("_polls").alias("_slot", "polled_at"))
     day = F.floor(F.col("_min") / F.lit(86_400_000)).cast("long")
-    timeline = per_minute.withColumn("polled_at", F.lit(None).cast("long")).unionByName(probes) \
-        .withColumn("_day", day)
-    # within a (symbol, day): probes sort before their own minute's row, so
-    # they only see earlier minutes of that day
-    w = Window.partitionBy("symbol", "_day").orderBy("_min", F.col("polled_at").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    # earlier days: prefix maxima over a small per-(symbol, day) table
-    days = per_minute.groupBy("symbol", day.alias("_day")).agg(F.max("_last").alias("_dmax"))
-    dw = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    before_day = days.select("symbol", "_day", F.max("_dmax").over(dw).alias("_before"))
-    earlier = (timeline.withColumn("_in_day", F.max("_last").over(w))
-               .where(F.col("polled_at").isNotNull())
-               .join(before_day, ["symbol", "_day"], "left")
-               .select("symbol", "polled_at", F.greatest("_in_day", "_before").alias("_prev")))
-    best = keys.join(same_minute, ["symbol", "polled_at"], "left").join(earlier, ["symbol", "polled_at"], "left") \
-        .select("symbol", "polled_at", F.coalesce(F.col("_same"), F.col("_prev")).alias("_k"))
-    winners = best.where(F.col("_k").isNotNull()).select("symbol", "_k").distinct()
-    prices = (t.join(winners, ["symbol", "_k"], "left_semi")
-              .groupBy("symbol", "_k").agg(F.max("trade_time").alias("trade_time"), F.max("price").alias("trade_price")))
-    out = snaps.join(best, ["symbol", "polled_at"], "left").join(prices, ["symbol", "_k"], "left")
-    tp = F.col("trade_price")
-    div = F.when(tp != 0, (F.col("current_price") / tp - 1) * 100)
-    return out.select("symbol", "polled_at", "current_price", "trade_time", "trade_price",
-                      div.alias("divergence_pct"))
+    timeline = slots.unionByName(probes, allowMissingColumns=True).withColumn("_day", day)
+    # A poll sorts after the trades of its own slot, which are those up to it.
+    so_far = Window.partitionBy("symbol", "_day").orderBy("_min", "_slot", F.col("polled_at").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (timeline.groupBy("symbol", "_day").agg(F.max("_last").alias("_last"))
+            .select("symbol", "_day", F.max("_last").over(earlier).alias("_before")))
+    seen = (timeline.withColumn("_in_day", F.max("_last").over(so_far)).where(F.col("polled_at").isNotNull())
+            .join(days, ["symbol", "_day"]).select("symbol", "polled_at", F.coalesce("_in_day", "_before").alias("_trade")))
+    price = F.col("_trade.price")
+    div = F.when(price != 0, (F.col("current_price") / price - 1) * 100)
+    return snaps.join(seen, ["symbol", "polled_at"], "left").select(
+        "symbol", "polled_at", "current_price", F.col("_trade.trade_time").alias("trade_time"), price.alias("trade_price"),
+        div.alias("divergence_pct"))

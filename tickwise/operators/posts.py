@@ -62,18 +62,16 @@ def mentions_hourly(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per symbol and UTC hour of created_utc: posts, total score and total
     comments, over the latest version of each tracked post.
 
-    Every delivered version is tagged where it is read, and only narrow
+    Versions in tracked communities are tagged where they are read, and only narrow
     rows (no text) are shuffled to pick each id's latest version; ids are
     unique after that, so a plain count counts distinct posts.
     """
     dictionary = keyword_dictionary(catalog)
-    narrow = posts.select(
-        "id", "score", "num_comments", "created_utc", version_order().alias("_order"),
-        tracked_community().alias("tracked"),
-        F.array_sort(tag_symbols(post_text(), dictionary)).alias("symbols"))
-    row = F.struct("tracked", "symbols", "score", "num_comments", "created_utc")
+    symbols = F.when(tracked_community(), F.array_sort(tag_symbols(post_text(), dictionary)))
+    narrow = posts.select("id", "score", "num_comments", "created_utc", version_order().alias("_order"), symbols.alias("symbols"))
+    row = F.struct("symbols", "score", "num_comments", "created_utc")
     latest = narrow.groupBy("id").agg(F.max_by(row, "_order").alias("r")).select("id", "r.*")
-    tagged = latest.where(F.col("tracked") & (F.size("symbols") > 0))
+    tagged = latest.where(F.size("symbols") > 0)
     hour = F.timestamp_seconds(F.floor(F.col("created_utc") / 3600) * 3600)
     per = tagged.select(F.explode("symbols").alias("symbol"), hour.alias("hour"), "score", "num_comments")
     return per.groupBy("symbol", "hour").agg(

@@ -154,17 +154,26 @@ def rows_id(rows: DataFrame) -> int:
     return int(rows.agg(F.coalesce(total, F.lit(0)).cast("long")).first()[0])
 
 
+def _laid_out(df: DataFrame, cols: list[str], sort_cols: list | None) -> DataFrame:
+    """Rows in ranges of partition and sort columns, one range per task.
+
+    A partition is then written by few tasks however many there are, each file
+    holds a narrow range of ``sort_cols`` that lookups can skip by its
+    statistics, and a partition with much data is still written by several tasks.
+    """
+    order = [*cols, *(sort_cols or [])]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def create_table(df: DataFrame, path: str, time_col: str, sort_cols: list | None = None,
                  grain: str = "day") -> str:
     """Write ``df`` as a new table partitioned by the UTC time of ``time_col``.
 
-    Rows are sorted within each task (no shuffle) by partition and
-    ``sort_cols``, so files hold one partition each and are ordered for
-    range lookups.
+    Rows are ranged and sorted by partition and ``sort_cols`` for lookups.
     """
     cols = partition_columns(grain)
     out = with_partition(df, time_col, grain) if not set(cols) <= set(df.columns) else df
-    out = out.sortWithinPartitions(*cols, *(sort_cols or []))
+    out = _laid_out(out, cols, sort_cols)
     out.write.mode("errorifexists").partitionBy(*cols).parquet(path)
     leave_schema(out, path, cols)
     _created_here.add(_norm(path))
@@ -185,7 +194,7 @@ def read_range(spark: SparkSession, path: str, time_col: str, lo, hi, grain: str
 
 def _overwrite_partitions(df: DataFrame, path: str, sort_cols: list | None, grain: str) -> None:
     cols = partition_columns(grain)
-    out = df.sortWithinPartitions(*cols, *(sort_cols or []))
+    out = _laid_out(df, cols, sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 

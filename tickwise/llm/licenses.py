@@ -11,18 +11,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Words that tell licenses apart, besides numbers.  A notice must have its own in place, and no other between them.
+TELLING = set("""apache mit bsd isc zlib unlicense gnu general lesser library affero gpl lgpl agpl gfdl gplv2 gplv3 lgplv2 lgplv3 agplv3
+                 mozilla mpl eclipse epl artistic cc cc0 zero creative commons attribution nc sa nd noncommercial sharealike noderivatives
+                 noderivs""".split())
+_NUMBER = re.compile(r"v?\d+")
+#: How a notice names a license.
+LEADS = ("licensed under {}", "licensed under the {}", "released under the {}", "this work is licensed under the {}", "under the terms of the {}")
+#: Names of each license in notices; a license without its version goes by the name of its family.
+NAMES = {
+    "Apache": ["Apache License"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License, Version 2", "Apache 2.0"],
+    "MIT": ["MIT License", "MIT"],
+    "BSD": ["BSD License", "BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-clause BSD License", "New BSD License", "Modified BSD License"],
+    "ISC": ["ISC License", "ISC"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "MPL": ["Mozilla Public License", "MPL"],
+    "EPL": ["Eclipse Public License", "EPL"],
+    "Artistic-1.0": ["Artistic License 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"],
+}
+for _id, _name, _versions in [("MPL", "Mozilla Public License", ("1.1", "2.0")), ("EPL", "Eclipse Public License", ("1.0", "2.0"))]:
+    for _v in _versions:
+        NAMES[f"{_id}-{_v}"] = [f"{_name}, version {_v}", f"{_name}, v. {_v}", f"{_name} v{_v}", f"{_id} {_v}"]
+for _id, _name, _versions in [("GPL", "GNU General Public License", ("1", "2", "3")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+                              ("LGPL", "GNU Library General Public License", ("2",)), ("AGPL", "GNU Affero General Public License", ("3",)),
+                              ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3"))]:
+    NAMES.setdefault(_id, []).extend([_name, _id])
+    for _v in _versions:
+        NAMES[f"{_id}-{_v if '.' in _v else _v + '.0'}"] = [
+            f"{_name}, version {_v}", f"{_name} v{_v}", f"{_id} version {_v}", f"{_id} {_v}", f"{_id} v{_v}", f"{_id}v{_v}",
+            f"{_name} as published by the Free Software Foundation; either version {_v} of the License"]
+for _terms, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                      "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    NAMES[f"CC-{_terms}"] = [f"CC {_terms}", f"Creative Commons {_name} License"]
+    for _v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        NAMES[f"CC-{_terms}-{_v}"] = [f"CC {_terms} {_v}", f"Creative Commons {_name} {_v} License", f"Creative Commons {_name} {_v} International License"]
+        if "ND" in _terms:
+            NAMES[f"CC-{_terms}-{_v}"].append(f"Creative Commons {_name.replace('NoDerivatives', 'NoDerivs')} {_v} License")
 #: Usual wordings of license notices.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *((_id, _lead.format(_name)) for _id, _names in NAMES.items() for _name in _names for _lead in LEADS),
+    *((_id, f"SPDX-License-Identifier: {_id}") for _id in NAMES),
 ]
 #: Share of a notice's words that must be found in order.
 COVERAGE = 0.8
@@ -65,20 +104,39 @@ def patience(text: list[str], notice: list[str], at: int = 0, to: int = 0) -> li
     return found + [(at + len(text) - k, to + len(notice) - k) for k in range(tail, 0, -1)]
 
 
+def is_telling(word: str) -> bool:
+    return word in TELLING or _NUMBER.fullmatch(word) is not None
+
+
 class NoticeFinder:
-    """Finds all places where a text covers enough of a known notice."""
+    """Finds all places where a text covers enough of a known notice, with all words that tell its license from others."""
 
     def __init__(self, notices=NOTICES, coverage: float = COVERAGE):
         self.coverage = coverage
-        self.notices = [(name, _WORD.findall(text.lower())) for name, text in notices]
-        # A text that covers a notice holds at least one of any (1 - coverage) share of its words, plus one.
-        common = Counter(w for _, words in self.notices for w in set(words))
+        self.notices, self.own = [], {}
+        for name, text in dict.fromkeys(notices):
+            words = _WORD.findall(text.lower())
+            marks = {i for i, w in enumerate(words) if is_telling(w)}
+            self.notices.append((name, words, marks, {words[i] for i in marks}))
+            self.own.setdefault(name, set()).update(words[i] for i in marks)
+        # A notice's telling words are all in the text, so one of them leads to it.  Without any, a text that
+        # covers the notice holds at least one of any (1 - coverage) share of its words, plus one.
+        common = Counter(w for _, words, _, _ in self.notices for w in set(words))
         self.seeds: dict[str, list[tuple[int, int]]] = {}
-        for n, (_, words) in enumerate(self.notices):
-            rare = sorted(range(len(words)), key=lambda i: (common[words[i]], -len(words[i]), i))
-            for i in rare[:int(len(words) * (1 - coverage) + 1e-9) + 1]:
+        for n, (_, words, marks, _) in enumerate(self.notices):
+            if marks:
+                chosen = [min(marks, key=lambda i: (words[i] not in TELLING, i))]
+            else:
+                chosen = sorted(range(len(words)), key=lambda i: (common[words[i]], -len(words[i]), i))[:int(len(words) * (1 - coverage) + 1e-9) + 1]
+            for i in chosen:
                 self.seeds.setdefault(words[i], []).append((n, i))
 
+    def _tells(self, n: int, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether the pairs hold all telling words of notice ``n``, with no other license's between them."""
+        name, _, marks, _ = self.notices[n]
+        at = [i for i, j in pairs if j in marks]
+        return len(at) == len(marks) and all(w in self.own[name] or not is_telling(w) for w in (words[at[0]:at[-1]] if at else ()))
+
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """``(license, start, end, coverage)`` in code points, in order; the best of overlapping places."""
         lowered = (text or "").lower()
@@ -90,17 +148,18 @@ class NoticeFinder:
         tried, found = set(), []
         for at, word in enumerate(words):
             for n, i in self.seeds.get(word, ()):
-                name, notice = self.notices[n]
-                slack = len(notice) // 4
-                start = max(0, at - i - slack)
-                if (n, at - i) in tried:
+                name, notice, _, telling = self.notices[n]
+                slack = max(2, len(notice) // 4)
+                start, end = max(0, at - i - slack), at + len(notice) - i + slack
+                if (n, at - i) in tried or not telling.issubset(near := words[start:end]) or sum(w in near for w in notice) < self.coverage * len(notice):
                     continue
                 tried.add((n, at - i))
-                pairs = patience(words[start:at], notice[:i], start) + [(at, i)] + patience(words[at + 1:at + len(notice) - i + slack], notice[i + 1:], at + 1, i + 1)
-                if len(pairs) >= self.coverage * len(notice):
+                pairs = patience(words[start:at], notice[:i], start) + [(at, i)] + patience(words[at + 1:end], notice[i + 1:], at + 1, i + 1)
+                if len(pairs) >= self.coverage * len(notice) and self._tells(n, words, pairs):
                     found.append((len(pairs) / len(notice), len(pairs), places[pairs[0][0]][0], places[pairs[-1][0]][1], name))
         kept: list[tuple[str, int, int, float]] = []
-        for share, _, start, end, name in sorted(found, key=lambda f: (-f[1], -f[0], f[2:])):
+        # Best: most words in place, less those that are missing.
+        for share, _, start, end, name in sorted(found, key=lambda f: (f[1] / f[0] - 2 * f[1], -f[1], f[2:])):
             if all(end <= a or b <= start for _, a, b, _ in kept):
                 kept.append((name, start, end, share))
         return sorted(kept, key=lambda k: k[1])

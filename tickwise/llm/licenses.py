@@ -1,4 +1,4 @@
-"""License notices in documents, by patience alignment with known wordings."""
+"""Licenses in documents, by patience alignment with full license texts and usual notices."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +65,11 @@ NOTICES = [
     *((_id, _lead.format(_name)) for _id, _names in NAMES.items() for _name in _names for _lead in LEADS),
     *((_id, f"SPDX-License-Identifier: {_id}") for _id in NAMES),
 ]
-#: Share of a notice's words that must be found in order.
+#: Full texts of licenses, one file each.
+TEXTS = Path(__file__).with_name("license_texts")
+#: Words that a text's title or terms share with no license that lacks them.
+TERMS = {"affero", "lesser", "sharealike", "noncommercial", "noderivatives"}
+#: Share of the words of a notice or license text that must be found in order.
 COVERAGE = 0.8
 _WORD = re.compile(r"\w+")
 
@@ -104,15 +110,89 @@ def patience(text: list[str], notice: list[str], at: int = 0, to: int = 0) -> li
     return found + [(at + len(text) - k, to + len(notice) - k) for k in range(tail, 0, -1)]
 
 
+def license_texts(folder: Path = TEXTS) -> list[tuple[str, str]]:
+    """``(license, text)`` of each file; only the session's own process reads them."""
+    return [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.txt"))]
+
+
+def densest(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The run of pairs that remains without strays at its ends; four words in between outweigh a pair."""
+    best, score, start, kept = 0.0, 0.0, 0, (0, 0)
+    for k, (i, _) in enumerate(pairs):
+        score -= (i - pairs[k - 1][0] - 1) / 4 if k else 0
+        if score <= 0:
+            score, start = 0.0, k
+        score += 1
+        if score > best:
+            best, kept = score, (start, k + 1)
+    return pairs[slice(*kept)]
+
+
+class TextFinder:
+    """Finds all places where a text covers enough of a full license text."""
+
+    def __init__(self, texts: list[tuple[str, str]], coverage: float = COVERAGE):
+        self.coverage = coverage
+        self.texts = [(name, _WORD.findall(text.lower())) for name, text in texts]
+        self.counts = counts = [Counter(words) for _, words in self.texts]
+        self.row = {w: i for i, w in enumerate(sorted(set().union(*counts)))}
+        self.uses = np.array([[c[w] for c in counts] for w in self.row], np.int32).reshape(len(self.row), len(counts))
+        self.least = np.array([coverage * len(words) for _, words in self.texts])
+        self.once = [{w: i for i, w in enumerate(words) if count[w] == 1} for (_, words), count in zip(self.texts, counts)]
+
+    def candidates(self, words: list[str]) -> list[int]:
+        """Texts of which enough words occur at all; no other can be covered."""
+        known = [self.row[w] for w in self.row.keys() & set(words)]
+        return np.flatnonzero((self.uses[known].sum(axis=0) >= self.least) & (len(words) >= self.least)).tolist()
+
+    def find(self, words: list[str]) -> list[tuple[str, list[tuple[int, int]], float]]:
+        """``(license, pairs, coverage)`` of each place, which may overlap."""
+        found = []
+        for n in self.candidates(words):
+            name, full = self.texts[n]
+            slack = len(full) // 4
+            # Words that the license text has once show where it would start; places are grouped by that.
+            starts: dict[int, list[int]] = {}
+            for at, word in enumerate(words):
+                if word in self.once[n]:
+                    start = at - self.once[n][word]
+                    starts.setdefault(start // slack, []).append(start)
+            ends: list[tuple[int, int]] = []
+            for group in sorted(starts.values(), key=len, reverse=True):
+                middle = sorted(group)[len(group) // 2]
+                if any(a - slack <= middle <= a + slack for a, _ in ends):
+                    continue
+                begin = max(0, middle - slack)
+                near = words[begin:max(0, middle + len(full) + slack)]
+                if (Counter(near) & self.counts[n]).total() < self.least[n]:
+                    continue
+                pairs = densest(patience(near, full, begin))
+                # Words next to the ends may have been matched with strays.
+                while pairs and min(pairs[0]) > 0 and words[pairs[0][0] - 1] == full[pairs[0][1] - 1]:
+                    pairs.insert(0, (pairs[0][0] - 1, pairs[0][1] - 1))
+                while pairs and pairs[-1][0] + 1 < len(words) and pairs[-1][1] + 1 < len(full) and words[pairs[-1][0] + 1] == full[pairs[-1][1] + 1]:
+                    pairs.append((pairs[-1][0] + 1, pairs[-1][1] + 1))
+                if len(pairs) < self.least[n]:
+                    continue
+                ends.append((pairs[0][0] - pairs[0][1], pairs[-1][0]))
+                if TERMS.intersection(words[pairs[0][0]:pairs[-1][0]]) <= set(full):
+                    found.append((name, pairs, len(pairs) / len(full)))
+        return found
+
+
 def is_telling(word: str) -> bool:
     return word in TELLING or _NUMBER.fullmatch(word) is not None
 
 
 class NoticeFinder:
-    """Finds all places where a text covers enough of a known notice, with all words that tell its license from others."""
+    """Finds all places where a text covers enough of a license text or a known notice.
+
+    A notice must have all words that tell its license from others.
+    """
 
-    def __init__(self, notices=NOTICES, coverage: float = COVERAGE):
+    def __init__(self, notices=NOTICES, coverage: float = COVERAGE, texts: list[tuple[str, str]] | None = None):
         self.coverage = coverage
+        self.full = TextFinder(license_texts() if texts is None else texts, coverage)
         self.notices, self.own = [], {}
         for name, text in dict.fromkeys(notices):
             words = _WORD.findall(text.lower())
@@ -141,11 +221,15 @@ class NoticeFinder:
         """``(license, start, end, coverage)`` in code points, in order; the best of overlapping places."""
         lowered = (text or "").lower()
         words = _WORD.findall(lowered)
-        if self.seeds.keys().isdisjoint(words):
+        if self.seeds.keys().isdisjoint(words) and not self.full.candidates(words):
             return []
         places = [m.span() for m in _WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in places]
         tried, found = set(), []
+        for name, pairs, share in self.full.find(words):
+            # Words in between count as missing, so that a text is not taken for a shorter one that it contains.
+            start, end = pairs[0][0], pairs[-1][0]
+            found.append((share, len(pairs), len(pairs) / share - 2 * len(pairs) + end + 1 - start - len(pairs), places[start][0], places[end][1], name))
         for at, word in enumerate(words):
             for n, i in self.seeds.get(word, ()):
                 name, notice, _, telling = self.notices[n]
@@ -156,10 +240,10 @@ class NoticeFinder:
                 tried.add((n, at - i))
                 pairs = patience(words[start:at], notice[:i], start) + [(at, i)] + patience(words[at + 1:end], notice[i + 1:], at + 1, i + 1)
                 if len(pairs) >= self.coverage * len(notice) and self._tells(n, words, pairs):
-                    found.append((len(pairs) / len(notice), len(pairs), places[pairs[0][0]][0], places[pairs[-1][0]][1], name))
+                    found.append((len(pairs) / len(notice), len(pairs), len(notice) - 2 * len(pairs), places[pairs[0][0]][0], places[pairs[-1][0]][1], name))
         kept: list[tuple[str, int, int, float]] = []
         # Best: most words in place, less those that are missing.
-        for share, _, start, end, name in sorted(found, key=lambda f: (f[1] / f[0] - 2 * f[1], -f[1], f[2:])):
+        for share, _, _, start, end, name in sorted(found, key=lambda f: (f[2], -f[1], f[3:])):
             if all(end <= a or b <= start for _, a, b, _ in kept):
                 kept.append((name, start, end, share))
         return sorted(kept, key=lambda k: k[1])
@@ -168,6 +252,9 @@ class NoticeFinder:
 def find_licenses(docs: DataFrame, notices=NOTICES, coverage: float = COVERAGE) -> DataFrame:
     """One row per document: ``doc_id, licenses`` (distinct names) and ``notices`` (places with their coverage).
 
+    A place is a license's full text or a notice that names the license; its
+    coverage is the share of that wording's words found in order.
+
     Null and empty texts, and texts without a notice, have empty lists.  Rows
     that repeat a ``doc_id`` are each searched; other columns are not read.
     """

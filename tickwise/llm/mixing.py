@@ -2,7 +2,7 @@
 
 Each source's weight is a linear function of training time.  Its integral is
 the source's share of all words; the inverse of the running integral gives the
-training time at which each document of the source is due.  Documents are
+training time at which each use of a document is due.  Documents are
 never gathered by source: offsets within a source come from sums over hash
 ranges, followed by a running sum inside each range.
 """
@@ -32,6 +32,11 @@ def count_words(text):
     return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
+def _digest():
+    """Tells rows apart that share a ``doc_id``, or have none."""
+    return F.xxhash64("source", "text")
+
+
 def _by_turn(values, turn):
     return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (turn % len(values) + 1).cast("int"))
 
@@ -59,18 +64,9 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_passes: i
     return per.select("source", "source_size", "ramp", F.least(max_passes * F.col("source_size").cast("double"), level * F.col("weight")).alias("target"))
 
 
-def mixture(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_passes: int = MAX_PASSES, seed: int = 17) -> DataFrame:
-    """One row per document, in training order: ``doc_id, size, source_size, target, taken, position``.
-
-    ``size`` counts words; ``taken`` is the number of words that the mix uses
-    of the document, repeats counted.  A source's documents are laid end to end
-    in an order fixed by ``seed`` and repeated until its target is met, so its
-    ``taken`` sum to the target; one document of a source may be used in part.
-    ``position`` (0 to 1) is the time of first use, null for unused documents.
-    Null sources form one source; documents without words take nothing.
-    Rows that repeat a ``doc_id`` count as documents of their own.
-    """
-    sizes = materialize(docs.select("doc_id", "source", count_words("text").alias("size")), "document_sizes")
+def _planned(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_passes: int = MAX_PASSES, seed: int = 17) -> DataFrame:
+    """The columns of :func:`mixture` and ``digest``, in any order."""
+    sizes = materialize(docs.select("doc_id", "source", count_words("text").alias("size"), _digest().alias("digest")), "document_sizes")
     targets = source_targets(sizes, weights, ramps, max_passes).withColumnRenamed("source", "of_source")
     rows = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     rows = rows.withColumn("range", F.shiftright("draw", 64 - RANGE_BITS))
@@ -80,7 +76,7 @@ def mixture(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_passes: int = MAX
               .select("of_source", "of_range", F.coalesce(F.sum("range_size").over(before), F.lit(0)).alias("range_start")))
     ranges = (ranges.join(targets.withColumnRenamed("of_source", "t_source"), F.col("of_source").eqNullSafe(F.col("t_source")))
               .drop("t_source"))
-    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.join(ranges, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("range") == F.col("of_range")))
     offset = F.col("range_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
     rows = rows.withColumn("offset", offset).withColumn("budget", F.round("target").cast("long"))
@@ -89,11 +85,32 @@ def mixture(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS, max_passes: int = MAX
     last = F.greatest(F.lit(0), F.least("size", F.col("budget") - F.col("passes") * F.col("source_size") - F.col("offset")))
     rows = rows.withColumn("taken", (F.col("passes") * F.col("size") + last).cast("long"))
     # The weight runs from 2 / (1 + ramp) to ramp times that, with mean 1; solve its integral for the time.
-    done, start = F.try_divide("offset", "budget"), 2 / (1 + F.col("ramp"))
-    due = 2 * done / (start + F.sqrt(start * start + 2 * start * (F.col("ramp") - 1) * done))
-    position = F.when(F.col("taken") > 0, F.coalesce(due, F.lit(0.0)))
-    return (rows.select("doc_id", "size", "source_size", "target", "taken", position.alias("position"))
-            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
+    start = 2 / (1 + F.col("ramp"))
+
+    def due(turn):
+        done = F.try_divide(F.col("offset") + turn * F.col("source_size"), F.col("budget"))
+        return 2 * done / (start + F.sqrt(start * start + 2 * start * (F.col("ramp") - 1) * done))
+
+    uses = F.ceil(F.try_divide("taken", "size"))
+    positions = F.when(F.col("taken") > 0, F.transform(F.sequence(F.lit(0).cast("long"), uses - 1), due)).otherwise(F.array().cast("array<double>"))
+    rows = rows.withColumn("positions", positions)
+    return rows.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "positions", "digest")
+
+
+def mixture(docs: DataFrame, **settings) -> DataFrame:
+    """One row per document, in training order: ``doc_id, size, source_size, target, taken, position, positions``.
+
+    ``size`` counts words; ``taken`` is the number of words that the mix uses
+    of the document, repeats counted.  A source's documents are laid end to end
+    in an order fixed by ``seed`` and repeated until its target is met, so its
+    ``taken`` sum to the target; one document of a source may be used in part.
+    ``positions`` (0 to 1) are the times of all uses, and ``position`` is the
+    first of them, null for unused documents.
+    Null sources form one source; documents without words take nothing.
+    Rows that repeat a ``doc_id`` count as documents of their own.
+    ``settings`` are ``weights``, ``ramps``, ``max_passes`` and ``seed``.
+    """
+    return _planned(docs, **settings).drop("digest").orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.llm import exact_dedup, language, mixing, pieces, simhash
-from tickwise.sinks.tables import materialize
+from tickwise.sinks.tables import in_written_order, materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,13 +29,13 @@ def distinct_fingerprints(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target."""
+    """Repeat or leave out documents so that each source meets its target, in training order."""
     return mixing.mixed_corpus(docs)
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the texts; a document that the mix repeats appears as often."""
-    return pieces.encode_documents(docs)
+    """Encode the texts in training order; a document that the mix repeats appears as often."""
+    return pieces.encode_documents(in_written_order(docs.select("doc_id", "text")))
 
 
 STAGES = [
@@ -48,8 +48,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents below ``root``."""
+    """Apply all stages to the documents below ``root``; the result is in training order."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, root), name.replace(" ", "_"))
-    return docs
+    return in_written_order(docs)

@@ -114,14 +114,15 @@ def mixture(docs: DataFrame, **settings) -> DataFrame:
 
 
 def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of :func:`mixture` themselves, whole, each repeated as often as it is used.
+    """The documents of :func:`mixture` themselves, whole, once for each use, in training order.
 
     A last use counts if it covers at least half of the document.  Rows that
-    share a ``doc_id``, or have none, are repeated alike.
+    repeat ``doc_id``, source and text share their positions.
     """
-    plan = mixture(docs.select("doc_id", "source", "text"), **settings)
-    uses = plan.select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("uses")).where("uses > 0")
-    uses = uses.groupBy(F.col("doc_id").alias("of_id")).agg(F.max("uses").alias("uses"))
-    marked = docs.select("doc_id", whole_rows(docs).alias("document"))
-    return (marked.join(uses, F.col("doc_id").eqNullSafe(F.col("of_id"))).select("document", F.explode(F.sequence(F.lit(1), "uses")).alias("use"))
-            .select("document.*"))
+    plan = _planned(docs.select("doc_id", "source", "text"), **settings)
+    uses = plan.select("doc_id", "digest", F.slice("positions", 1, F.round(F.try_divide("taken", "size")).cast("int")).alias("positions")).where("size(positions) > 0")
+    uses = uses.groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(F.max("positions").alias("positions"))
+    marked = docs.select("doc_id", _digest().alias("digest"), whole_rows(docs).alias("document"))
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of_digest"))
+    return (marked.join(uses, same).select("doc_id", "digest", "document", F.explode("positions").alias("position"))
+            .orderBy("position", "doc_id", "digest").select("document.*"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +119,21 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def in_written_order(df: DataFrame) -> DataFrame:
+    """The rows of a table just read from files, in the order in which they were written.
+
+    Readers take large files first, so a sorted table does not come back
+    sorted.  ``df`` comes straight from the reader, without joins; one that reads
+    no files stays as it is.
+    """
+    try:
+        file = df.metadataColumn("_metadata")
+        rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), file["file_name"].alias("file"), file["row_index"].alias("at"))
+    except AnalysisException:
+        return df
+    return rows.orderBy("file", "at").select("row.*")
+
+
 def _cut(df: DataFrame) -> DataFrame:
     return materialize(df, "table_change")
 

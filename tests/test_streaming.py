@@ -74,7 +74,7 @@ def test_update_mode_revisions_follow_the_watermark(spark):
     got = [(r.batch, r.window_start.minute, r.open_price, r.close_price, r.trade_count) for r in rev]
     assert got == [(0, 0, 10.0, 11.0, 2), (1, 1, 12.0, 12.0, 1), (2, 0, 9.0, 11.0, 3), (3, 2, 13.0, 13.0, 1),
                    (4, 2, 13.0, 14.0, 2), (6, 11, 15.0, 15.0, 1)]
-    drops = {b: d for b, _, d in J.watermark_drops(q)}
+    drops = {int(p["batchId"]): sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p["stateOperators"]) for p in q.recentProgress}
     assert drops[5] == 1 and sum(drops.values()) == 1
 
 
@@ -85,7 +85,7 @@ def test_enricher_upsert_is_replay_safe_and_resumes(spark):
     table = f"{work}/candles"
     qs = J.run_trade_enricher(spark, src, table, f"{work}/ck", topic_target=f"{work}/topic",
                               snapshot_path=f"{work}/snap", quarantine_path=f"{work}/bad",
-                              trigger="availableNow")
+                              trigger="availableNow", starting="earliest")
     for q in qs:
         q.awaitTermination()
     row = TB.read_table(spark, table).collect()
@@ -95,7 +95,7 @@ def test_enricher_upsert_is_replay_safe_and_resumes(spark):
         .write.parquet(f"{work}/in/part-0001")
     qs = J.run_trade_enricher(spark, src, table, f"{work}/ck", topic_target=f"{work}/topic",
                               snapshot_path=f"{work}/snap", quarantine_path=f"{work}/bad",
-                              trigger="availableNow")
+                              trigger="availableNow", starting="earliest")
     for q in qs:
         q.awaitTermination()
     rows = TB.read_table(spark, table).collect()
@@ -141,12 +141,12 @@ def test_failed_sink_fails_the_batch_and_the_restart_replays_it(spark):
     src = _write_batches(spark, f"{work}/in", [[_message(1, 5, 10), _message(2, 30, 11)]])
     broken = {"url": "jdbc:derby:memory:tickwise_missing;create=true",
               "table": "no_such_table", "properties": {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}}
-    qs = J.run_trade_enricher(spark, src, f"{work}/candles", f"{work}/ck", trigger="availableNow", jdbc=broken)
+    qs = J.run_trade_enricher(spark, src, f"{work}/candles", f"{work}/ck", trigger="availableNow", jdbc=broken, starting="earliest")
     with pytest.raises(StreamingQueryException):
         for q in qs:
             q.awaitTermination()
     assert not TB.table_exists(spark, f"{work}/candles")
-    qs = J.run_trade_enricher(spark, src, f"{work}/candles", f"{work}/ck", trigger="availableNow")
+    qs = J.run_trade_enricher(spark, src, f"{work}/candles", f"{work}/ck", trigger="availableNow", starting="earliest")
     for q in qs:
         q.awaitTermination()
     rows = TB.read_table(spark, f"{work}/candles").collect()

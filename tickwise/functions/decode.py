@@ -96,6 +96,24 @@ def valid_trades(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     return decode_trades(messages, keep).where("valid")
 
 
+def repaired_trades(messages: DataFrame) -> DataFrame:
+    """Invalid trade messages that the message itself makes valid, as valid trades.
+
+    A missing symbol becomes the message key, and a price or quantity given as
+    text becomes its number, if it is plain digits with at most one point between them.
+    """
+    identity = ["topic", "partition", "offset"]
+    d = decode_trades(messages, keep=[*identity, "key", "value"]).where(~F.col("valid") & ~F.col("malformed"))
+
+    def number(field: str) -> Column:
+        text = F.get_json_object(F.col("value").cast("string"), f"$.{field}")
+        return F.coalesce(F.col(field), F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))).alias(field)
+
+    fixed = {"symbol": F.coalesce(F.col("symbol"), F.col("key").cast("string")).alias("symbol"), "price": number("price"), "quantity": number("quantity")}
+    rows = d.select(*identity, *[fixed.get(c, F.col(c)) for c in TRADE_COLUMNS], "event_ts")
+    return rows.dropna(subset=REQUIRED)
+
+
 def encode_json(df: DataFrame, columns: list[str], key: str | None = "symbol") -> DataFrame:
     """Keyed message rows: key = UTF-8 of ``key``, value = UTF-8 JSON of ``columns``."""
     value = F.encode(F.to_json(F.struct(*columns)), "UTF-8")

@@ -30,15 +30,22 @@ _MAX_MS = 9_000_000_000_000_000 // 1000
 
 
 def floor_ms(ms, width_ms: int) -> Column:
-    """Start of the epoch-aligned bucket of ``width_ms`` holding epoch-ms ``ms``."""
+    """Start of the epoch-aligned bucket of ``width_ms`` holding epoch-ms ``ms`` (NULL below the range of a BIGINT)."""
     ms = col(ms)
-    return ms - F.pmod(ms, F.lit(width_ms))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width_ms)))
+
+
+def next_ms(ms, width_ms: int) -> Column:
+    """End of the bucket of :func:`floor_ms`; the greatest BIGINT where it lies beyond the range."""
+    ms = col(ms)
+    end = F.try_add(ms, F.lit(width_ms) - F.pmod(ms, F.lit(width_ms)))
+    return F.when(ms.isNotNull(), F.coalesce(end, F.lit(2**63 - 1)))
 
 
 def ts_from_ms(ms) -> Column:
     """Epoch milliseconds to a timestamp; NULL for values no timestamp can hold."""
     ms = col(ms)
-    return F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
 def floor_ts(ts, width_seconds: int) -> Column:

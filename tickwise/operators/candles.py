@@ -55,6 +55,20 @@ def candles_from_trades(trades: DataFrame, width: str = "1 minute") -> DataFrame
     )
 
 
+def taker_flow(trades: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Volume of buyer-started and seller-started trades per symbol and window, and the buyers' share.
+
+    The seller starts a trade whose buyer was the maker.  The three volumes add
+    up to the candle's; the share is NULL without trades of a known side.
+    """
+    side = F.col("buyer_market_maker")
+    part = lambda which: F.coalesce(F.sum(F.when(which, F.col("quantity"))), F.lit(0.0))
+    flow = trades.groupBy(F.window("event_ts", width).alias("w"), "symbol").agg(
+        part(~side).alias("buy_volume"), part(side).alias("sell_volume"), part(side.isNull()).alias("unknown_volume"))
+    share = F.try_divide(F.col("buy_volume"), F.col("buy_volume") + F.col("sell_volume"))
+    return flow.select(F.col("w.start").alias("window_start"), "symbol", "buy_volume", "sell_volume", "unknown_volume", share.alias("buy_share"))
+
+
 _UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
 
 

@@ -74,6 +74,21 @@ def volume_anomalies(candles: DataFrame, threshold: float = 3.0, lookback_minute
         F.col("z").alias("anomaly_score"), "close_price", "volume")
 
 
+def volume_alerts(anomalies: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One alert per lasting spike: anomalies of a symbol at most ``gap_minutes`` after the one before.
+
+    ``symbol, opened_at, last_seen_at, anomalies, peak_score``.  Anomalies are few
+    (well under 1% of the candles), so a symbol's are ordered together.
+    """
+    in_time = Window.partitionBy("symbol").orderBy("detected_at")
+    at = F.unix_micros("detected_at")
+    opens = F.coalesce(at - F.lag(at).over(in_time) > gap_minutes * 60_000_000, F.lit(True))
+    marked = anomalies.select("symbol", "detected_at", "anomaly_score", opens.alias("_opens"))
+    run = F.max(F.when(F.col("_opens"), F.col("detected_at"))).over(in_time)
+    return marked.withColumn("opened_at", run).groupBy("symbol", "opened_at").agg(
+        F.max("detected_at").alias("last_seen_at"), F.count(F.lit(1)).alias("anomalies"), F.max("anomaly_score").alias("peak_score"))
+
+
 # -- RSI ---------------------------------------------------------------------
 
 RSI_STATE_SCHEMA = T.StructType([
@@ -224,6 +239,24 @@ def rsi_scan(candles: DataFrame, state: DataFrame | None = None, period: int = 1
     return result.select("symbol", "window_start", "close_price", "rsi"), new_state
 
 
+def rsi_trades(series: DataFrame, buy_below: float = 30, sell_above: float = 70) -> DataFrame:
+    """What buying below and selling above the given RSI would have earned, one row per purchase.
+
+    A symbol holds one position at most: of several buy signals in a row the
+    first one counts, and so of sell signals.  Only candles with a signal are
+    ordered by symbol.  An open position has no sale and no return.
+    """
+    buys = F.when(F.col("rsi") < buy_below, True).when(F.col("rsi") > sell_above, False)
+    signals = series.select("symbol", "window_start", "close_price", buys.alias("_buy")).where(F.col("_buy").isNotNull())
+    in_time = Window.partitionBy("symbol").orderBy("window_start")
+    turns = signals.withColumn("_before", F.lag("_buy").over(in_time)).where(~F.col("_buy").eqNullSafe(F.col("_before")))
+    sale = F.lead(F.struct("window_start", "close_price")).over(in_time)
+    return turns.withColumn("_sale", sale).where("_buy").select(
+        "symbol", F.col("window_start").alias("bought_at"), F.col("close_price").alias("buy_price"), F.col("_sale.window_start").alias("sold_at"),
+        F.col("_sale.close_price").alias("sell_price"),
+        ((F.try_divide(F.col("_sale.close_price"), F.col("close_price")) - 1) * 100).alias("return_pct"))
+
+
 def rsi(candles: DataFrame, period: int = 14) -> DataFrame:
     """Wilder RSI of every candle with a non-null close (full recomputation)."""
     rows, _ = rsi_scan(candles, None, period)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.decode import ends_with
+from tickwise.functions.timecols import floor_ms
 from tickwise.sinks.tables import materialize
 from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSHOT_COLUMNS
 
@@ -51,6 +52,14 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     return row_level.unionByName(el)
 
 
+def unusable_response() -> Column:
+    """Whether a response row has anything that :func:`response_rejects` lists."""
+    texts = F.when(ends_with(F.col("body"), "]"), F.from_json(F.col("body"), "array<string>"))
+    required = F.array(*[F.lit(k) for k in MARKET_REQUIRED_KEYS])
+    incomplete = F.exists(texts, lambda e: F.coalesce(F.size(F.array_except(required, F.json_object_keys(e))) > 0, F.lit(True)))
+    return (F.col("http_status") != 200) | texts.isNull() | F.coalesce(incomplete, F.lit(False))
+
+
 def coin_dictionary(catalog: DataFrame) -> dict[str, str]:
     """coin_id -> symbol of the catalog's polled coins (a bounded dimension)."""
     rows = (catalog.where(F.col("coin_id").isNotNull()).select("coin_id", "symbol").distinct().collect())
@@ -147,7 +156,7 @@ def price_divergence(snaps: DataFrame, trades: DataFrame) -> DataFrame:
     table with one row per (symbol, day).
     """
     def minute(ms: str) -> Column:
-        return (F.col(ms) - F.pmod(ms, F.lit(60_000))).alias("_min")
+        return floor_ms(ms, 60_000).alias("_min")
 
     snaps = materialize(snaps, "divergence_snapshots")
     polls = (snaps.select("symbol", "polled_at", minute("polled_at")).groupBy("symbol", "_min")

@@ -40,12 +40,12 @@ def snapshot_rows(latest: DataFrame, updated_at) -> DataFrame:
 
 def apply_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of candles into a snapshot: a symbol's row is replaced
-    only by a newer or equal window_start (the batch wins ties)."""
+    only by a newer or equal window_start (the batch wins ties).  Any write
+    to a symbol restarts its lifetime (updated_at)."""
     both = snapshot.select(*CANDLE_COLUMNS, "updated_at", F.lit(0).alias("_p")).unionByName(
         batch.select(*CANDLE_COLUMNS, "updated_at", F.lit(1).alias("_p")))
     key = (F.unix_micros("window_start").cast("decimal(38,0)") * F.lit(10) + F.col("_p").cast("decimal(38,0)"))
-    cols = _VALUE_COLUMNS + ["updated_at"]
-    merged = both.groupBy("symbol").agg(*[F.max_by(c, key).alias(c) for c in cols])
+    merged = both.groupBy("symbol").agg(*[F.max_by(c, key).alias(c) for c in _VALUE_COLUMNS], F.max("updated_at").alias("updated_at"))
     return merged.select(*CANDLE_COLUMNS, indicator_map().alias("indicator"), "updated_at")
 
 

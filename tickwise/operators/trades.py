@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.timecols import MINUTE_MS, floor_ms, hour_of_ms, ts_from_ms, utc_date
+from tickwise.functions.timecols import MINUTE_MS, hour_of_ms, next_ms, ts_from_ms, utc_date
 from tickwise.schemas import LEDGER_COLUMNS, TRADE_COLUMNS
 from tickwise.sinks.tables import materialize
 
@@ -87,8 +87,8 @@ def late_trades(trades: DataFrame, delay_ms: int = 10_000, blocks: int | None =
     within = Window.partitionBy("block").orderBy("timestamp", "partition", "offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
     scanned = t.withColumn("inside", F.max("trade_time").over(within)).join(prior, "block")
-    watermark = F.greatest("before", "inside") - F.lit(delay_ms)
-    window_end = floor_ms("trade_time", MINUTE_MS) + F.lit(MINUTE_MS)
+    watermark = F.try_subtract(F.greatest("before", "inside"), F.lit(delay_ms))
+    window_end = next_ms("trade_time", MINUTE_MS)
     return (scanned.withColumn("watermark", watermark)
             .where(F.col("watermark").isNotNull() & (window_end <= F.col("watermark")))
             .select("topic", "partition", "offset", "symbol", "trade_id", "trade_time", "watermark"))
@@ -119,7 +119,7 @@ def ingestion_lag(trades: DataFrame) -> DataFrame:
     ingestion_time - trade_time (ms)."""
     lag = trades.where(F.col("ingestion_time").isNotNull()).select(
         "symbol", hour_of_ms("trade_time").alias("hour"),
-        (F.col("ingestion_time") - F.col("trade_time")).alias("lag"))
+        F.try_subtract("ingestion_time", "trade_time").alias("lag")).where(F.col("lag").isNotNull())
     stats = nearest_rank_percentiles(lag, ["symbol", "hour"], "lag", {"lag_p50_ms": 50, "lag_p99_ms": 99})
     return stats.select("symbol", "hour", F.col("n").alias("trades"), "lag_p50_ms", "lag_p99_ms",
                         F.col("lag_max").alias("lag_max_ms"))

@@ -17,6 +17,7 @@ from tickwise.schemas import CANDLE_COLUMNS, CANDLE_GRAIN, ROLLUP_COLUMNS
 from tickwise.session import run_dir
 from tickwise.sinks import tables as TB
 from tickwise.sources import tables as src
+from tickwise.streaming import jobs as J
 
 # Stored tables are ordered by symbol, then time, inside each date partition.
 CANDLE_SORT = ["symbol", "window_start"]
@@ -45,6 +46,23 @@ def latest_candle_snapshot(spark: SparkSession, root: str, now=None) -> DataFram
     return S.snapshot_rows(S.latest_per_symbol(candles), stamp)
 
 
+def indicator_snapshot_expiry(spark: SparkSession, root: str, now=None, ttl_seconds: int = 120) -> DataFrame:
+    """Store the latest candle of every symbol up to ``now`` (default: the latest
+    candle end), stamped with its end, and expire entries older than
+    ``ttl_seconds``; returns the store afterwards."""
+    candles = src.minute_candles(spark, root)
+    now = D.latest_candle_end_value(candles) if now is None else as_utc(now)
+    path = f"{run_dir(spark, 'indicator_snapshot')}/latest_candles"
+    J.update_snapshot(spark, path, candles.where(F.col("window_end") <= F.lit(now)), F.col("window_end"))
+    J.expire_snapshot(spark, path, now, ttl_seconds)
+    return J.read_snapshot(spark, path).select(*CANDLE_COLUMNS, "updated_at")
+
+
+def taker_flow_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Traded volume per symbol and minute, split by who started the trade."""
+    return C.taker_flow(valid_trades(src.trade_messages(spark, root), keep=[]))
+
+
 def default_range(candles: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """One hour centred on the end of the stored history, where stored
     candles and recomputed ones overlap."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.timecols import as_utc
 from tickwise.operators import indicators as I
 from tickwise.operators import volume_model as VM
-from tickwise.schemas import ANOMALY_COLUMNS
+from tickwise.schemas import ALERT_COLUMNS, ANOMALY_COLUMNS
 from tickwise.session import run_dir
 from tickwise.sinks import tables as TB
 from tickwise.sources import tables as src
@@ -43,6 +43,45 @@ def anomaly_detector_job(spark: SparkSession, root: str, path: str | None = None
     return TB.read_table(spark, path).select(*ANOMALY_COLUMNS)
 
 
+def refresh_alerts(spark: SparkSession, anomalies: DataFrame, path: str, since, gap_minutes: int = 30) -> None:
+    """Bring the alerts table in line with all ``anomalies`` after changes from ``since`` on.
+
+    An alert that was still open at ``since`` is built anew from its start, so it
+    is extended and not raised again; closed ones stay as they are.
+    """
+    since, gap = as_utc(since), dt.timedelta(minutes=gap_minutes)
+    if not TB.table_exists(spark, path):
+        TB.create_table(I.volume_alerts(anomalies, gap_minutes), path, "opened_at", ["symbol", "opened_at"])
+        return
+    stored = TB.read_table(spark, path).select(*ALERT_COLUMNS)
+    still_open = F.col("last_seen_at") >= F.lit(since - gap)
+    starts = TB.materialize(stored.where(still_open).groupBy("symbol").agg(F.min("opened_at").alias("_from")), "open_alerts")
+    rows = anomalies.join(starts, "symbol", "left").where(F.col("detected_at") >= F.least("_from", F.lit(since)))
+    first = starts.select(F.min("_from")).first()[0]
+    lo = min(since, as_utc(first)) if first else since
+    new = I.volume_alerts(rows, gap_minutes).unionByName(stored.where(~still_open & (F.col("opened_at") >= F.lit(lo))))
+    last = max(as_utc(t) for t in [since, new.select(F.max("opened_at")).first()[0], stored.select(F.max("opened_at")).first()[0]] if t)
+    TB.replace_range(spark, path, new, "opened_at", lo, last + dt.timedelta(microseconds=1), ["symbol", "opened_at"])
+
+
+def volume_alert_job(spark: SparkSession, root: str, path: str | None = None, since=None) -> DataFrame:
+    """Turn the volume anomalies of all stored candles into alerts and write the alerts table; returns it.
+
+    On a later run over the same ``path``, ``since`` names the first changed
+    minute (default: the start of the history)."""
+    candles = src.minute_candles(spark, root)
+    anomalies = TB.materialize(I.volume_anomalies(candles), "anomalies")
+    path = path or f"{run_dir(spark, 'volume_alerts')}/alerts"
+    since = since or anomalies.select(F.min("detected_at")).first()[0] or dt.datetime(1970, 1, 1)
+    refresh_alerts(spark, anomalies, path, since)
+    return TB.read_table(spark, path).select(*ALERT_COLUMNS)
+
+
+def rsi_backtest(spark: SparkSession, root: str, buy_below: float = 30, sell_above: float = 70) -> DataFrame:
+    """Purchases and sales of trading every symbol by its 14-period RSI."""
+    return I.rsi_trades(rsi_14(spark, root), buy_below, sell_above)
+
+
 def rsi_14(spark: SparkSession, root: str, period: int = 14) -> DataFrame:
     """14-period Wilder RSI of each symbol's closes."""
     return I.rsi(src.minute_candles(spark, root), period)

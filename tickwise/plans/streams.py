@@ -9,7 +9,6 @@ a live topic the same functions run with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.schemas import CANDLE_COLUMNS, CANDLE_GRAIN, TRADE_COLUMNS
 from tickwise.session import run_dir
@@ -37,16 +36,25 @@ def _stored_candle_table(spark: SparkSession, root: str, path: str) -> str:
 
 
 def trade_enricher_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the trade topic into 1-minute candles: quarantine invalid
+    """Stream the whole trade topic into 1-minute candles: quarantine invalid
     trades, upsert candles into the stored table, publish revisions and keep
     the latest snapshot; returns the candle table afterwards."""
+    return trade_enricher_start_position(spark, root, "earliest")
+
+
+def trade_enricher_start_position(spark: SparkSession, root: str, starting="latest") -> DataFrame:
+    """The trade enricher as a new consumer that starts at 'latest' (default),
+    'earliest' or a partition -> offset map; returns the candle table afterwards.
+
+    Minutes with a trade among the messages read hold the candle of those
+    trades alone; all other stored candles stay as they are."""
     out = run_dir(spark, "trade_enricher")
     table = _stored_candle_table(spark, root, f"{out}/minute_candles")
     with J.state_partitions(spark, _parallelism(spark)):
         queries = J.run_trade_enricher(
             spark, table_path(root, "trade_messages"), table, f"{out}/checkpoints",
             topic_target=f"{out}/enriched_trades", snapshot_path=f"{out}/latest_candles",
-            quarantine_path=f"{out}/rejected_trades", trigger="availableNow")
+            quarantine_path=f"{out}/rejected_trades", trigger="availableNow", starting=starting)
     _await(queries)
     return TB.read_table(spark, table).select(*CANDLE_COLUMNS)
 
@@ -116,24 +124,3 @@ def stream_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
                                          "close_price double, volume double")
     return TB.read_table(spark, f"{out}/anomalies").select(
         "detected_at", "symbol", "anomaly_score", "close_price", "volume")
-
-
-def late_drop_counts(spark: SparkSession, source: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the 1-minute candle stream over a topic folder, one file per
-    micro-batch, and report per batch: input trade rows, the trade rows the
-    watermark drops because their window had closed, and Spark's own count
-    of rows dropped at the stateful operator (which sees partial aggregates,
-    one per window, symbol and task, rather than raw trades)."""
-    # progress of every batch is read back from the query, so keep all of it
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
-    with J.state_partitions(spark, _parallelism(spark)):
-        q = J.run_candle_metrics(spark, source, f"{checkpoint}/state", max_files_per_trigger=max_files_per_trigger)
-    counter = J.run_late_row_count(spark, source, f"{checkpoint}/late_rows", f"{checkpoint}/late_state",
-                                   max_files_per_trigger=max_files_per_trigger)
-    q.awaitTermination()
-    counter.awaitTermination()
-    state_rows = spark.createDataFrame(J.watermark_drops(q), "batch_id long, state_input_rows long, "
-                                                             "dropped_state_rows long")
-    rows = spark.read.parquet(f"{checkpoint}/late_rows").select(
-        F.col("batch").alias("batch_id"), "input_rows", F.col("late_trade_rows").alias("dropped_by_watermark"))
-    return rows.join(state_rows.select("batch_id", "dropped_state_rows"), "batch_id", "left").orderBy("batch_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_trades, reject_reason, valid_trades
-from tickwise.functions.timecols import as_utc, floor_ms, floor_ts, ts_lit
+from tickwise.functions.timecols import as_utc, floor_ts, next_ms, ts_lit
 from tickwise.operators import trades as T
 from tickwise.plans import defaults as D
 from tickwise.schemas import LEDGER_COLUMNS, TRADE_COLUMNS
@@ -114,7 +114,7 @@ def scan_ledger(spark: SparkSession, path: str, symbol: str, start, end) -> Data
     while d <= (hi - dt.timedelta(microseconds=1)).date():
         days.append(d)
         d += dt.timedelta(days=1)
-    t = spark.read.parquet(path).where(F.col(TB.PARTITION).isin(days) & (F.col("symbol") == symbol)
+    t = TB.read_table(spark, path).where(F.col(TB.PARTITION).isin(days) & (F.col("symbol") == symbol)
                                        & (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
     return t.select(*LEDGER_COLUMNS).orderBy(F.desc("time"))
 
@@ -147,11 +147,11 @@ def stream_late_drop_count(spark: SparkSession, root: str, width_seconds: int =
     """
     trades = valid_trades(src.trade_messages(spark, root), keep=["timestamp"])
     minutes = trades.groupBy(floor_ts("timestamp", width_seconds).alias("batch_start"),
-                             (floor_ms("trade_time", 60_000) + 60_000).alias("minute_end")).agg(
+                             next_ms("trade_time", 60_000).alias("minute_end")).agg(
         F.count(F.lit(1)).alias("n"), F.max("trade_time").alias("newest"))
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     batches = minutes.groupBy("batch_start").agg(F.max("newest").alias("newest")).select(
-        "batch_start", (F.max("newest").over(earlier) - 10_000).alias("watermark"))
+        "batch_start", F.try_subtract(F.max("newest").over(earlier), F.lit(10_000)).alias("watermark"))
     late = F.when(F.col("minute_end") <= F.col("watermark"), F.col("n")).otherwise(0)
     return minutes.join(batches, "batch_start").groupBy("batch_start").agg(
         F.sum("n").alias("trades"), F.first("watermark").alias("watermark"), F.sum(late).alias("dropped"))

@@ -58,6 +58,9 @@ LEDGER_COLUMNS = ["time", "symbol", "price", "quantity", "notional_value",
 # A volume anomaly.
 ANOMALY_COLUMNS = ["detected_at", "symbol", "anomaly_score", "close_price", "volume"]
 
+# A volume alert: one lasting spike of a symbol.
+ALERT_COLUMNS = ["symbol", "opened_at", "last_seen_at", "anomalies", "peak_score"]
+
 # Market snapshot record (one coin of one poll).
 SNAPSHOT_COLUMNS = [
     "symbol", "coin_id", "name", "current_price", "market_cap", "market_cap_rank",

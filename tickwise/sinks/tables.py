@@ -10,30 +10,32 @@ never overwritten while the plan that rewrites it still reads it, and a
 lost executor recomputes from the checkpoint rather than from a
 half-rewritten table.
 
-Removing a whole partition (retention, or a replaced range that ends up
-empty) is only done for tables this process created; other tables get the
-surviving partitions rewritten and the list of partitions to remove back.
+A partition that is removed as a whole (retention, or a replaced range that
+ends up empty) is entered in a list beside the table, which every reader here
+applies; writing rows to it takes it off the list.  Its files are only deleted
+where this process created the table.  Other tables keep them, hidden, and the
+caller gets the list of folders that may go.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.files import file_system as _fs
+from tickwise.files import read_note, write_note
 from tickwise.functions.timecols import as_utc, utc_date
 from tickwise.session import run_dir
 
-log = logging.getLogger(__name__)
-
 PARTITION = "date"
 HOUR = "hour"
 GRAINS = {"day": [PARTITION], "hour": [PARTITION, HOUR]}
 _LENGTH = {"day": dt.timedelta(days=1), "hour": dt.timedelta(hours=1)}
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_REMOVED = "_removed_partitions"
 _created_here: set[str] = set()
 
 
@@ -41,12 +43,6 @@ def _norm(path: str) -> str:
     return path.rstrip("/")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -70,8 +66,22 @@ def _subdirs(fs, p, prefix):
             and not st.getPath().getName().endswith(_NO_VALUE)]
 
 
+def _removed(spark: SparkSession, path: str) -> set[dt.datetime]:
+    """Start times of the partitions that the table no longer holds, though their files may be there."""
+    return {dt.datetime.fromisoformat(t) for t in read_note(spark, f"{_norm(path)}/{_REMOVED}") or []}
+
+
+def _set_removed(spark: SparkSession, path: str, starts: set[dt.datetime]) -> None:
+    if starts != _removed(spark, path):
+        write_note(spark, f"{_norm(path)}/{_REMOVED}", sorted(s.isoformat() for s in starts))
+
+
 def list_partitions(spark: SparkSession, path: str, grain: str = "day") -> list[dt.datetime]:
-    """Start times of a table's partitions, from a directory listing (no data scan)."""
+    """Start times of the partitions that a table holds, from a directory listing (no data scan)."""
+    return sorted(set(_folders(spark, path, grain)) - _removed(spark, path))
+
+
+def _folders(spark: SparkSession, path: str, grain: str) -> list[dt.datetime]:
     if not table_exists(spark, path):
         return []
     fs, p = _fs(spark, path)
@@ -83,7 +93,7 @@ def list_partitions(spark: SparkSession, path: str, grain: str = "day") -> list[
             out += [day + dt.timedelta(hours=int(h.getName().split("=", 1)[1])) for h in _subdirs(fs, d, HOUR)]
         else:
             out.append(day)
-    return sorted(out)
+    return out
 
 
 def _partition_path(path: str, start: dt.datetime, grain: str) -> str:
@@ -150,7 +160,7 @@ def with_partition(df: DataFrame, time_col: str, grain: str = "day") -> DataFram
 def _starts(df: DataFrame, grain: str) -> list[dt.datetime]:
     cols = partition_columns(grain)
     out = []
-    for r in df.select(*cols).distinct().collect():
+    for r in df.select(*cols).where(F.col(PARTITION).isNotNull()).distinct().collect():
         start = dt.datetime.combine(r[0], dt.time(), dt.timezone.utc)
         out.append(start + dt.timedelta(hours=r[1]) if grain == "hour" else start)
     return sorted(out)
@@ -196,15 +206,38 @@ def create_table(df: DataFrame, path: str, time_col: str, sort_cols: list | None
     return path
 
 
+def rebuild_table(df: DataFrame, path: str, time_col: str, sort_cols: list | None = None, grain: str = "day") -> None:
+    """Write ``df`` as the table's whole content, in place of what an earlier run left."""
+    if not table_exists(df.sparkSession, path):
+        create_table(df, path, time_col, sort_cols, grain)
+        return
+    rows = _cut(with_partition(df, time_col, grain))
+    before = set(list_partitions(df.sparkSession, path, grain))
+    _overwrite_partitions(rows, path, sort_cols, grain)
+    drop_partitions(df.sparkSession, path, sorted(before - set(_starts(rows, grain))), grain)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The rows of a stored table, without those of removed partitions."""
+    rows = spark.read.parquet(path)
+    removed = _removed(spark, path)
+    if not removed:
+        return rows
+    grain = "hour" if HOUR in rows.columns else "day"
+    held = list_partitions(spark, path, grain)
+    if not held:
+        return rows.where(F.lit(False))
+    first, at = held[0], F.struct(*partition_columns(grain))
+    start = F.struct(F.lit(first.date()), F.lit(first.hour)) if grain == "hour" else F.struct(F.lit(first.date()))
+    live = (F.col(PARTITION) >= F.lit(first.date())) & (at >= start) & ~_in_partitions([s for s in removed if s > first], grain)
+    return rows.where(live | F.col(PARTITION).isNull())
 
 
 def read_range(spark: SparkSession, path: str, time_col: str, lo, hi, grain: str = "day") -> DataFrame:
     """Rows with lo <= time_col <= hi, read from the partitions of that range alone."""
     lo, hi = as_utc(lo), as_utc(hi)
     parts = [s for s in list_partitions(spark, path, grain) if s <= hi and s + _LENGTH[grain] > lo]
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path)  # ``parts`` leaves out removed partitions
     return rows.where((_in_partitions(parts, grain) if parts else F.lit(False)) & F.col(time_col).between(F.lit(lo), F.lit(hi)))
 
 
@@ -213,19 +246,26 @@ def _overwrite_partitions(df: DataFrame, path: str, sort_cols: list | None, grai
     out = _laid_out(df, cols, sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
+    removed = _removed(df.sparkSession, path)
+    if removed:
+        _set_removed(df.sparkSession, path, removed - set(_starts(df, grain)))
 
 
 def drop_partitions(spark: SparkSession, path: str, starts: list[dt.datetime], grain: str = "day") -> list:
-    """Remove whole partitions of a table this process created; returns the
-    partitions left for the caller to remove otherwise."""
+    """Remove whole partitions from a table.
+
+    No reader sees them from then on.  Returns those whose files stay because
+    another process created the table.
+    """
     if not starts:
         return []
+    _set_removed(spark, path, _removed(spark, path) | set(starts))
     if _norm(path) not in _created_here:
-        log.warning("not removing %d partitions of %s: table not created by this process", len(starts), path)
         return list(starts)
     for s in starts:
         fs, p = _fs(spark, _partition_path(path, s, grain))
         fs.delete(p, True)
+    _set_removed(spark, path, _removed(spark, path) - set(starts))
     return []
 
 
@@ -241,7 +281,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], ti
     if not starts and table_exists(spark, path):
         return
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).where(_in_partitions(starts, grain))
+        existing = read_table(spark, path).where(_in_partitions(starts, grain))
         merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         _overwrite_partitions(_cut(merged), path, sort_cols, grain)
     else:
@@ -281,7 +321,7 @@ def apply_retention(spark: SparkSession, path: str, time_col: str, now, keep: dt
 
     Wholly expired partitions are removed without being read; the boundary
     partition (holding the cutoff) is rewritten without its expired rows.
-    Rows are never altered.  Returns partitions left for the caller.
+    Rows are never altered.  Returns the partitions whose files stay.
     """
     cutoff = as_utc(now) - keep
     schema_rows = spark.read.parquet(path).limit(0)

@@ -24,11 +24,15 @@ from tickwise.schemas import ANOMALY_COLUMNS, CANDLE_COLUMNS, CANDLE_GRAIN, CAND
 from tickwise.sinks import tables as TB
 from tickwise.sinks.jdbc import upsert_jdbc
 from tickwise.sinks.topic import publish
+from tickwise.sources.topic import start_position
 from tickwise.streaming.trades import WATERMARK_DELAY, candle_stream, decoded_stream, trade_stream
 
 CANDLE_SORT = ["symbol", "window_start"]
 #: Snapshot versions kept for readers that started before the newest one was written.
 SNAPSHOT_VERSIONS = 20
+#: Seconds that a snapshot entry lives after its last write.
+SNAPSHOT_TTL = 120
+_versions_written_here: set[str] = set()
 
 
 @contextlib.contextmanager
@@ -91,16 +95,48 @@ def update_snapshot(spark: SparkSession, snapshot_path: str, batch: DataFrame, n
     Each batch writes the next version from the newest one, so the version
     being read is never overwritten.  A symbol's row only gives way to the
     same or a newer minute, so a replayed batch changes nothing but its stamp.
+    Entries without a write for ``SNAPSHOT_TTL`` seconds are left behind.
     """
     rows = S.snapshot_rows(S.latest_per_symbol(batch.select(*CANDLE_COLUMNS)), now)
     versions = _versions(spark, snapshot_path)
-    merged = S.apply_batch(spark.read.parquet(versions[-1]), rows) if versions else rows
+    merged = S.fresh(S.apply_batch(spark.read.parquet(versions[-1]), rows), now, SNAPSHOT_TTL) if versions else rows
+    return _next_version(snapshot_path, versions, merged)
+
+
+def _next_version(snapshot_path: str, versions: list[str], rows: DataFrame) -> str:
     number = int(versions[-1].rsplit("=", 1)[1]) + 1 if versions else 0
     target = f"{snapshot_path}/version={number:012d}"
-    merged.write.mode("overwrite").parquet(target)
+    rows.write.mode("overwrite").parquet(target)
+    _versions_written_here.add(target)
     return target
 
 
+def drop_replaced_versions(spark: SparkSession, snapshot_path: str, keep: int = 1) -> list[str]:
+    """Delete all snapshot versions that this process wrote but the newest ``keep``; returns the other replaced ones."""
+    left = []
+    for path in _versions(spark, snapshot_path)[:-keep]:
+        if path in _versions_written_here:
+            fs, old = TB._fs(spark, path)
+            fs.delete(old, True)
+            _versions_written_here.discard(path)
+        else:
+            left.append(path)
+    return left
+
+
+def expire_snapshot(spark: SparkSession, snapshot_path: str, now, ttl_seconds: int = SNAPSHOT_TTL) -> list[str]:
+    """Remove entries without a write for ``ttl_seconds`` before ``now``, and replaced versions.
+
+    Without expired entries no version is written.  Returns replaced versions of
+    other processes, which stay; readers use the newest one alone.
+    """
+    stored = read_snapshot(spark, snapshot_path)
+    live = S.fresh(stored, now, ttl_seconds)
+    if live.count() < stored.count():
+        _next_version(snapshot_path, _versions(spark, snapshot_path), live)
+    return drop_replaced_versions(spark, snapshot_path)
+
+
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The newest version of the latest-candle snapshot."""
     versions = _versions(spark, snapshot_path)
@@ -117,9 +153,8 @@ def enrich_batch(spark: SparkSession, table_path: str | None, topic_target, snap
     table when ``jdbc`` gives url, table and properties (staged merge).
     Empty micro-batches are skipped.  Any sink error propagates, so Spark
     fails the batch and replays it on restart.  Of the snapshot versions that
-    this handler wrote, the newest ``SNAPSHOT_VERSIONS`` stay.
+    this process wrote, the newest ``SNAPSHOT_VERSIONS`` stay.
     """
-    written: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = _run_of(batch)
@@ -135,10 +170,8 @@ def enrich_batch(spark: SparkSession, table_path: str | None, topic_target, snap
             if topic_target is not None:
                 publish(encode_json(batch, CANDLE_COLUMNS, "symbol"), topic_target, topic, batch_id, run)
             if snapshot_path is not None:
-                written.append(update_snapshot(spark, snapshot_path, batch, F.current_timestamp()))
-                while len(written) > SNAPSHOT_VERSIONS:
-                    fs, old = TB._fs(spark, written.pop(0))
-                    fs.delete(old, True)
+                update_snapshot(spark, snapshot_path, batch, F.current_timestamp())
+                drop_replaced_versions(spark, snapshot_path, SNAPSHOT_VERSIONS)
         finally:
             batch.unpersist()
 
@@ -157,14 +190,17 @@ def quarantine_batch(path: str) -> Callable[[DataFrame, int], None]:
 
 def run_trade_enricher(spark: SparkSession, source, table_path: str | None, checkpoint: str,
                        topic_target=None, snapshot_path: str | None = None, quarantine_path: str | None = None,
-                       trigger="30 seconds", max_files_per_trigger: int | None = None, jdbc: dict | None = None, starting="earliest"):
+                       trigger="30 seconds", max_files_per_trigger: int | None = None, jdbc: dict | None = None, starting="latest"):
     """Start the enricher: invalid trades to a quarantine, and 1-minute candles
     (update mode, 10 s watermark) upserted into the candle table, published
     as revisions and folded into the latest snapshot.  Returns the queries.
 
-    ``starting`` says where a new checkpoint begins: 'earliest', 'latest'
-    (Kafka) or a partition -> offset map; the other jobs take it too.
+    ``starting`` says where a new checkpoint begins: 'latest' (a new consumer
+    leaves out what the topic holds already), 'earliest' or a partition ->
+    offset map.  A restart goes on where the checkpoint stopped.  The other
+    jobs take the parameter too and start with the earliest message.
     """
+    starting = start_position(spark, source, starting, checkpoint)
     queries = []
     if quarantine_path is not None:
         bad = decoded_stream(spark, source, max_files_per_trigger, starting).where(~F.col("valid"))
@@ -183,6 +219,7 @@ def run_final_candles(spark: SparkSession, source, out_path: str, checkpoint: st
                       trigger="availableNow", max_files_per_trigger: int | None = None, starting="earliest"):
     """Append-mode candles: each window is written once, when the watermark
     (greatest trade time seen minus 10 s) passes its end."""
+    starting = start_position(spark, source, starting, checkpoint)
     candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting), width)
     w = (candles.writeStream.outputMode("append").format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint))
@@ -194,6 +231,7 @@ def run_trade_dedup(spark: SparkSession, source, out_path: str, checkpoint: str,
     """Drop repeated deliveries of a trade: each (symbol, trade_id) is emitted
     once; keys are remembered until the trade-time watermark (``delay``
     behind the newest trade) passes them."""
+    starting = start_position(spark, source, starting, checkpoint)
     trades = decoded_stream(spark, source, max_files_per_trigger, starting).where("valid").withWatermark("event_ts", delay)
     unique = trades.dropDuplicatesWithinWatermark(["symbol", "trade_id"]).select(*TRADE_COLUMNS)
     w = (unique.writeStream.outputMode("append").format("parquet").option("path", out_path)
@@ -231,6 +269,7 @@ def run_candle_revisions(spark: SparkSession, source, target, checkpoint: str, t
                          deliver: Callable[[DataFrame, int], None] | None = None, starting="earliest"):
     """Emit every changed 1-minute candle on each micro-batch (update mode),
     optionally for one symbol only (a live feed)."""
+    starting = start_position(spark, source, starting, checkpoint)
     trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting)
     if symbol is not None:
         trades = trades.where(F.col("symbol") == symbol)
@@ -246,72 +285,6 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
         *[F.max_by(c, "batch").alias(c) for c in cols]).select(*CANDLE_COLUMNS)
 
 
-def run_candle_metrics(spark: SparkSession, source, checkpoint: str, trigger="availableNow",
-                       max_files_per_trigger: int | None = None, starting="earliest"):
-    """The 1-minute candle aggregate with a no-op sink: only its progress
-    metrics (input rows, rows dropped by the watermark) are of interest."""
-    trades = trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting)
-    w = (candle_stream(trades).writeStream.outputMode("update").format("noop")
-         .option("checkpointLocation", checkpoint))
-    return _trigger(w, trigger).start()
-
-
-def late_rows_batch(spark: SparkSession, state_path: str, delay_ms: int = 10_000, width_ms: int = 60_000):
-    """foreachBatch handler counting the trade rows of a micro-batch whose
-    window had already closed under the watermark (greatest trade time of
-    earlier batches minus ``delay_ms``), as the candle aggregate's watermark
-    rule drops them.
-
-    The running greatest trade time is kept per batch id under
-    ``state_path``, so a replayed batch reads the state before it and
-    rewrites its own entry.
-    """
-
-    last = {"batch": None, "max": None}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if last["batch"] is not None and last["batch"] == batch_id - 1:
-            before = last["max"]  # the previous batch of this run
-        else:  # first batch after a (re)start, or a replay: read the stored state
-            before = None
-            if TB.table_exists(spark, state_path):
-                prior = spark.read.parquet(state_path).where(F.col("batch") < batch_id)
-                before = prior.select(F.max("max_trade_time")).first()[0]
-        wm = None if before is None else before - delay_ms
-        window_end = F.col("trade_time") - F.pmod("trade_time", F.lit(width_ms)) + F.lit(width_ms)
-        late = F.lit(False) if wm is None else window_end <= F.lit(wm)
-        row = batch.agg(F.count(F.lit(1)).alias("input_rows"),
-                        F.count(F.when(late, 1)).alias("late_trade_rows"),
-                        F.max("trade_time").alias("batch_max")).first()
-        known = [v for v in (before, row["batch_max"]) if v is not None]
-        seen = max(known) if known else None
-        out = spark.createDataFrame([(batch_id, row["input_rows"], row["late_trade_rows"], seen)],
-                                    "batch long, input_rows long, late_trade_rows long, max_trade_time long")
-        (out.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(state_path))
-        last["batch"], last["max"] = batch_id, seen
-
-    return handle
-
-
-def run_late_row_count(spark: SparkSession, source, state_path: str, checkpoint: str, trigger="availableNow",
-                       max_files_per_trigger: int | None = None, starting="earliest"):
-    """Stateless stream over valid trades counting, per micro-batch, the rows
-    the candle aggregate's watermark drops."""
-    trades = decoded_stream(spark, source, max_files_per_trigger, starting).where("valid").select("trade_time")
-    w = trades.writeStream.foreachBatch(late_rows_batch(spark, state_path)).option("checkpointLocation", checkpoint)
-    return _trigger(w, trigger).start()
-
-
-def watermark_drops(query) -> list[tuple]:
-    """(batch_id, input rows, rows dropped by the watermark) of every recorded batch."""
-    out = []
-    for p in query.recentProgress:
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-        out.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped))
-    return out
-
-
 def anomalies_batch(spark: SparkSession, table_path: str, anomalies_path: str,
                     lookback_minutes: int = 30) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: upsert the batch's candles, rerun detection over
@@ -353,6 +326,7 @@ def anomalies_batch(spark: SparkSession, table_path: str, anomalies_path: str,
 def run_stream_anomalies(spark: SparkSession, source, table_path: str, anomalies_path: str, checkpoint: str,
                          trigger="availableNow", max_files_per_trigger: int | None = None, starting="earliest"):
     """Streaming candles feeding volume anomaly detection over stored candles."""
+    starting = start_position(spark, source, starting, checkpoint)
     candles = candle_stream(trade_stream(spark, source, WATERMARK_DELAY, max_files_per_trigger, starting))
     w = (candles.writeStream.outputMode("update")
          .foreachBatch(anomalies_batch(spark, table_path, anomalies_path))

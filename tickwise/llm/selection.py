@@ -30,3 +30,22 @@ def keep_rows(docs: DataFrame, digest: Column, verdicts: DataFrame) -> DataFrame
         return settled
     copies = rows.join(repeated, same, "left_semi").groupBy("doc_id", "digest").agg(F.first("document").alias("document"))
     return settled.unionByName(copies.select("document.*"))
+
+
+#: Keys that hold over this share of all rows are joined without moving their rows.
+HEAVY_SHARE = 1_000
+
+
+def join_counted(rows: DataFrame, groups: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has one row per key, and ``count`` says how many rows have it.
+
+    Keys with more than a thousandth of the rows are fewer than a thousand, so
+    these groups are broadcast and a key with a third of all rows stays spread
+    over the cluster.  The others are joined by a shuffle.
+    """
+    total = groups.agg(F.sum(count)).first()[0] or 0
+    heavy = groups.where(F.col(count) * HEAVY_SHARE > total)
+    if total < HEAVY_SHARE ** 2 or heavy.isEmpty():
+        return rows.join(groups, keys)
+    light = rows.join(F.broadcast(heavy.select(*keys)), keys, "left_anti").join(groups.where(F.col(count) * HEAVY_SHARE <= total), keys)
+    return light.unionByName(rows.join(F.broadcast(heavy), keys))

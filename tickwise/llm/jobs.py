@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import (exact_dedup, html_text, language, licenses, mixing, personal_data, pieces, secret_scan, simhash,
-                          vector_search)
+                          vector_groups, vector_search)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Article text of every web page."""
     return html_text.main_texts(_table(spark, root, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every embedding."""
+    return vector_groups.near_duplicate_vectors(_table(spark, root, "embeddings"))

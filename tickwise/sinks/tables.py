@@ -129,19 +129,21 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def in_written_order(df: DataFrame) -> DataFrame:
-    """The rows of a table just read from files, in the order in which they were written.
+def with_written_position(df: DataFrame) -> DataFrame:
+    """Add ``position``, a number that rises in the order in which Spark wrote the rows.
 
     Readers take large files first, so a sorted table does not come back
-    sorted.  ``df`` comes straight from the reader, without joins; one that reads
-    no files stays as it is.
+    sorted.  ``df`` comes straight from the reader, without joins; rows that come
+    from no files are numbered as they are.
     """
     try:
         file = df.metadataColumn("_metadata")
-        rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), file["file_name"].alias("file"), file["row_index"].alias("at"))
+        part = lambda pattern: F.regexp_extract(file["file_name"], pattern, 1).try_cast("long")
+        # Task and file number of the name part-00012-...-c003, then the row; 2^23 tasks, 2^12 files of a task, 2^28 rows of a file.
+        at = F.coalesce(part(r"^part-(\d+)"), F.lit(0)) * 2**40 + F.coalesce(part(r"-c(\d+)[.]"), F.lit(0)) * 2**28 + file["row_index"]
+        return df.select(*[F.col(f"`{c}`") for c in df.columns], at.alias("position"))
     except AnalysisException:
-        return df
-    return rows.orderBy("file", "at").select("row.*")
+        return df.select(*[F.col(f"`{c}`") for c in df.columns], F.monotonically_increasing_id().alias("position"))
 
 
 def _cut(df: DataFrame) -> DataFrame:

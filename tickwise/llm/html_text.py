@@ -24,6 +24,9 @@ from tickwise.llm.boosted_trees import BoostedTrees
 BLOCKS = frozenset("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th blockquote pre "
                    "figure figcaption nav header footer aside form fieldset menu dialog details summary address hr".split())
 UNREAD = frozenset("script style template noscript title svg iframe object select button textarea".split())
+#: Unread elements that never hold the parts of a page below; where one of these starts, the unread one was not closed.
+UNCLOSED = frozenset("svg select button title iframe".split())
+PARTS = BLOCKS - frozenset("div hr table tbody tr td th".split())
 VOID = frozenset("hr br img input meta link area base col embed source track wbr".split())
 #: Open elements that the start of another one ends, up to the given container.
 IMPLIED_ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
@@ -56,13 +59,18 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.at = _Node("html", None, frozenset())
         self.nodes, self.pieces = [self.at], [(self.at, [])]
-        self.links = self.unread = 0
+        self.links, self.unread = 0, []  # open unread elements, each with the element that holds it
         self.feed(page)
         self.close()
         for node in reversed(self.nodes[1:]):  # children follow their parents
             up = node.parent
             up.chars, up.linked, up.marks, up.nodes = up.chars + node.chars, up.linked + node.linked, up.marks + node.marks, up.nodes + node.nodes
 
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![...>`` as the comment that browsers take it for."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def _move(self, node):
         self.at = node
         self.pieces.append((node, []))
@@ -73,15 +81,19 @@ class PageTree(HTMLParser):
             node = node.parent
         if node.parent and node.tag in tags:
             self._move(node.parent)
+            while self.unread and self.unread[-1][1].depth > self.at.depth:
+                self.unread.pop()
 
     def handle_starttag(self, tag, attrs):
         if tag in UNREAD:
-            self.unread += 1
+            self.unread.append((tag, self.at))
         elif tag == "a":
             self.links += 1
         elif tag == "br":
             self.pieces[-1][1].append(" ")
         elif tag in BLOCKS and tag != "html":
+            while self.unread and self.unread[-1][0] in UNCLOSED and tag in PARTS:
+                self.unread.pop()
             if self.at.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
                 self._move(self.at.parent)
             if tag in IMPLIED_ENDS:
@@ -99,7 +111,9 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in UNREAD:
-            self.unread = max(0, self.unread - 1)
+            at = max((i for i, (name, _) in enumerate(self.unread) if name == tag), default=None)
+            if at is not None:
+                del self.unread[at:]
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:
@@ -115,15 +129,19 @@ class PageTree(HTMLParser):
         self.at.linked += size if self.links else 0
 
     def features(self) -> list[tuple]:
-        """One row per element: kind, attribute words, depth, siblings, and density of text and links below it."""
-        rows, above = [], {None: (False, False)}
+        """One row per element: kind, attribute words, depth, siblings, and density of text and links below it.
+
+        A form around most of the page's text is no part of its frame.
+        """
+        rows, above, most = [], {None: (False, False)}, self.nodes[0].chars / 2
         for node in self.nodes:
             framed, within = above[node.parent]
-            framed, within = framed or node.frame or node.tag in FRAME_TAGS, within or node.article or node.tag in ("article", "main")
+            frame_tag = node.tag in FRAME_TAGS and not (node.tag == "form" and node.chars > most)
+            framed, within = framed or node.frame or frame_tag, within or node.article or node.tag in ("article", "main")
             above[node] = framed, within
             peers = node.parent.children if node.parent else [node]
             up = node.parent or node
-            rows.append((node.tag in FRAME_TAGS, node.tag in ("article", "main"), node.tag[0] == "h" and node.tag[1:].isdigit(), node.tag == "p",
+            rows.append((frame_tag, node.tag in ("article", "main"), node.tag[0] == "h" and node.tag[1:].isdigit(), node.tag == "p",
                          node.tag in ("li", "ul", "ol"), node.tag in ("html", "body"), node.frame, node.article, framed, within, node.depth,
                          len(peers), log1p(node.chars), node.linked / (node.chars + 1), log1p(node.nodes), node.chars / node.nodes,
                          node.chars / (up.chars + 1)))

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words that tell licenses apart, besides numbers.  A notice must have its own in place, and no other between them.
-TELLING = set("""apache mit bsd isc zlib unlicense gnu general lesser library affero gpl lgpl agpl gfdl gplv2 gplv3 lgplv2 lgplv3 agplv3
-                 mozilla mpl eclipse epl artistic cc cc0 zero creative commons attribution nc sa nd noncommercial sharealike noderivatives
+TELLING = set("""apache mit bsd isc zlib unlicense gnu general lesser library affero gpl lgpl agpl gfdl mozilla mpl eclipse epl artistic cc cc0 zero creative commons attribution nc sa nd noncommercial sharealike noderivatives
                  noderivs""".split())
 _NUMBER = re.compile(r"v?\d+")
+#: Names written in one word with their version, as in GPLv3.
+_VERSIONED = re.compile(r"(?:[al]?gpl|gfdl|mpl|epl)v?\d+")
+#: Words that may stand between the names of two licenses of one notice.
+JOINING = {"and", "or", "the", "a", "under", "either", "both", "also", "license", "licenses", "licence", "licences"}
 #: How a notice names a license.
 LEADS = ("licensed under {}", "licensed under the {}", "released under the {}", "this work is licensed under the {}", "under the terms of the {}")
 #: Names of each license in notices; a license without its version goes by the name of its family.
@@ -181,13 +184,14 @@ class TextFinder:
 
 
 def is_telling(word: str) -> bool:
-    return word in TELLING or _NUMBER.fullmatch(word) is not None
+    return word in TELLING or any(p.fullmatch(word) for p in (_NUMBER, _VERSIONED))
 
 
 class NoticeFinder:
     """Finds all places where a text covers enough of a license text or a known notice.
 
-    A notice must have all words that tell its license from others.
+    A notice must have all words that tell its license from others.  Further
+    licenses that a notice names, as in "MIT or Apache 2.0", are found by name.
     """
 
     def __init__(self, notices=NOTICES, coverage: float = COVERAGE, texts: list[tuple[str, str]] | None = None):
@@ -199,6 +203,9 @@ class NoticeFinder:
             marks = {i for i, w in enumerate(words) if is_telling(w)}
             self.notices.append((name, words, marks, {words[i] for i in marks}))
             self.own.setdefault(name, set()).update(words[i] for i in marks)
+        self.names: dict[str, list[tuple[list[str], str]]] = {}
+        for words, name in sorted(((_WORD.findall(n.lower()), name) for name, names in NAMES.items() for n in names), key=lambda x: (-len(x[0]), x)):
+            self.names.setdefault(words[0], []).append((words, name))
         # A notice's telling words are all in the text, so one of them leads to it.  Without any, a text that
         # covers the notice holds at least one of any (1 - coverage) share of its words, plus one.
         common = Counter(w for _, words, _, _ in self.notices for w in set(words))
@@ -212,10 +219,21 @@ class NoticeFinder:
                 self.seeds.setdefault(words[i], []).append((n, i))
 
     def _tells(self, n: int, words: list[str], pairs: list[tuple[int, int]]) -> bool:
-        """Whether the pairs hold all telling words of notice ``n``, with no other license's between them."""
+        """Whether the pairs hold all telling words of notice ``n``, with no other license's between the pairs."""
         name, _, marks, _ = self.notices[n]
-        at = [i for i, j in pairs if j in marks]
-        return len(at) == len(marks) and all(w in self.own[name] or not is_telling(w) for w in (words[at[0]:at[-1]] if at else ()))
+        between = words[pairs[0][0]:pairs[-1][0]] if marks else ()
+        return sum(j in marks for _, j in pairs) == len(marks) and all(w in self.own[name] or not is_telling(w) for w in between)
+
+    def _joined(self, words: list[str], at: int) -> tuple[str, int, int] | None:
+        """``(license, first, last)`` of the license named next after word ``at``, if only joining words stand between."""
+        first, joined = at + 1, False
+        while first < len(words) and words[first] in JOINING:
+            joined |= words[first] in ("and", "or")
+            first += 1
+        for name, license in self.names.get(words[first], ()) if joined and first < len(words) else ():
+            if words[first:first + len(name)] == name:
+                return license, first, first + len(name) - 1
+        return None
 
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """``(license, start, end, coverage)`` in code points, in order; the best of overlapping places."""
@@ -246,6 +264,15 @@ class NoticeFinder:
         for share, _, _, start, end, name in sorted(found, key=lambda f: (f[2], -f[1], f[3:])):
             if all(end <= a or b <= start for _, a, b, _ in kept):
                 kept.append((name, start, end, share))
+        last_word = {end: i for i, (_, end) in enumerate(places)}
+        for _, _, end, _ in [*kept]:
+            more = self._joined(words, last_word[end])
+            while more:
+                name, start, end = more[0], places[more[1]][0], places[more[2]][1]
+                if any(a < end and start < b for _, a, b, _ in kept):
+                    break
+                kept.append((name, start, end, 1.0))
+                more = self._joined(words, more[2])
         return sorted(kept, key=lambda k: k[1])
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Bytes of text that a task encodes at once, and piece pairs that it keeps.
-BLOCK_BYTES = 8_000_000
-KNOWN_PAIRS = 1_000_000
-#: Encoded words that a task keeps for its next texts.
-KNOWN_WORDS = 500_000
+#: Bytes of text that a task encodes at once.
+BLOCK_BYTES = 2_000_000
+#: Piece pairs and encoded words that a task keeps for its next texts; about 60 MB each.
+KNOWN_PAIRS = 250_000
+KNOWN_WORDS = 250_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -44,7 +45,7 @@ class PieceModel:
             surface[i] = bytes([value])
         self.surface = pa.array(surface, pa.large_binary())
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -113,10 +114,10 @@ class PieceModel:
             self.words.clear()
         distinct = list(set(chain.from_iterable(words)))
         new = sorted(w for w in distinct if w not in self.words)
-        self.words.update(zip(new, self.encode_words(new)))
+        self.words.update(zip(new, (array("i", ids).tobytes() for ids in self.encode_words(new))))
         ids = list(map(self.words.__getitem__, distinct))
-        sizes = np.array([len(i) for i in ids], np.int64)
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         starts, place = np.cumsum(sizes) - sizes, {w: i for i, w in enumerate(distinct)}
         used = np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64)
         lengths = sizes[used]
@@ -132,13 +133,14 @@ class PieceModel:
         return [str(data[a:b], "utf-8", "replace").replace(SPACE, " ")[1:] if b > a else "" for a, b in zip(bounds, bounds[1:])]
 
 
-def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str | None = None, keep: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, ids, n_ids, restored``.
 
     ``ids`` are the pieces of the whole text, and ``restored`` tells whether
     decoding them gives the text back; that fails only for texts that hold the
     space mark itself.  Null and empty texts have no ids and count as restored.
     Rows that repeat a ``doc_id`` are each encoded; other columns are not read.
+    ``keep`` names a BIGINT column that the result carries on as it is.
     ``model_path`` defaults to the model in the folder ``TOKENIZER_DIR``; only
     the session's own process reads it.
     """
@@ -154,9 +156,10 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
                 bounds = np.r_[0, np.cumsum(counts)]
                 restored = [decoded == (t or "") for t, decoded in zip(texts, model.decode(ids, counts))]
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at), lists, pa.array(counts, pa.int64()), pa.array(restored)],
-                                                 ["doc_id", "ids", "n_ids", "restored"])
+                carried = [c.slice(at, end - at) for c in batch.columns[2:]]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at), lists, pa.array(counts, pa.int64()), pa.array(restored), *carried],
+                                                 ["doc_id", "ids", "n_ids", "restored", *batch.schema.names[2:]])
                 at = end
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, ids array<int>, n_ids long, restored boolean")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[F.col(f"`{keep}`")] * bool(keep))
+    return rows.mapInArrow(run, "doc_id long, ids array<int>, n_ids long, restored boolean" + f", `{keep}` long" * bool(keep))

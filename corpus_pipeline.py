@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.llm import exact_dedup, language, mixing, pieces, simhash
-from tickwise.sinks.tables import in_written_order, materialize
+from tickwise.sinks.tables import materialize, with_written_position
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,8 +34,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the texts in training order; a document that the mix repeats appears as often."""
-    return pieces.encode_documents(in_written_order(docs.select("doc_id", "text")))
+    """Encode the texts; ``position`` keeps their training order, and a document that the mix repeats appears as often."""
+    return pieces.encode_documents(with_written_position(docs.select("doc_id", "text")), keep="position")
 
 
 STAGES = [
@@ -52,4 +52,4 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, root), name.replace(" ", "_"))
-    return in_written_order(docs)
+    return docs.orderBy("position")

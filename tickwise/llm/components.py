@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.selection import join_counted
 from tickwise.sinks.tables import materialize
 
 
-def _regroup(pairs: DataFrame, keep_larger: bool) -> DataFrame:
+def _regroup(pairs: DataFrame, keep_larger: bool, total: int) -> DataFrame:
     """Point neighbours of each node at the smallest of them; ``pairs`` holds ``node, near``."""
-    lowest = pairs.groupBy("node").agg(F.min("near").alias("lowest")).withColumn("lowest", F.least("node", "lowest"))
-    joined = pairs.join(lowest, "node")
+    lowest = pairs.groupBy("node").agg(F.min("near").alias("lowest"), F.count(F.lit(1)).alias("degree")).withColumn("lowest", F.least("node", "lowest"))
+    joined = join_counted(pairs, lowest, ["node"], "degree", total)  # the centre of a large group has a good part of all links
     if keep_larger:
         moved = joined.where("near > node").select(F.col("near").alias("node"), F.col("lowest").alias("near"))
     else:
@@ -35,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return current.withColumnRenamed("near", "component")
         seen = mark
         both = current.unionByName(current.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        current = materialize(_regroup(_regroup(both, keep_larger=True), keep_larger=False), "components")
+        current = materialize(_regroup(_regroup(both, True, 2 * mark[0]), False, mark[0]), "components")

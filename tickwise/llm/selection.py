@@ -36,14 +36,15 @@ def keep_rows(docs: DataFrame, digest: Column, verdicts: DataFrame) -> DataFrame
 HEAVY_SHARE = 1_000
 
 
-def join_counted(rows: DataFrame, groups: DataFrame, keys: list[str], count: str) -> DataFrame:
+def join_counted(rows: DataFrame, groups: DataFrame, keys: list[str], count: str, total: int | None = None) -> DataFrame:
     """``rows`` with the columns of their group; ``groups`` has one row per key, and ``count`` says how many rows have it.
 
     Keys with more than a thousandth of the rows are fewer than a thousand, so
     these groups are broadcast and a key with a third of all rows stays spread
-    over the cluster.  The others are joined by a shuffle.
+    over the cluster.  The others are joined by a shuffle.  ``total`` is the number
+    of rows, if known.
     """
-    total = groups.agg(F.sum(count)).first()[0] or 0
+    total = (groups.agg(F.sum(count)).first()[0] or 0) if total is None else total
     heavy = groups.where(F.col(count) * HEAVY_SHARE > total)
     if total < HEAVY_SHARE ** 2 or heavy.isEmpty():
         return rows.join(groups, keys)

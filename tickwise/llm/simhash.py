@@ -17,11 +17,11 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.selection import keep_rows
+from tickwise.llm.selection import join_counted, keep_rows
 from tickwise.sinks.tables import materialize
 
 SHINGLE_WORDS = 4
@@ -29,8 +29,8 @@ MAX_BITS = 4
 HASH_SEED = 42
 #: Shingles of one text that are hashed at once.
 SHINGLE_BLOCK = 65_536
-#: Reference fingerprints of the distance table: random, but the same everywhere.
-PIVOTS = np.random.default_rng(64).integers(0, 2**64, 12, dtype=np.uint64)
+#: Reference fingerprints of the distance table: random, but the same everywhere.  One byte each holds a distance.
+PIVOTS = np.random.default_rng(64).integers(0, 2**64, 8, dtype=np.uint64).view(np.int64).tolist()
 #: Fingerprints of one bucket that a task compares at once; larger buckets are cut into parts that meet pairwise.
 BUCKET_ROWS = 8_192
 
@@ -76,6 +76,14 @@ def _masks(max_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def pivot_distances(prints: Column) -> Column:
+    """Distances of a fingerprint to all pivots, a byte each, as one BIGINT."""
+    packed = F.lit(0).cast("long")
+    for i, pivot in enumerate(PIVOTS):
+        packed = packed.bitwiseOR(F.call_function("shiftleft", F.bit_count(prints.bitwiseXOR(F.lit(pivot))).cast("long"), F.lit(8 * i)))
+    return packed
+
+
 def _near(prints, table, others, other_table, max_bits: int):
     """Which of two equally long (or broadcast) rows of fingerprints are within ``max_bits``."""
     gap = np.abs(table.astype(np.int8) - other_table.astype(np.int8)).max(axis=-1)
@@ -107,18 +115,16 @@ def _bucket_links(ids, prints, table, max_bits: int) -> Iterator[tuple[int, int]
 def _links(max_bits: int):
     """Links of rows (``bucket`` columns, ``node``, ``print``) that arrive ordered by bucket."""
     def flush(table: pa.Table) -> pa.RecordBatch:
-        ids, prints = (table.column(c).to_numpy() for c in ("node", "print"))
-        prints = prints.view(np.uint64)
+        ids, prints, packed = (table.column(c).to_numpy() for c in ("node", "print", "distances"))
+        prints, distances = prints.view(np.uint64), packed.view(np.uint8).reshape(-1, len(PIVOTS))
         keys = np.stack([table.column(c).to_numpy() for c in ("mask", "value", "part", "other")])
         starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
         sizes = np.diff(np.r_[starts, len(ids)])
         two = starts[sizes == 2]
-        distances = lambda x: np.bitwise_count(x[:, None] ^ PIVOTS)
-        near = two[_near(prints[two], distances(prints[two]), prints[two + 1], distances(prints[two + 1]), max_bits)] if len(two) else two
+        near = two[_near(prints[two], distances[two], prints[two + 1], distances[two + 1], max_bits)]
         found = [(ids[near], ids[near + 1])]
         for a, n in zip(starts[sizes > 2], sizes[sizes > 2]):
-            own = prints[a:a + n]
-            pairs = list(_bucket_links(ids[a:a + n], own, distances(own), max_bits))
+            pairs = list(_bucket_links(ids[a:a + n], prints[a:a + n], distances[a:a + n], max_bits))
             if pairs:
                 found.append(tuple(np.array(pairs, np.int64).T))
         left, right = (np.concatenate(x) for x in zip(*found))
@@ -150,13 +156,15 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, bucket_rows: i
     """
     buckets = F.explode(F.array(*[F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(F.lit(m)).alias("value"))
                                   for i, m in enumerate(_masks(max_bits))]))
-    keyed = nodes.select("node", "print", buckets.alias("b")).select("node", "print", "b.*")
+    # The distance table is computed once, before fingerprints are copied to their buckets.
+    known = materialize(nodes.select("node", "print", pivot_distances(F.col("print")).alias("distances")), "pivot_distances")
+    keyed = known.select("node", "print", "distances", buckets.alias("b")).select("node", "print", "distances", "b.*")
     full = (keyed.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
             .select("mask", "value", F.ceil(F.col("n") / bucket_rows).cast("int").alias("parts")))
     keyed = keyed.join(full, ["mask", "value"])
     own = F.pmod(F.xxhash64("node"), "parts").cast("int")
     meets = keyed.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cells = meets.select("mask", "value", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"), "node", "print")
+    cells = meets.select("mask", "value", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"), "node", "print", "distances")
     keys = ["mask", "value", "part", "other"]
     return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_links(max_bits), "node long, near long")
 
@@ -164,11 +172,12 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, bucket_rows: i
 def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     """Fingerprints of all documents, with the ``group`` of each and the group's smallest ``doc_id`` as ``component_id``."""
     prints = materialize(document_fingerprints(docs, words), "fingerprints")
-    nodes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("least")).withColumn("node", F.col("print")), "fingerprint_nodes")
+    nodes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies")).withColumn("node", F.col("print")), "fingerprint_nodes")
     components = connected_components(fingerprint_links(nodes, max_bits))
-    grouped = materialize(nodes.join(components, "node", "left").select("print", "least", F.coalesce("component", "node").alias("group")), "fingerprint_groups")
-    least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
-    return prints.join(grouped.join(least, "group").drop("least"), "print")
+    grouped = materialize(nodes.join(components, "node", "left").select("print", "least", "copies", F.coalesce("component", "node").alias("group")), "fingerprint_groups")
+    least = grouped.groupBy("group").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("members"))
+    known = join_counted(grouped, least, ["group"], "members").select("print", "copies", "group", "component_id")
+    return join_counted(prints, known, ["print"], "copies").drop("copies")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -1,10 +1,10 @@
 """Secrets in documents: regular-expression rules behind a trigram index.
 
 From each rule's expression follows a Boolean query over the character triples
-that every match must contain.  A document's postings are those of the rules'
-trigrams that occur in it; they lie beside the document, so that intersecting
-them moves no text.  A rule runs only on documents that satisfy its query, and
-on all documents if it has no mandatory trigram.
+that every match must contain.  The index lists the documents of each of these
+trigrams; intersecting the lists of a query gives the rule's candidates, and the
+rule runs on their texts alone.  A rule without a mandatory trigram runs on all
+texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.spans import any_of, count_kind, listed, matches
+from tickwise.llm.spans import SPAN, count_kind, listed, matches
+from tickwise.sinks.tables import materialize
 
 #: Kind, expression, and the least length of a reported match or of its quoted value.
 BASE_RULES = {
@@ -35,6 +36,8 @@ MORE_RULES = {
 #: The value of an assignment, after the name, quotes and sign.
 _VALUE = r"""^[A-Za-z_]+["']?\x20*[:=]\x20*["']?"""
 _GAP = "\0"
+#: Trigrams that a query takes from each way to match; more of them exclude hardly any further text.
+GRAMS = 3
 
 
 def _literals(tree) -> list[str]:
@@ -57,34 +60,57 @@ def _literals(tree) -> list[str]:
     return ["".join(choice) for choice in product(*(part(op, value) for op, value in tree))]
 
 
-def trigram_query(pattern: str) -> list[set[str]]:
-    """Alternatives of lower-case trigrams, one of which occurs in full in each match; empty if a match may have none."""
-    alternatives = [{piece[i:i + 3].lower() for piece in way.split(_GAP) for i in range(len(piece) - 2)}
-                    for way in _literals(re._parser.parse(pattern))]
+def trigram_query(pattern: str, most: int = GRAMS) -> list[set[str]]:
+    """Alternatives of lower-case trigrams, one of which occurs in full in each match; empty if a match may have none.
+
+    Of a longer literal, ``most`` trigrams spread over its length are taken.
+    """
+    alternatives = []
+    for way in _literals(re._parser.parse(pattern)):
+        grams = list(dict.fromkeys(piece[i:i + 3].lower() for piece in way.split(_GAP) for i in range(len(piece) - 2)))
+        alternatives.append({grams[i * (len(grams) - 1) // max(1, most - 1)] for i in range(most)} if len(grams) > most else set(grams))
     return [] if not all(alternatives) else [a for i, a in enumerate(alternatives) if a not in alternatives[:i]]
 
 
-def _satisfied(postings: Column, query: list[set[str]]) -> Column:
-    return any_of([F.size(F.array_intersect(postings, F.array(*[F.lit(g) for g in sorted(grams)]))) == len(grams)
-                   for grams in query]) if query else F.lit(True)
+def _key() -> Column:
+    """Names a document in the index.  Rows that share an id share their entries; the rules decide on each text anyway."""
+    return F.xxhash64("doc_id")
+
+
+def trigram_index(docs: DataFrame, grams: list[str]) -> DataFrame:
+    """``gram, key``: the documents in which each of the trigrams occurs, in any letter case."""
+    lowered = docs.select(_key().alias("key"), F.lower("text").alias("lowered"))
+    held = F.array_compact(F.array(*[F.when(F.contains("lowered", F.lit(g)), F.lit(g)) for g in grams]))
+    return lowered.select(F.explode(held).alias("gram"), "key")
+
+
+def candidates(index: DataFrame, queries: dict[str, list[set[str]]]) -> DataFrame:
+    """``key, rules``: the rules whose query a document satisfies, by intersecting the postings of its trigrams."""
+    terms = [F.struct(F.lit(kind).alias("rule"), F.lit(way).alias("way"), F.lit(gram).alias("gram"), F.lit(len(grams)).alias("needed"))
+             for kind, query in queries.items() for way, grams in enumerate(query) for gram in sorted(grams)]
+    wanted = index.sparkSession.range(1).select(F.inline(F.array(*terms)))
+    both = index.distinct().join(F.broadcast(wanted), "gram").groupBy("key", "rule", "way", "needed").agg(F.count(F.lit(1)).alias("held"))
+    return both.where("held = needed").groupBy("key").agg(F.collect_set("rule").alias("rules"))
 
 
 def secret_spans(docs: DataFrame, more_rules: dict[str, str] = MORE_RULES) -> DataFrame:
     """``doc_id, spans``: secrets of every whole text (null: none), rule by rule."""
     rules = {**BASE_RULES, **more_rules}
     queries = {kind: trigram_query(pattern) for kind, pattern in rules.items()}
-    grams = sorted({g for query in queries.values() for way in query for g in way})
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("lowered", F.lower("text"))
-    rows = rows.select("doc_id", "text", F.array_compact(F.array(*[F.when(F.contains("lowered", F.lit(g)), F.lit(g)) for g in grams])).alias("postings"))
-    found = []
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    index = materialize(trigram_index(docs, sorted({g for query in queries.values() for way in query for g in way})), "trigram_index")
+    found = materialize(candidates(index, queries), "secret_candidates")
+    # Spark broadcasts the candidates while they are few, and joins by a shuffle beyond that.
+    rows = docs.withColumn("key", _key()).join(found, "key", "left")
+    spans = []
     for rank, (kind, pattern) in enumerate(rules.items()):
-        spans = F.when(_satisfied(F.col("postings"), queries[kind]) & F.col("text").rlike(pattern),
-                       matches(F.col("text"), pattern, kind, rank))
+        runs = F.coalesce(F.array_contains("rules", kind), F.lit(False)) if queries[kind] else F.lit(True)
+        hits = F.when(runs & F.col("text").rlike(pattern), matches(F.col("text"), pattern, kind, rank))
         if kind == "assign":
-            spans = F.filter(spans, lambda s: F.length(F.regexp_replace(s["value"], _VALUE, "")) >= 8)
-        rows, found = rows.withColumn(f"found_{rank}", spans), [*found, F.coalesce(F.col(f"found_{rank}"), F.array())]
-    return rows.select("doc_id", F.concat(*found).alias("spans"))
+            hits = F.filter(hits, lambda s: F.length(F.regexp_replace(s["value"], _VALUE, "")) >= 8)
+        rows = rows.withColumn(f"found_{rank}", F.coalesce(hits, F.array().cast(SPAN)))
+        spans.append(f"found_{rank}")
+    return rows.select("doc_id", F.concat(*spans).alias("spans"))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_trades, reject_reason
-from tickwise.functions.text import post_text, tag_symbols
+from tickwise.functions.text import keyword_dictionary, post_text, tag_symbols
 from tickwise.operators import candles as C
 from tickwise.operators import indicators as I
 from tickwise.operators import market as M
 from tickwise.operators import snapshot as S
 from tickwise.operators import trades as T
+from tickwise.operators.market import snapshots
+from tickwise.operators.posts import tagged_posts
 from tickwise.plans.candles import refresh_range
 from tickwise.schemas import CANDLE_SCHEMA, MESSAGE_SCHEMA
 from tickwise.sinks import tables as TB
@@ -128,13 +130,34 @@ def test_reject_reasons(spark):
 
 
 def test_keyword_tagging_modes(spark):
-    dictionary = [("BTCUSDT", ["bitcoin", "btc", "xbt"]), ("ETHUSDT", ["ethereum", "eth"])]
+    catalog = spark.createDataFrame([("ETHUSDT", ["ethereum", "eth"]), ("BTCUSDT", ["bitcoin", "btc", "xbt"]), ("BNBUSDT", None), ("DOTUSDT", ["d.t", ""])],
+                                    "symbol string, keywords array<string>")
     posts = spark.createDataFrame([("Bitcoin vs ETH", None), ("A new method", ""), ("Hello", None),
-                                   ("$btc and #eth, bitcoin's", "")], "title string, selftext string")
-    sub = [r[0] for r in posts.select(tag_symbols(post_text(), dictionary)).collect()]
-    word = [r[0] for r in posts.select(tag_symbols(post_text(), dictionary, whole_word=True)).collect()]
-    assert sub == [["BTCUSDT", "ETHUSDT"], ["ETHUSDT"], [], ["BTCUSDT", "ETHUSDT"]]
-    assert word == [["BTCUSDT", "ETHUSDT"], [], [], ["BTCUSDT", "ETHUSDT"]]
+                                   ("$btc and #eth, bitcoin's", ""), ("d.t dot", "")], "title string, selftext string")
+    posts = posts.withColumn("keywords", keyword_dictionary(catalog))
+    sub = [r[0] for r in posts.select(tag_symbols(post_text(), F.col("keywords"))).collect()]
+    word = [r[0] for r in posts.select(tag_symbols(post_text(), F.col("keywords"), whole_word=True)).collect()]
+    assert sub == [["BTCUSDT", "ETHUSDT"], ["ETHUSDT"], [], ["BTCUSDT", "ETHUSDT"], ["DOTUSDT"]]
+    assert word == [["BTCUSDT", "ETHUSDT"], [], [], ["BTCUSDT", "ETHUSDT"], ["DOTUSDT"]]
+
+
+def test_plans_do_not_grow_with_the_catalog(spark):
+    posts = spark.createDataFrame([("Bitcoin", "word7 and more", "Bitcoin", 1.0)], "title string, selftext string, subreddit string, created_utc double")
+    plans = []
+    for size in (2, 2_000):
+        catalog = spark.range(size).select(F.concat(F.lit("S"), "id").alias("symbol"), F.array(F.concat(F.lit("word"), "id")).alias("keywords"))
+        tagged = tagged_posts(posts, catalog)
+        plans.append(len(tagged._jdf.queryExecution().optimizedPlan().toString()))
+    assert plans[1] < plans[0] + 100 and tagged.first()["symbols"] == ["S7"]
+
+
+def test_symbols_that_share_a_coin_all_get_its_snapshot(spark):
+    coin = {"id": "bitcoin", "name": "B", "current_price": 1.0, "market_cap": 5.0, "market_cap_rank": 1, "total_volume": 1.0, "high_24h": 1.0, "low_24h": 1.0,
+            "circulating_supply": 1.0}
+    responses = spark.createDataFrame([(1, 5, 200, json.dumps([coin]))], "poll_id long, polled_at long, http_status int, body string")
+    catalog = spark.createDataFrame([("BTCUSDT", "bitcoin"), ("BTCEUR", "bitcoin"), ("X", None)], "symbol string, coin_id string")
+    assert sorted(r["symbol"] for r in snapshots(responses, catalog).collect()) == ["BTCEUR", "BTCUSDT"]
+    assert snapshots(responses, catalog.limit(0)).count() == 0
 
 
 def test_change_bands(spark):

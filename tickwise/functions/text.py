@@ -1,14 +1,11 @@
 """Keyword tagging of free text against the asset catalog's keyword lists.
 
-The catalog is a fixed-size dimension, so its keyword lists are compiled
-into one JVM-side expression (``contains`` or a word-boundary regex per
-symbol); posts are never paired with catalog rows.
+The catalog's keyword lists reach every task as one small value that each text is
+searched for; posts are never paired with catalog rows.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,51 +23,35 @@ def tracked_community(communities: list[str] | None = None) -> Column:
     return F.lower(F.col("subreddit")).isin(names)
 
 
-def keyword_dictionary(catalog: DataFrame) -> list[tuple[str, list[str]]]:
-    """(symbol, keywords) pairs of the catalog, sorted by symbol.
+def _escaped(keyword: Column) -> Column:
+    return F.regexp_replace(keyword, r"(\p{Punct})", r"\\$1")
 
-    Only symbols with a non-empty keyword list take part.  The catalog is a
-    dimension of fixed size.
-    """
-    rows = (catalog.where(F.size("keywords") > 0)
-            .select("symbol", "keywords").distinct()
-            .orderBy("symbol").collect())
-    merged: dict[str, list[str]] = {}
-    for r in rows:
-        merged.setdefault(r["symbol"], [])
-        for k in r["keywords"]:
-            if k is not None and k != "" and k not in merged[r["symbol"]]:
-                merged[r["symbol"]].append(k)
-    return [(s, ks) for s, ks in sorted(merged.items()) if ks]
 
+def keyword_dictionary(catalog: DataFrame) -> Column:
+    """The catalog's keywords as one value: ``symbol``, ``keywords`` and a whole-word ``pattern`` of each tagged symbol.
 
-def _whole_word_pattern(keywords: list[str]) -> str:
-    alternatives = "|".join(re.escape(k) for k in keywords)
-    return f"(?<![A-Za-z0-9])(?:{alternatives})(?![A-Za-z0-9])"
+    Spark computes it once per query, so plans stay the same however long the catalog is.
+    """
+    words = catalog.select("symbol", F.explode("keywords").alias("keyword")).where("keyword <> ''").groupBy("symbol").agg(
+        F.sort_array(F.collect_set("keyword")).alias("keywords"))
+    pattern = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), F.array_join(F.transform("keywords", _escaped), "|"), F.lit(")(?![A-Za-z0-9])"))
+    return words.agg(F.sort_array(F.collect_list(F.struct("symbol", "keywords", pattern.alias("pattern"))))).scalar()
 
 
-def tag_symbols(text: Column, dictionary: list[tuple[str, list[str]]], whole_word: bool = False) -> Column:
+def tag_symbols(text: Column, dictionary: Column, whole_word: bool = False) -> Column:
     """Sorted array of symbols whose keywords occur in ``text``.
 
     Substring mode tags "method" as containing "eth"; whole-word mode needs
     both neighbours of the keyword to be non-alphanumeric ASCII (or the text
     edge), so "$btc" and "btc's" match and "method" does not.
     """
-    if not dictionary:
-        return F.array().cast("array<string>")
-    hits = []
-    for symbol, keywords in dictionary:
-        if whole_word:
+    def tags(text: Column) -> Column:
+        def occurs(entry: Column) -> Column:
+            seen = F.exists(entry["keywords"], lambda k: F.contains(text, k))
             # the regex only runs on texts that contain a keyword at all
-            seen = None
-            for k in keywords:
-                c = text.contains(k)
-                seen = c if seen is None else (seen | c)
-            cond = seen & text.rlike(_whole_word_pattern(keywords))
-        else:
-            cond = None
-            for k in keywords:
-                c = text.contains(k)
-                cond = c if cond is None else (cond | c)
-        hits.append(F.when(cond, F.lit(symbol)))
-    return F.array_compact(F.array(*hits))
+            return seen & F.call_function("rlike", text, entry["pattern"]) if whole_word else seen
+
+        return F.transform(F.filter(dictionary, occurs), lambda entry: entry["symbol"])
+
+    # The text is bound to a name first, so that it is put together once and not for every keyword.
+    return F.transform(F.array(text), tags)[0]

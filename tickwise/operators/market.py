@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickwise.functions.decode import ends_with
 from tickwise.functions.timecols import floor_ms
@@ -60,10 +59,10 @@ def unusable_response() -> Column:
     return (F.col("http_status") != 200) | texts.isNull() | F.coalesce(incomplete, F.lit(False))
 
 
-def coin_dictionary(catalog: DataFrame) -> dict[str, str]:
-    """coin_id -> symbol of the catalog's polled coins (a bounded dimension)."""
-    rows = (catalog.where(F.col("coin_id").isNotNull()).select("coin_id", "symbol").distinct().collect())
-    return {r["coin_id"]: r["symbol"] for r in sorted(rows)}
+def coin_dictionary(catalog: DataFrame) -> Column:
+    """Map of the catalog's polled coins to their symbols, as one value that Spark computes once per query."""
+    coins = catalog.where("coin_id IS NOT NULL AND symbol IS NOT NULL").groupBy("coin_id").agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
+    return coins.agg(F.map_from_entries(F.collect_list(F.struct("coin_id", "symbols")))).scalar()
 
 
 def _by_market_cap(left: Column, right: Column) -> Column:
@@ -84,29 +83,28 @@ def snapshots(responses: DataFrame, catalog: DataFrame, top_n: int = 10) -> Data
     response's coins are filtered, ordered by market cap (NULL last, ties by
     id) and cut to ``top_n`` inside its own row with array functions, so the
     job has no shuffle; re-delivered rows and repeated elements stay repeated.
+    A coin that several catalog symbols share gives a record for each.
     """
-    coins = coin_dictionary(catalog)
-    if not coins:
-        return responses.sparkSession.createDataFrame([], _snapshot_schema(responses))
-    pairs = []
-    for coin_id, symbol in coins.items():
-        pairs += [F.lit(coin_id), F.lit(symbol)]
-    lookup = F.create_map(*pairs)
     texts = F.when((F.col("http_status") == 200) & ends_with(F.col("body"), "]"),
                    F.from_json(F.col("body"), "array<string>"))
     parsed = F.transform(texts, lambda e, i: F.struct(
         i.alias("i"), F.json_object_keys(e).alias("keys"), F.from_json(e, MARKET_ELEMENT_SCHEMA, _NUMBERS).alias("v")))
     required = F.array(*[F.lit(k) for k in MARKET_REQUIRED_KEYS])
 
-    def usable(x):
+    def usable(x, coins):
         return (x["keys"].isNotNull() & F.forall(required, lambda k: F.array_contains(x["keys"], k))
-                & lookup[x["v"]["id"]].isNotNull())
+                & coins[x["v"]["id"]].isNotNull())
 
-    top = F.slice(F.array_sort(F.filter(parsed, usable), _by_market_cap), 1, top_n)
-    kept = responses.select("polled_at", F.explode(top).alias("e"))
+    def top(coins):
+        best = F.slice(F.array_sort(F.filter(parsed, lambda x: usable(x, coins)), _by_market_cap), 1, top_n)
+        return F.transform(best, lambda x: F.struct(x["v"].alias("v"), coins[x["v"]["id"]].alias("symbols")))
+
+    known = responses.withColumn("_coins", coin_dictionary(catalog))
+    kept = known.select("polled_at", F.explode(top(F.col("_coins"))).alias("e"))
+    kept = kept.select("polled_at", "e", F.explode("e.symbols").alias("symbol"))
     v = "e.v."
     return kept.select(
-        lookup[F.col(v + "id")].alias("symbol"), F.col(v + "id").alias("coin_id"), F.col(v + "name").alias("name"),
+        "symbol", F.col(v + "id").alias("coin_id"), F.col(v + "name").alias("name"),
         F.col(v + "current_price").alias("current_price"), F.col(v + "market_cap").alias("market_cap"),
         F.col(v + "market_cap_rank").alias("market_cap_rank"),
         F.col(v + "total_volume").alias("total_volume_24h"),
@@ -118,15 +116,6 @@ def snapshots(responses: DataFrame, catalog: DataFrame, top_n: int = 10) -> Data
     ).select(*SNAPSHOT_COLUMNS)
 
 
-def _snapshot_schema(responses: DataFrame) -> T.StructType:
-    fields = [T.StructField("symbol", T.StringType()), T.StructField("coin_id", T.StringType())]
-    fields += [f for f in MARKET_ELEMENT_SCHEMA.fields if f.name != "id"]
-    fields = [T.StructField("total_volume_24h", f.dataType) if f.name == "total_volume" else f for f in fields]
-    fields.append(T.StructField("polled_at", T.LongType()))
-    schema = T.StructType(fields)
-    return T.StructType([schema[c] for c in SNAPSHOT_COLUMNS])
-
-
 def change_band(change: Column) -> Column:
     """'red' below 0, 'green' from 2, 'yellow' in between, NULL for NULL."""
     return F.when(change < 0, "red").when(change >= 2, "green").when(change.isNotNull(), "yellow")

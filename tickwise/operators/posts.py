@@ -15,12 +15,11 @@ def tagged_posts(posts: DataFrame, catalog: DataFrame, since=None, whole_word: b
                  communities: list[str] | None = None) -> DataFrame:
     """Posts of the tracked communities (created_utc >= since) with a sorted
     ``symbols`` array; posts without a tag are dropped."""
-    dictionary = keyword_dictionary(catalog)
-    p = posts.where(tracked_community(communities))
+    p = posts.where(tracked_community(communities)).withColumn("_keywords", keyword_dictionary(catalog))
     if since is not None:
         p = p.where(F.col("created_utc") >= F.lit(since))
-    tags = tag_symbols(post_text(), dictionary, whole_word)
-    return p.withColumn("symbols", F.array_sort(tags)).where(F.size("symbols") > 0)
+    tags = tag_symbols(post_text(), F.col("_keywords"), whole_word)
+    return p.withColumn("symbols", tags).drop("_keywords").where(F.size("symbols") > 0)
 
 
 def post_records(tagged: DataFrame, now_ms=None) -> DataFrame:
@@ -66,9 +65,8 @@ def mentions_hourly(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     rows (no text) are shuffled to pick each id's latest version; ids are
     unique after that, so a plain count counts distinct posts.
     """
-    dictionary = keyword_dictionary(catalog)
-    symbols = F.when(tracked_community(), F.array_sort(tag_symbols(post_text(), dictionary)))
-    narrow = posts.select("id", "score", "num_comments", "created_utc", version_order().alias("_order"), symbols.alias("symbols"))
+    symbols = F.when(tracked_community(), tag_symbols(post_text(), F.col("_keywords")))
+    narrow = posts.withColumn("_keywords", keyword_dictionary(catalog)).select("id", "score", "num_comments", "created_utc", version_order().alias("_order"), symbols.alias("symbols"))
     row = F.struct("symbols", "score", "num_comments", "created_utc")
     latest = narrow.groupBy("id").agg(F.max_by(row, "_order").alias("r")).select("id", "r.*")
     tagged = latest.where(F.size("symbols") > 0)

@@ -11,7 +11,7 @@ import argparse
 import inspect
 import sys
 
-from tickwise.plans import candles, indicators, ingest, serving, streams, trades
+from tickwise.plans import candles, history, indicators, ingest, overview, serving, streams, trades
 from tickwise.session import build_session
 
 
@@ -19,7 +19,7 @@ def jobs() -> dict:
     """Every runnable job: functions of (spark, root, **params) in the plan
     modules whose other parameters all have defaults."""
     out = {}
-    for module in (candles, trades, ingest, indicators, serving, streams):
+    for module in (candles, trades, ingest, indicators, history, overview, serving, streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Bytes of text that a task encodes at once.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 #: Piece pairs and encoded words that a task keeps for its next texts; about 60 MB each.
 KNOWN_PAIRS = 250_000
 KNOWN_WORDS = 250_000

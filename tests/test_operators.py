@@ -363,3 +363,18 @@ def test_text_fields_of_another_json_type_are_null(spark):
     d = decode_trades(spark.createDataFrame(bad, MESSAGE_SCHEMA))
     got = {r.offset: (r.symbol, r.valid) for r in d.collect()}
     assert got == {1: (None, False), 2: (None, False), 3: ("BTCUSDT", True)}
+
+
+def test_market_dominance_example(spark):
+    """Values of 60, 30 and 10 give 0.6, 0.3 and 0.1; prices and supplies carry over days without candles."""
+    catalog = spark.createDataFrame([(s, q) for s, q in [("A", "USDT"), ("B", "USDT"), ("C", "USDT"), ("D", "BTC"), ("E", "USDT")]], "symbol string, quote_asset string")
+    later = 3 * 1440
+    candles = spark.createDataFrame([candle(0, "A", close=6.0), candle(0, "B", close=3.0), candle(0, "C", close=1.0), candle(0, "D", close=9.0), candle(0, "E", close=2.0),
+                                     candle(1, "A", close=None), candle(later, "D", close=1.0)], CANDLE_SCHEMA)
+    polls = [("A", 10.0, 59_999), ("B", 10.0, 0), ("C", 10.0, -5), ("C", 4.0, -5), ("C", None, 70_000), ("D", 5.0, 0), ("A", 70.0, later * 60_000 + 60_000), ("E", 0.0, 60_000),
+             ("B", 1.0, 2**63 - 1 - T0_MS), ("B", 1.0, -2**63 + T0_MS)]
+    snaps = spark.createDataFrame([(s, supply, T0_MS + ms if abs(ms) < 2**50 else ms) for s, supply, ms in polls], "symbol string, circulating_supply double, polled_at long")
+    got = {((r["minute"].timestamp() - T0.timestamp()) // 60, r["symbol"]): round(r["share"], 9) for r in M.market_dominance(candles, snaps, catalog).collect()}
+    first = {(0, "A"): 0.6, (0, "B"): 0.3, (0, "C"): 0.1}
+    worthless = {(minute, "E"): 0.0 for minute in (1, later)}
+    assert got == first | worthless | {(minute, s): share for (_, s), share in first.items() for minute in (1, later)}

@@ -75,6 +75,7 @@ SERVING_CASES = [
     (serving.indicator_api_get, serving_sql.INDICATOR_GET_SQL, False),
     (serving.indicator_api_list, serving_sql.INDICATOR_LIST_SQL, False),
     (serving.snapshot_trade_divergence, serving_sql.DIVERGENCE_SQL, False),
+    (serving.market_dominance_series, serving_sql.MARKET_DOMINANCE_SQL, False),
 ]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import ends_with
-from tickwise.functions.timecols import floor_ms
+from tickwise.functions.timecols import floor_ms, ts_from_ms
 from tickwise.sinks.tables import materialize
 from tickwise.schemas import MARKET_ELEMENT_SCHEMA, MARKET_REQUIRED_KEYS, SNAPSHOT_COLUMNS
 
@@ -172,3 +172,38 @@ def price_divergence(snaps: DataFrame, trades: DataFrame) -> DataFrame:
     return snaps.join(seen, ["symbol", "polled_at"], "left").select(
         "symbol", "polled_at", "current_price", F.col("_trade.trade_time").alias("trade_time"), price.alias("trade_price"),
         div.alias("divergence_pct"))
+
+
+def market_dominance(candles: DataFrame, snaps: DataFrame, catalog: DataFrame, quote: str = "USDT") -> DataFrame:
+    """Each asset's share of the total market value, for every minute that has a candle of any symbol.
+
+    An asset's value is its newest close up to the minute times its newest
+    polled supply from before the minute's end; both carry forward.  Minutes
+    in which an asset lacks one of them have no row for it.  Prices, supplies and minutes
+    are merged in one timeline, which is scanned by (symbol, day); values from
+    earlier days come from a table with one row per (symbol, day).
+    """
+    assets = catalog.where(F.col("quote_asset") == quote).agg(F.collect_set("symbol")).scalar()
+    minute = F.unix_micros("window_start").alias("_at")
+    of_asset = F.array_contains(assets, F.col("symbol"))
+    # At the same instant a price counts for the minute, and a supply polled at its end does not.
+    prices = (candles.where(F.col("close_price").isNotNull() & of_asset).groupBy("symbol", minute)
+              .agg(F.max("close_price").alias("price")).withColumn("_turn", F.lit(0)))
+    grid = candles.select(minute).distinct().select("_at", F.explode(assets).alias("symbol"), F.lit(1).alias("_turn"))
+    polled = (F.unix_micros(ts_from_ms("polled_at")) - 60_000_000).alias("_at")
+    supplies = (snaps.where(F.col("circulating_supply").isNotNull() & of_asset).groupBy("symbol", polled)
+                .agg(F.max("circulating_supply").alias("supply")).dropna(subset="_at").withColumn("_turn", F.lit(2)))
+    timeline = prices.unionByName(grid, allowMissingColumns=True).unionByName(supplies, allowMissingColumns=True)
+    timeline = materialize(timeline.withColumn("_day", F.floor(F.col("_at") / F.lit(86_400_000_000)).cast("long")), "dominance_timeline")
+
+    so_far = Window.partitionBy("symbol", "_day").orderBy("_at", "_turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    values = ["price", "supply"]
+    days = (timeline.groupBy("symbol", "_day").agg(*[F.max(F.when(F.col(v).isNotNull(), F.struct("_at", v))).alias(v) for v in values])
+            .select("symbol", "_day", *[F.max(v).over(earlier)[v].alias(f"_{v}_before") for v in values]))
+    carried = (timeline.select("symbol", "_day", "_at", "_turn", *[F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values])
+               .where(F.col("_turn") == 1).join(days, ["symbol", "_day"])
+               .select(F.timestamp_micros("_at").alias("minute"), "symbol", *[F.coalesce(v, f"_{v}_before").alias(v) for v in values]))
+    valued = carried.dropna(subset=values).withColumn("market_value", F.col("price") * F.col("supply"))
+    total = F.sum("market_value").over(Window.partitionBy("minute"))
+    return valued.withColumn("share", F.try_divide("market_value", total))

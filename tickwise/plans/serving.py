@@ -106,3 +106,7 @@ def snapshot_trade_divergence(spark: SparkSession, root: str) -> DataFrame:
     return M.price_divergence(snaps, trades)
 
 
+def market_dominance_series(spark: SparkSession, root: str) -> DataFrame:
+    """Minute by minute, the share of the total market value that each asset holds."""
+    catalog = src.asset_catalog(spark, root)
+    return M.market_dominance(src.minute_candles(spark, root), M.snapshots(src.market_responses(spark, root), catalog), catalog)

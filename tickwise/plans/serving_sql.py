@@ -88,3 +88,21 @@ SELECT s.symbol, s.polled_at, s.current_price, l.lt.t AS trade_time, l.lt.p AS t
        CASE WHEN l.lt.p <> 0 THEN (s.current_price / l.lt.p - 1) * 100 END AS divergence_pct
 FROM _snap s LEFT JOIN _last l USING (sid)
 """
+
+MARKET_DOMINANCE_SQL = "WITH " + ELEMENTS_CTE + """
+, _minutes AS (SELECT DISTINCT window_start AS minute FROM minute_candles)
+, _prices AS (SELECT symbol, window_start, max(close_price) AS price FROM minute_candles WHERE close_price IS NOT NULL GROUP BY ALL)
+, _supplies AS (
+    SELECT symbol, polled_at, max(circulating_supply) AS supply FROM snapshots WHERE circulating_supply IS NOT NULL GROUP BY ALL
+), _priced AS (
+    SELECT m.minute, p.symbol, arg_max(p.price, p.window_start) AS price
+    FROM _minutes m JOIN _prices p ON p.window_start <= m.minute
+    WHERE p.symbol IN (SELECT symbol FROM asset_catalog WHERE quote_asset = 'USDT')
+    GROUP BY ALL
+), _supplied AS (
+    SELECT m.minute, s.symbol, arg_max(s.supply, s.polled_at) AS supply
+    FROM _minutes m JOIN _supplies s ON s.polled_at < epoch_ms(m.minute) + 60000
+    GROUP BY ALL
+), _valued AS (SELECT minute, symbol, price, supply, price * supply AS market_value FROM _priced JOIN _supplied USING (minute, symbol))
+SELECT *, market_value / nullif(sum(market_value) OVER (PARTITION BY minute), 0) AS share FROM _valued
+"""

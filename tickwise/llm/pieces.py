@@ -26,9 +26,9 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Bytes of text that a task encodes at once.
 BLOCK_BYTES = 500_000
-#: Piece pairs and encoded words that a task keeps for its next texts; about 60 MB each.
+#: Piece pairs and encoded words that a task keeps for its next texts; about 60 and 90 MB.
 KNOWN_PAIRS = 250_000
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 

@@ -139,24 +139,28 @@ def price_divergence(snaps: DataFrame, trades: DataFrame) -> DataFrame:
 
     That is the valid trade with the greatest trade_time <= polled_at (ties:
     greatest trade_id, then price).  Trades are read once and reduced to the
-    last one of each (symbol, minute, slot), where the polls of a minute bound
-    its slots.  A running maximum over that small table, split by (symbol, day),
-    gives every poll its trade; the last trades of earlier days come from a
-    table with one row per (symbol, day).
+    last one of each (symbol, minute, slot), where the poll times of a minute
+    bound its slots.  All symbols share the poll times, so the trades meet a
+    table of one row per polled minute, which Spark broadcasts while it is
+    small; they are then reduced before they are shuffled.  A running maximum
+    over the slots, split by (symbol, day), gives every poll its trade; the
+    last trades of earlier days come from a table with one row per (symbol, day).
     """
     def minute(ms: str) -> Column:
         return floor_ms(ms, 60_000).alias("_min")
 
+    def slot(ms: str) -> Column:
+        """How many poll times of the minute come before ``ms``."""
+        return F.when(F.col("_times").isNull(), 0).otherwise(F.size(F.filter("_times", lambda t: t < F.col(ms)))).alias("_slot")
+
     snaps = materialize(snaps, "divergence_snapshots")
-    polls = (snaps.select("symbol", "polled_at", minute("polled_at")).groupBy("symbol", "_min")
-             .agg(F.array_sort(F.collect_set("polled_at")).alias("_polls")))
-    slot = F.when(F.col("_polls").isNull(), 0).otherwise(F.size(F.filter("_polls", lambda p: p < F.col("trade_time"))))
+    times = materialize(snaps.groupBy(minute("polled_at")).agg(F.collect_set("polled_at").alias("_times")), "poll_times")
     last = F.max(F.struct("trade_time", "trade_id", "price")).alias("_last")
     slots = materialize(trades.select("symbol", "trade_time", "trade_id", "price", minute("trade_time"))
-                        .join(polls, ["symbol", "_min"], "left").groupBy("symbol", "_min", slot.alias("_slot")).agg(last),
-                        "divergence_slots")
+                        .join(times, "_min", "left").groupBy("symbol", "_min", slot("trade_time")).agg(last), "divergence_slots")
 
-    probes = polls.select("symbol", "_min", F.posexplode("_polls").alias("_slot", "polled_at"))
+    probes = (snaps.select("symbol", "polled_at", minute("polled_at")).distinct().join(times, "_min")
+              .select("symbol", "_min", slot("polled_at"), "polled_at"))
     day = F.floor(F.col("_min") / F.lit(86_400_000)).cast("long")
     timeline = slots.unionByName(probes, allowMissingColumns=True).withColumn("_day", day)
     # A poll sorts after the trades of its own slot, which are those up to it.

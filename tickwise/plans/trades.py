@@ -83,7 +83,8 @@ def build_ledger(spark: SparkSession, root: str, path: str, now=None) -> str:
     partitioned by UTC date of time and sorted by symbol, time descending."""
     messages = src.trade_messages(spark, root)
     stamp = D.latest_arrival(messages) if now is None else ts_lit(now)
-    rows = T.ledger_rows(valid_trades(messages, keep=[]), stamp)
+    # Laying rows out in ranges reads them twice, so the messages are decoded once before.
+    rows = TB.materialize(T.ledger_rows(valid_trades(messages, keep=[]), stamp), "ledger_rows")
     return TB.create_table(rows, path, "time", ledger_sort())
 
 

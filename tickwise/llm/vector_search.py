@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tickwise.sinks.tables import materialize
 
 NEIGHBOURS = 20
-#: Vectors, and queries, of one block.
+#: Vectors, and queries, of one block.  Each vector is sent once to every block of queries.
 VECTOR_BLOCK = 8_192
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 8_192
 #: Width of the error bound in standard deviations.
 BOUND = 3.0
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
@@ -84,7 +85,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = NEIG
     component that is null or not finite take no part; vectors of different
     lengths are not compared.  Fewer candidates than ``neighbours`` give fewer rows.
     """
-    values = F.col("embedding").cast("array<double>")
+    # Single-precision values travel as they are and are widened, which is exact, where they are compared.
+    single = vectors.schema["embedding"].dataType == ArrayType(FloatType())
+    values = F.col("embedding") if single else F.col("embedding").cast("array<double>")
     sound = F.col("vec_id").isNotNull() & (F.size(values) > 0) & F.forall(
         values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = materialize(vectors.where(sound).select(F.col("vec_id").cast("long"), values.alias("vector"), F.size(values).alias("length"),

@@ -68,7 +68,9 @@ def _search_block(table: pa.Table, neighbours: int) -> pa.Table:
             first = first[own[first] != query_id]
             exact = np.sort((rows[first] * query).sum(axis=1))[::-1]
             least = exact[neighbours - 1] if len(exact) >= neighbours else -np.inf
-            near = np.union1d(np.flatnonzero((bound >= least) & np.isfinite(bound)), first)
+            chosen = (bound >= least) & np.isfinite(bound)
+            chosen[first] = True
+            near = np.flatnonzero(chosen)
             scores = (rows[near] * query).sum(axis=1)
             best = np.lexsort((own[near], -scores))[:neighbours]
             found.append((np.full(len(best), query_id), own[near][best], scores[best]))

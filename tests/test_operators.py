@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickwise.operators import market as M
 from tickwise.operators import snapshot as S
 from tickwise.operators import trades as T
 from tickwise.operators.market import snapshots
-from tickwise.operators.posts import tagged_posts
+from tickwise.operators.posts import mentions_hourly, tagged_posts
 from tickwise.plans.candles import refresh_range
 from tickwise.schemas import CANDLE_SCHEMA, MESSAGE_SCHEMA
 from tickwise.sinks import tables as TB
@@ -141,6 +142,47 @@ def test_keyword_tagging_modes(spark):
     assert word == [["BTCUSDT", "ETHUSDT"], [], [], ["BTCUSDT", "ETHUSDT"], ["DOTUSDT"]]
 
 
+@pytest.mark.parametrize("whole_word", [False, True])
+def test_posts_are_tagged_like_texts_searched_for_every_keyword(spark, whole_word):
+    # Invented symbols and posts: overlapping, short, shared and punctuated keywords at all places of a text, equal rows, characters outside the basic plane.
+    catalog = spark.createDataFrame([("A", ["kaka", "kakalo"]), ("B", ["kakalo", "x"]), ("C", ["a.b", "two words"]), ("D", None), ("E", ["", "\U0001f680up"]), ("F", ["x"])],
+                                    "symbol string, keywords array<string>")
+    texts = ["kakalo", "a kakakalo kaka", "x", "axb a.b", "a.bx", "two  words", "Two Words!", "\U0001f680up \U0001f680", "\U0001f680x\U0001f680upx", "x kakalo\nx", "", "kakal", "kakal", "x", "a" * 50 + "x"]
+    posts = spark.createDataFrame([("Bitcoin", t, b) for t in texts for b in (None, "kaka", "end of a.b")], "subreddit string, title string, selftext string")
+    expected = posts.withColumn("d", keyword_dictionary(catalog)).select("title", "selftext", tag_symbols(post_text(), F.col("d"), whole_word).alias("s")).where("size(s) > 0")
+    got = tagged_posts(posts, catalog, whole_word=whole_word).select("title", "selftext", "symbols")
+    assert sorted(map(str, got.collect())) == sorted(str(r).replace(" s=[", " symbols=[") for r in expected.collect())
+
+
+def _seconds(rows) -> float:
+    start = time.monotonic()
+    rows.write.format("noop").mode("overwrite").save()
+    return time.monotonic() - start
+
+
+@pytest.mark.parametrize("job", ["substring", "whole_word", "mentions", "snapshots"])
+def test_time_does_not_grow_with_the_catalog(spark, job):
+    # Invented posts and polls of coins 0 to 49.
+    n = F.col("id")
+    title = F.concat_ws(" ", F.lit("Some words before"), F.concat(F.lit("coin"), n % 50, F.lit("z")), F.lit("and words after it"))
+    posts = spark.range(0, 4_000, numPartitions=4).select(
+        n.cast("string").alias("id"), F.lit("Bitcoin").alias("subreddit"), title.alias("title"), F.repeat(title, 5).alias("selftext"), n.alias("score"), F.lit(0.5).alias("upvote_ratio"),
+        n.alias("num_comments"), F.lit("u").alias("url"), n.cast("double").alias("created_utc"), F.timestamp_seconds(n).alias("fetched_at"))
+    keys = {k: 1 for k in ("name", "current_price", "market_cap", "market_cap_rank", "total_volume", "high_24h", "low_24h", "circulating_supply")}
+    element = F.concat(F.lit('{"id": "coin'), n % 50, F.lit("z\", "), F.lit(json.dumps(keys)[1:]))
+    polls = spark.range(0, 4_000, numPartitions=4).select(n.alias("poll_id"), n.alias("polled_at"), F.lit(200).alias("http_status"), F.concat(F.lit("["), F.array_join(F.array_repeat(element, 20), ","), F.lit("]")).alias("body"))
+
+    def result(size):
+        word = F.concat(F.lit("coin"), n, F.lit("z"))
+        catalog = spark.range(size).select(F.concat(F.lit("S"), n).alias("symbol"), F.array(word).alias("keywords"), word.alias("coin_id"))
+        return {"substring": lambda: tagged_posts(posts, catalog), "whole_word": lambda: tagged_posts(posts, catalog, whole_word=True),
+                "mentions": lambda: mentions_hourly(posts, catalog), "snapshots": lambda: snapshots(polls, catalog)}[job]()
+
+    _seconds(result(50))
+    assert _seconds(result(20_000)) < 3 * _seconds(result(50)) + 3
+    assert result(20_000).count() == {"mentions": 100, "snapshots": 40_000}.get(job, 4_000)
+
+
 def test_plans_do_not_grow_with_the_catalog(spark):
     posts = spark.createDataFrame([("Bitcoin", "word7 and more", "Bitcoin", 1.0)], "title string, selftext string, subreddit string, created_utc double")
     plans = []

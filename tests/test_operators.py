@@ -147,7 +147,7 @@ def test_posts_are_tagged_like_texts_searched_for_every_keyword(spark, whole_wor
     # Invented symbols and posts: overlapping, short, shared and punctuated keywords at all places of a text, equal rows, characters outside the basic plane.
     catalog = spark.createDataFrame([("A", ["kaka", "kakalo"]), ("B", ["kakalo", "x"]), ("C", ["a.b", "two words"]), ("D", None), ("E", ["", "\U0001f680up"]), ("F", ["x"])],
                                     "symbol string, keywords array<string>")
-    texts = ["kakalo", "a kakakalo kaka", "x", "axb a.b", "a.bx", "two  words", "Two Words!", "\U0001f680up \U0001f680", "\U0001f680x\U0001f680upx", "x kakalo\nx", "", "kakal", "kakal", "x", "a" * 50 + "x"]
+    texts = ["kakalo", "a kakakalo kaka", "x", "axb a.b", "a.bx", "two  words", "Two Words!", "\U0001f680up \U0001f680", "\U0001f680x\U0001f680upx", "x kakalo\nx", "", "kakal", "kakal", "x", "a" * 50 + "x", *["-" * n + "kakalo" + "." * 130 + "x" for n in range(120, 130)]]
     posts = spark.createDataFrame([("Bitcoin", t, b) for t in texts for b in (None, "kaka", "end of a.b")], "subreddit string, title string, selftext string")
     expected = posts.withColumn("d", keyword_dictionary(catalog)).select("title", "selftext", tag_symbols(post_text(), F.col("d"), whole_word).alias("s")).where("size(s) > 0")
     got = tagged_posts(posts, catalog, whole_word=whole_word).select("title", "selftext", "symbols")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_trades, reject_reason
-from tickwise.functions.text import keyword_dictionary, post_text, tag_symbols
+from tickwise.functions.text import keyword_dictionary, keyword_matches, post_text, tag_symbols
 from tickwise.operators import candles as C
 from tickwise.operators import indicators as I
 from tickwise.operators import market as M
@@ -420,3 +420,14 @@ def test_market_dominance_example(spark):
     first = {(0, "A"): 0.6, (0, "B"): 0.3, (0, "C"): 0.1}
     worthless = {(minute, "E"): 0.0 for minute in (1, later)}
     assert got == first | worthless | {(minute, s): share for (_, s), share in first.items() for minute in (1, later)}
+
+
+def test_words_that_posts_share_are_searched_once(spark, monkeypatch):
+    # Invented posts of the same 40 words, in another order each.
+    searched = []
+    monkeypatch.setattr("tickwise.operators.posts.keyword_matches", lambda rows, *rest: searched.append(rows.count()) or keyword_matches(rows, *rest))
+    words = F.array_join(F.shuffle(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.concat(F.lit("word"), i, F.lit("z"))), seed=1), " ")
+    posts = spark.range(300).select("id", F.lit("Bitcoin").alias("subreddit"), words.alias("title"), F.lit(None).cast("string").alias("selftext"))
+    catalog = spark.createDataFrame([("A", ["word7z"]), ("B", ["rd7", "d40z"])], "symbol string, keywords array<string>")
+    assert {(r["id"], *r["symbols"]) for r in tagged_posts(posts, catalog).collect()} == {(i, "A", "B") for i in range(300)}
+    assert searched and max(searched) <= 41

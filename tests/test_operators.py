@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.functions.decode import decode_trades, reject_reason
+from tickwise.functions.decode import decode_trades, encode_json, reject_reason
 from tickwise.functions.text import keyword_dictionary, keyword_matches, post_text, tag_symbols
 from tickwise.operators import candles as C
 from tickwise.operators import indicators as I
@@ -19,7 +19,7 @@ from tickwise.operators import market as M
 from tickwise.operators import snapshot as S
 from tickwise.operators import trades as T
 from tickwise.operators.market import snapshots
-from tickwise.operators.posts import mentions_hourly, tagged_posts
+from tickwise.operators.posts import mentions_hourly, post_records, record_messages, tagged_posts
 from tickwise.plans.candles import refresh_range
 from tickwise.schemas import CANDLE_SCHEMA, MESSAGE_SCHEMA
 from tickwise.sinks import tables as TB
@@ -431,3 +431,12 @@ def test_words_that_posts_share_are_searched_once(spark, monkeypatch):
     catalog = spark.createDataFrame([("A", ["word7z"]), ("B", ["rd7", "d40z"])], "symbol string, keywords array<string>")
     assert {(r["id"], *r["symbols"]) for r in tagged_posts(posts, catalog).collect()} == {(i, "A", "B") for i in range(300)}
     assert searched and max(searched) <= 41
+
+
+def test_record_messages_hold_the_post_records(spark):
+    posts = spark.createDataFrame([("p1", 'A "quoted" title', 3, None, ["A", "B\"C"], 5.9), ("p2", "t", None, 0.5, [None, "D"], 7.0)],
+                                  "id string, title string, score long, upvote_ratio double, symbols array<string>, created_utc double")
+    posts = posts.withColumns({"subreddit": F.lit("Bitcoin"), "num_comments": F.lit(1).cast("long"), "url": F.lit("u")})
+    records = post_records(posts, 9)
+    expected = encode_json(records, records.columns)
+    assert sorted(map(str, record_messages(posts, 9).collect())) == sorted(map(str, expected.collect()))

@@ -78,12 +78,9 @@ def forum_post_ingest(spark: SparkSession, root: str, since: float = 0, now_ms=N
     keyed by symbol; ingested_at = ``now_ms`` (default: latest fetch time)."""
     posts = src.forum_posts(spark, root)
     now = _latest_ms(posts, "fetched_at") if now_ms is None else now_ms
-    records = P.post_records(P.tagged_posts(posts, src.asset_catalog(spark, root), since), now)
-    records = TB.materialize(records, "post_records")
-    cols = [c for c in records.columns if c != "symbol"]
-    publish(encode_json(records, ["symbol", *cols], "symbol"),
-            topic_target or f"{run_dir(spark, 'post_ingest')}/forum_posts", "forum_posts")
-    return records
+    tagged = TB.materialize(P.tagged_posts(posts, src.asset_catalog(spark, root), since).drop("selftext"), "tagged_posts")
+    publish(P.record_messages(tagged, now), topic_target or f"{run_dir(spark, 'post_ingest')}/forum_posts", "forum_posts")
+    return P.post_records(tagged, now)
 
 
 def tag_post_symbols_whole_word(spark: SparkSession, root: str, since=None) -> DataFrame:

@@ -166,3 +166,10 @@ def test_extreme_trade_times_stop_no_trade_job(spark, tmp_path, extreme):
 def test_store_build_repeats_without_doubling(spark, tmp_path):
     runs = [rows_of(overview.build_all_stores(spark, data_root("odd"), str(tmp_path))) for _ in range(2)]
     assert runs[0] == runs[1] and {r[0] for r in runs[0]} >= {"raw_trades", "trade_indicators", "ohlcv_5min", "market_metadata", "sentiment_analysis"}
+
+
+def test_context_searches_posts_for_symbols_with_anomalies_only(spark, monkeypatch):
+    searched, tagged = [], overview.P.tagged_posts
+    monkeypatch.setattr(overview.P, "tagged_posts", lambda posts, catalog: searched.append(catalog) or tagged(posts, catalog))
+    found = {r["symbol"] for r in overview.anomaly_post_context(spark, data_root("odd")).collect()}
+    assert found and {r["symbol"] for r in searched[0].collect()} <= found

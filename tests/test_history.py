@@ -173,3 +173,10 @@ def test_context_searches_posts_for_symbols_with_anomalies_only(spark, monkeypat
     monkeypatch.setattr(overview.P, "tagged_posts", lambda posts, catalog: searched.append(catalog) or tagged(posts, catalog))
     found = {r["symbol"] for r in overview.anomaly_post_context(spark, data_root("odd")).collect()}
     assert found and {r["symbol"] for r in searched[0].collect()} <= found
+
+
+def test_stores_are_laid_out_from_stored_rows(spark, monkeypatch, tmp_path):
+    root, read, rebuild = data_root("odd"), {}, overview.TB.rebuild_table
+    monkeypatch.setattr(overview.TB, "rebuild_table", lambda rows, path, *rest: read.update({path.split("/")[-1]: rows.inputFiles()}) or rebuild(rows, path, *rest))
+    overview.build_all_stores(spark, root, str(tmp_path))
+    assert len(read) == 6 and not [f for files in read.values() for f in files if root in f]
